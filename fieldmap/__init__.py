@@ -22,3 +22,19 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle fieldmap's functions by value into Spark tasks.
+
+    Executors then need only PySpark, numpy and pandas, not an installed
+    copy of fieldmap; shipping the package with ``--py-files`` works too.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

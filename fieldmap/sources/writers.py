@@ -104,3 +104,119 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     s = jvm.org.apache.hadoop.fs.Path(src)
     fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def _local_or_uri(path: str) -> str:
+    if path.startswith("file:"):
+        stripped = path[len("file:"):]
+        while stripped.startswith("//"):
+            stripped = stripped[1:]
+        return "file://" + stripped
+    if "://" not in path:
+        return "file://" + path
+    return path
+
+
+def write_bytes_file(uri: str, data: bytes) -> None:
+    """Write one file from an executor (local, HDFS or object store URIs)."""
+    import posixpath
+
+    from pyarrow import fs as pafs
+
+    filesystem, p = pafs.FileSystem.from_uri(_local_or_uri(uri))
+    filesystem.create_dir(posixpath.dirname(p), recursive=True)
+    with filesystem.open_output_stream(p) as out:
+        out.write(data)
+
+
+def read_bytes_file(uri: str) -> bytes:
+    from pyarrow import fs as pafs
+
+    filesystem, p = pafs.FileSystem.from_uri(_local_or_uri(uri))
+    with filesystem.open_input_stream(p) as f:
+        return f.read()
+
+
+def write_raster_tiles(burned: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256) -> DataFrame:
+    """Write burned pixels as georeferenced one-band uint8 tiles plus a manifest.
+
+    ``burned`` holds ``row, col, class``.  Pixels are shuffled to their tile
+    and each tile (at most ``tile_size**2`` pixels) is painted and encoded in
+    one task.  Tiles without any touched pixel are not written.  The
+    manifest is written by the same job, so Spark commits it only after every
+    tile task has succeeded; ``raster.json`` with the grid, CRS and palette
+    follows once the job has committed.  Returns the manifest as read back.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from fieldmap.sources.geotiff import encode_tile
+
+    base = path.rstrip("/")
+    g = grid
+    schema = T.StructType(
+        [
+            T.StructField("tile_row", T.IntegerType()),
+            T.StructField("tile_col", T.IntegerType()),
+            T.StructField("height", T.IntegerType()),
+            T.StructField("width", T.IntegerType()),
+            T.StructField("n_nonzero", T.LongType()),
+            T.StructField("path", T.StringType()),
+        ]
+    )
+
+    def paint(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        tr, tc = int(key[0]), int(key[1])
+        h = min(tile_size, g.height - tr * tile_size)
+        w = min(tile_size, g.width - tc * tile_size)
+        tile = np.zeros((h, w), dtype=np.uint8)
+        tile[pdf["row"].to_numpy() - tr * tile_size, pdf["col"].to_numpy() - tc * tile_size] = pdf["class"].to_numpy()
+        data = encode_tile(
+            tile,
+            g.origin_x + tc * tile_size * g.pixel_size,
+            g.origin_y - tr * tile_size * g.pixel_size,
+            g.pixel_size,
+            g.crs,
+            palette,
+            compression=compression,
+        )
+        name = f"{base}/tiles/tile_r{tr:06d}_c{tc:06d}.tif"
+        write_bytes_file(name, data)
+        return pd.DataFrame(
+            {
+                "tile_row": [tr],
+                "tile_col": [tc],
+                "height": [h],
+                "width": [w],
+                "n_nonzero": [int((tile > 0).sum())],
+                "path": [name],
+            }
+        )
+
+    from pyspark.sql import functions as F
+
+    cells = burned.select(
+        F.floor(F.col("row") / tile_size).cast("int").alias("tile_row"),
+        F.floor(F.col("col") / tile_size).cast("int").alias("tile_col"),
+        "row",
+        "col",
+        F.col("class").cast("int").alias("class"),
+    )
+    manifest = cells.groupBy("tile_row", "tile_col").applyInPandas(paint, schema)
+    manifest.write.mode("errorifexists").json(f"{base}/manifest")
+    meta = {
+        "width": g.width,
+        "height": g.height,
+        "pixel_size": g.pixel_size,
+        "origin_x": g.origin_x,
+        "origin_y": g.origin_y,
+        "transform": list(g.transform()),
+        "crs": g.crs,
+        "dtype": "uint8",
+        "nodata": 0,
+        "tile_size": tile_size,
+        "compression": compression,
+        "palette": [{"index": i, "red": r, "green": gg, "blue": b} for i, r, gg, b in palette],
+    }
+    write_text(burned.sparkSession, f"{base}/raster.json", json.dumps(meta, indent=2))
+    return burned.sparkSession.read.schema(schema).json(f"{base}/manifest")
