@@ -1,0 +1,86 @@
+"""Versioned Parquet tables committed through a log of small JSON files.
+
+Layout of a table at ``path``::
+
+    path/v00000001/...            Parquet data of version 1
+    path/_log/00000001.json       commit record of version 1
+
+A version becomes visible only once its commit record exists; records are
+written once and never replaced, so a job that dies mid-write leaves an
+invisible data folder and the previous version stays current.  The commit
+record carries job state such as the last processed extraction time or the
+last applied stream batch, which lets a restarted job resume exactly.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _log_dir(self) -> str:
+        return f"{self.path}/_log"
+
+    def versions(self) -> list[int]:
+        log = self._Path(self._log_dir())
+        if not self._fs.exists(log):
+            return []
+        out = []
+        for status in self._fs.listStatus(log):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                out.append(int(name[:-5]))
+        return sorted(out)
+
+    def current(self) -> dict | None:
+        """The latest commit record, or None for a table never committed."""
+        versions = self.versions()
+        if not versions:
+            return None
+        stream = self._fs.open(self._Path(f"{self._log_dir()}/{versions[-1]:08d}.json"))
+        try:
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = []
+            line = reader.readLine()
+            while line is not None:
+                text.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads("\n".join(text))
+
+    def read(self) -> DataFrame | None:
+        record = self.current()
+        if record is None:
+            return None
+        return self.spark.read.parquet(record["data"])
+
+    def commit(self, df: DataFrame, state: dict | None = None) -> dict:
+        """Write ``df`` as the next version, then publish its commit record."""
+        versions = self.versions()
+        version = (versions[-1] if versions else 0) + 1
+        data = f"{self.path}/v{version:08d}"
+        df.write.mode("errorifexists").parquet(data)
+        record = {"version": version, "data": data, "state": state or {}}
+        target = self._Path(f"{self._log_dir()}/{version:08d}.json")
+        # create(overwrite=False) fails if another writer committed this version first.
+        stream = self._fs.create(target, False)
+        try:
+            stream.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            stream.close()
+        return record
+
+    def state(self) -> dict:
+        record = self.current()
+        return dict(record["state"]) if record else {}
