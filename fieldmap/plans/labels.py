@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from fieldmap.functions.classes import class_name, class_of_name, normalise_name
 from fieldmap.sources import tables
 
-VALID_CLASS = F.col("crop_class").between(1, 16)
+def valid_class():
+    """Labels with a known crop (class IDs 1 to 16)."""
+    return F.col("crop_class").between(1, 16)
 
 
 def with_name_class(labels: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def latest_class(group_cols: list[str], df: DataFrame) -> DataFrame:
 
 def clean_labels(labels: DataFrame) -> DataFrame:
     """One label per field and season with conflict and name-mismatch flags."""
-    valid = with_name_class(labels).where(VALID_CLASS)
+    valid = with_name_class(labels).where(valid_class())
     keys = ["field_id", "season"]
     chosen = latest_class(keys, valid)
     flags = valid.groupBy(*keys).agg(
@@ -73,7 +75,7 @@ def label_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement between each ordered pair of label sources per season."""
-    labels = tables.read_labels(spark, data_dir).where(VALID_CLASS)
+    labels = tables.read_labels(spark, data_dir).where(valid_class())
     per_source = latest_class(["field_id", "season", "source"], labels)
     a = per_source.select("field_id", "season", F.col("source").alias("source_a"), F.col("crop_class").alias("class_a"))
     b = per_source.select("field_id", "season", F.col("source").alias("source_b"), F.col("crop_class").alias("class_b"))
@@ -91,6 +93,6 @@ def label_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_crops(spark: SparkSession, data_dir: str, season: int = 2024) -> DataFrame:
     """Per field, the latest declared crop of the season (ties: smallest class)."""
     labels = tables.read_labels(spark, data_dir).where(
-        (F.col("season") == season) & (F.col("source") == "declaration") & VALID_CLASS
+        (F.col("season") == season) & (F.col("source") == "declaration") & valid_class()
     )
     return latest_class(["field_id"], labels).withColumnRenamed("crop_class", "declared_class")
