@@ -202,16 +202,34 @@ def field_visible_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_field_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of parcel rows covering common pixels, and how many.
 
-    A pixel-level self-join on ``(row, col)``: every joined pair is one
-    shared pixel, so the work equals the shared-pixel count of the answer.
+    Works on covered column spans, not pixels: spans are cut at blocks of
+    ``R.OVERLAP_BLOCK`` columns and joined on ``(row, block)``, so a join
+    group holds only the few parcels crossing one short stretch of one
+    pixel row.  The shared length of two spans is summed per pair; spans of
+    one parcel row are disjoint, so the sum counts each shared pixel once.
+    The join is a sort-merge join: the exploded spans grow with the layer
+    and are never broadcast.
     """
     decoded, grid = _cover_setup(spark, data_dir)
-    cells = R.cover_cells(decoded.where(G.has_vertices(F.col("geom"))), grid)
-    a = cells.select(F.col("field_seq").alias("seq_a"), F.col("field_id").alias("id_a"), "row", "col")
-    b = cells.select(F.col("field_seq").alias("seq_b"), F.col("field_id").alias("id_b"), "row", "col")
-    pairs = a.join(b, ["row", "col"]).where(F.col("seq_a") < F.col("seq_b"))
+    spans = R.row_spans(decoded.where(G.has_vertices(F.col("geom"))), grid)
+    pieces = R.block_spans(spans, ["field_seq", "field_id"])
+    a = pieces.select(
+        F.col("field_seq").alias("seq_a"), F.col("field_id").alias("id_a"), "row", "block",
+        F.col("c0").alias("a0"), F.col("c1").alias("a1"),
+    )
+    b = pieces.select(
+        F.col("field_seq").alias("seq_b"), F.col("field_id").alias("id_b"), "row", "block",
+        F.col("c0").alias("b0"), F.col("c1").alias("b1"),
+    )
+    shared = F.least("a1", "b1") - F.greatest("a0", "b0") + 1
+    pairs = (
+        a.hint("merge")
+        .join(b, ["row", "block"])
+        .where((F.col("seq_a") < F.col("seq_b")) & (F.col("a0") <= F.col("b1")) & (F.col("b0") <= F.col("a1")))
+        .select("seq_a", "seq_b", "id_a", "id_b", shared.alias("n"))
+    )
     return pairs.groupBy("seq_a", "seq_b").agg(
-        F.count("*").alias("n_shared"),
+        F.sum("n").cast("bigint").alias("n_shared"),
         (F.first("id_a").eqNullSafe(F.first("id_b"))).alias("same_field"),
     )
 
