@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmap.operators import phenology as PH
 from fieldmap.operators.dedupe import latest_observations
 from fieldmap.session import job_dir
 from fieldmap.sources import tables, writers
@@ -200,3 +201,21 @@ def approx_fields_by_tile(spark: SparkSession, data_dir: str, lg_config_k: int =
         F.count("*").alias("n_rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg("field_id", lg_config_k)).alias("n_fields"),
     )
+
+
+def phenology_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Double-logistic season curve per field and band, with phenology parameters.
+
+    Uses the current version of every observation; bands are the six
+    reflectances and NDVI from red and near infrared.  Output: the curve
+    parameters, the fit's RMSE and the median fitted value of each month
+    April to October (``fitted_4`` .. ``fitted_10``).  Series with fewer
+    than six observed days get null parameters.
+    """
+    current = latest_observations(tables.read_observations(spark, data_dir))
+    ndvi = (F.col("nir") - F.col("red")) / (F.col("nir") + F.col("red"))
+    with_ndvi = current.select(
+        "field_id", "acquired_at", *[F.col(b).cast("double").alias(b) for b in BANDS], ndvi.cast("double").alias("ndvi")
+    )
+    long = with_ndvi.unpivot(["field_id", "acquired_at"], [*BANDS, "ndvi"], "band", "value")
+    return PH.fit_curves(PH.daily_points(long))
