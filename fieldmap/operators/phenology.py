@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldmap.session import work_partitions
+
 MONTHS = tuple(range(4, 11))
 MIN_POINTS = 6
 LN9 = float(np.log(9.0))
@@ -148,9 +150,7 @@ def fit_curves(points: DataFrame) -> DataFrame:
     of at least twice the cluster's cores, which adaptive execution keeps
     instead of folding small inputs into a few tasks.
     """
-    spark = points.sparkSession
-    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    series = points.repartition(n, "field_id", "band").groupBy("field_id", "band").agg(
+    series = points.repartition(work_partitions(points.sparkSession), "field_id", "band").groupBy("field_id", "band").agg(
         F.array_sort(F.collect_list(F.struct("doy", "value"))).alias("pts")
     )
     return series.select(

@@ -234,12 +234,16 @@ def overlapping_field_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def burned_pixels(layer: DataFrame, grid: R.Grid) -> DataFrame:
-    """``row, col, class`` of every touched pixel, later parcels on top."""
+def layer_tile_spans(layer: DataFrame, grid: R.Grid) -> DataFrame:
+    """Covered spans of every classified parcel row, cut at raster tile edges."""
     decoded = layer.withColumn("geom", G.decode("geometry")).where(G.has_vertices(F.col("geom")))
     spans = R.row_spans(decoded, grid, ["field_seq", "class"])
-    cells = R.span_cells(spans, ["field_seq", "class"])
-    return R.burn_cells(cells, "class", "field_seq")
+    return R.tile_spans(spans, ["field_seq", "class"])
+
+
+def burned_pixels(layer: DataFrame, grid: R.Grid) -> DataFrame:
+    """``row, col, class`` of every touched pixel, later parcels on top."""
+    return R.burn_tile_spans(layer_tile_spans(layer, grid)).select("row", "col", "class")
 
 
 def _raster_run(spark: SparkSession, data_dir: str, predictions: DataFrame, output_dir: str | None):
@@ -254,15 +258,20 @@ def _raster_run(spark: SparkSession, data_dir: str, predictions: DataFrame, outp
 def raster_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Touched pixels and their class; writes the tiles, palette and manifest.
 
-    The burned pixels are written once to the job folder and both the tile
-    writer and the returned table read them from there.
+    The tile-cut spans of the classified layer are written once to the job
+    folder; the tile writer paints from them and the returned pixel table
+    burns them, so neither recomputes the scoring or the geometry work.
     """
     path = output_dir or job_dir(spark, "raster_crop_map")
-    _, _, grid, _, burned = _raster_run(spark, data_dir, tuned_predictions(spark, data_dir), path)
-    writers.write_table(burned, f"{path}/pixels")
-    pixels = spark.read.parquet(f"{path}/pixels")
-    R.check_classes(pixels)
-    writers.write_raster_tiles(pixels, grid, f"{path}/raster", palette_rgb())
+    parcels = tables.read_parcels(spark, data_dir)
+    crs = L.layer_crs(parcels)
+    grid = layer_grid(spark, L.decode_layer(parcels), crs)
+    layer = classified_layer(parcels, tuned_predictions(spark, data_dir))
+    writers.write_table(layer_tile_spans(layer, grid), f"{path}/spans")
+    spans = spark.read.parquet(f"{path}/spans")
+    R.check_classes(spans)
+    writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
+    pixels = R.burn_tile_spans(spans)
     return pixels.select(F.col("row").cast("bigint"), F.col("col").cast("bigint"), F.col("class").cast("int"))
 
 
@@ -308,16 +317,15 @@ def geospatial_crop_maps(spark: SparkSession, data_dir: str, output_dir: str | N
     writers.write_table(layer.select("field_id", "field_seq", "class", "class_name", "geometry"), f"{path}/map_rows")
     map_rows = spark.read.parquet(f"{path}/map_rows")
     writers.write_vector_layer(map_rows.select("field_id", "class_name", "geometry"), f"{path}/vector", crs)
-    burned = burned_pixels(map_rows, grid)
-    writers.write_table(burned, f"{path}/pixels")
-    pixels = spark.read.parquet(f"{path}/pixels")
-    R.check_classes(pixels)
-    writers.write_raster_tiles(pixels, grid, f"{path}/raster", palette_rgb())
+    writers.write_table(layer_tile_spans(map_rows, grid), f"{path}/spans")
+    spans = spark.read.parquet(f"{path}/spans")
+    R.check_classes(spans)
+    writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
     n_scored = predictions.count()
     map_counts = map_rows.agg(
         F.count("*").alias("n"), F.count(F.when(F.col("class") == 0, 1)).alias("n0")
     ).collect()[0]
-    n_burned = pixels.count()
+    n_burned = R.burn_tile_spans(spans).count()
     return spark.createDataFrame(
         [(n_scored, map_counts["n"], map_counts["n0"], grid.width, grid.height, n_burned)], SUMMARY_SCHEMA
     )

@@ -11,8 +11,11 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldmap.session import work_partitions
+
 PREDICTION_SCHEMA = T.StructType(
     [T.StructField("field_id", T.LongType(), True), T.StructField("class_name", T.StringType(), True)]
 )
@@ -137,40 +140,33 @@ def read_bytes_file(uri: str) -> bytes:
         return f.read()
 
 
-def write_raster_tiles(burned: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256) -> DataFrame:
-    """Write burned pixels as georeferenced one-band uint8 tiles plus a manifest.
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("tile_row", T.IntegerType()),
+        T.StructField("tile_col", T.IntegerType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("n_nonzero", T.LongType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
 
-    ``burned`` holds ``row, col, class``.  Pixels are shuffled to their tile
-    and each tile (at most ``tile_size**2`` pixels) is painted and encoded in
-    one task.  Tiles without any touched pixel are not written.  The
-    manifest is written by the same job, so Spark commits it only after every
-    tile task has succeeded; ``raster.json`` with the grid, CRS and palette
-    follows once the job has committed.  Returns the manifest as read back.
-    """
+
+def _tile_painter(grid, base: str, palette, compression: str, tile_size: int, fill):
+    """An ``applyInPandas`` function: paint one tile with ``fill``, encode and write it."""
     import numpy as np
     import pandas as pd
 
     from fieldmap.sources.geotiff import encode_tile
 
-    base = path.rstrip("/")
     g = grid
-    schema = T.StructType(
-        [
-            T.StructField("tile_row", T.IntegerType()),
-            T.StructField("tile_col", T.IntegerType()),
-            T.StructField("height", T.IntegerType()),
-            T.StructField("width", T.IntegerType()),
-            T.StructField("n_nonzero", T.LongType()),
-            T.StructField("path", T.StringType()),
-        ]
-    )
 
     def paint(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         tr, tc = int(key[0]), int(key[1])
         h = min(tile_size, g.height - tr * tile_size)
         w = min(tile_size, g.width - tc * tile_size)
         tile = np.zeros((h, w), dtype=np.uint8)
-        tile[pdf["row"].to_numpy() - tr * tile_size, pdf["col"].to_numpy() - tc * tile_size] = pdf["class"].to_numpy()
+        fill(tile, pdf, tr * tile_size, tc * tile_size)
         data = encode_tile(
             tile,
             g.origin_x + tc * tile_size * g.pixel_size,
@@ -193,16 +189,12 @@ def write_raster_tiles(burned: DataFrame, grid, path: str, palette, compression:
             }
         )
 
-    from pyspark.sql import functions as F
+    return paint
 
-    cells = burned.select(
-        F.floor(F.col("row") / tile_size).cast("int").alias("tile_row"),
-        F.floor(F.col("col") / tile_size).cast("int").alias("tile_col"),
-        "row",
-        "col",
-        F.col("class").cast("int").alias("class"),
-    )
-    manifest = cells.groupBy("tile_row", "tile_col").applyInPandas(paint, schema)
+
+def _finish_raster(spark: SparkSession, manifest: DataFrame, grid, base: str, palette, compression: str, tile_size: int) -> DataFrame:
+    """Commit the manifest (one job over every tile), then the raster description."""
+    g = grid
     manifest.write.mode("errorifexists").json(f"{base}/manifest")
     meta = {
         "width": g.width,
@@ -218,5 +210,59 @@ def write_raster_tiles(burned: DataFrame, grid, path: str, palette, compression:
         "compression": compression,
         "palette": [{"index": i, "red": r, "green": gg, "blue": b} for i, r, gg, b in palette],
     }
-    write_text(burned.sparkSession, f"{base}/raster.json", json.dumps(meta, indent=2))
-    return burned.sparkSession.read.schema(schema).json(f"{base}/manifest")
+    write_text(spark, f"{base}/raster.json", json.dumps(meta, indent=2))
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{base}/manifest")
+
+
+def write_raster_tiles(burned: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256) -> DataFrame:
+    """Write burned pixels as georeferenced one-band uint8 tiles plus a manifest.
+
+    ``burned`` holds ``row, col, class``.  Pixels are shuffled to their tile
+    and each tile (at most ``tile_size**2`` pixels) is painted and encoded in
+    one task.  Tiles without any touched pixel are not written.  The
+    manifest is written by the same job, so Spark commits it only after every
+    tile task has succeeded; ``raster.json`` with the grid, CRS and palette
+    follows once the job has committed.  Returns the manifest as read back.
+    """
+    def fill(tile, pdf, r0, c0):
+        tile[pdf["row"].to_numpy() - r0, pdf["col"].to_numpy() - c0] = pdf["class"].to_numpy()
+
+    base = path.rstrip("/")
+    cells = burned.select(
+        F.floor(F.col("row") / tile_size).cast("int").alias("tile_row"),
+        F.floor(F.col("col") / tile_size).cast("int").alias("tile_col"),
+        "row",
+        "col",
+        F.col("class").cast("int").alias("class"),
+    )
+    paint = _tile_painter(grid, base, palette, compression, tile_size, fill)
+    by_tile = cells.repartition(work_partitions(cells.sparkSession), "tile_row", "tile_col")
+    manifest = by_tile.groupBy("tile_row", "tile_col").applyInPandas(paint, MANIFEST_SCHEMA)
+    return _finish_raster(burned.sparkSession, manifest, grid, base, palette, compression, tile_size)
+
+
+def write_raster_tiles_from_spans(
+    tspans: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256
+) -> DataFrame:
+    """Write tiles straight from tile-cut spans (``tile_row, tile_col, row, c0, c1, field_seq, class``).
+
+    Each tile task paints its spans in ``field_seq`` order, so later parcels
+    end on top; no pixel is ever materialised outside the tile array.
+    """
+    import numpy as np
+
+    def fill(tile, pdf, r0, c0):
+        ordered = pdf.sort_values("field_seq", kind="stable")
+        rows = ordered["row"].to_numpy() - r0
+        lo = ordered["c0"].to_numpy() - c0
+        hi = ordered["c1"].to_numpy() - c0 + 1
+        values = ordered["class"].to_numpy().astype(np.uint8)
+        for r, a, b, v in zip(rows, lo, hi, values):
+            tile[r, a:b] = v
+
+    base = path.rstrip("/")
+    cols = tspans.select("tile_row", "tile_col", "row", "c0", "c1", "field_seq", F.col("class").cast("int").alias("class"))
+    paint = _tile_painter(grid, base, palette, compression, tile_size, fill)
+    by_tile = cols.repartition(work_partitions(cols.sparkSession), "tile_row", "tile_col")
+    manifest = by_tile.groupBy("tile_row", "tile_col").applyInPandas(paint, MANIFEST_SCHEMA)
+    return _finish_raster(tspans.sparkSession, manifest, grid, base, palette, compression, tile_size)
