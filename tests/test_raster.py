@@ -156,3 +156,30 @@ def test_overlap_pairs_match_pixel_self_join(spark, small_dir):
     assert got.exceptAll(brute).count() == 0
     assert brute.exceptAll(got).count() == 0
     assert math.isfinite(got.count())
+
+
+def test_written_tiles_round_trip_to_the_pixel_table(spark, small_dir, tmp_path):
+    import json
+
+    import numpy as np
+
+    from fieldmap.plans import maps
+    from fieldmap.sources.geotiff import decode_tile
+
+    out = str(tmp_path / "raster")
+    pixels = maps.raster_crop_map(spark, small_dir, out)
+    meta = json.loads((tmp_path / "raster" / "raster" / "raster.json").read_text())
+    canvas = np.zeros((meta["height"], meta["width"]), dtype=np.uint8)
+    tile_dir = tmp_path / "raster" / "raster" / "tiles"
+    for f in sorted(tile_dir.iterdir()):
+        t = decode_tile(f.read_bytes())
+        r0 = round((meta["origin_y"] - t["origin_y"]) / meta["pixel_size"])
+        c0 = round((t["origin_x"] - meta["origin_x"]) / meta["pixel_size"])
+        h, w = t["pixels"].shape
+        canvas[r0 : r0 + h, c0 : c0 + w] = t["pixels"]
+        assert t["nodata"] is not None
+    expected = np.zeros_like(canvas)
+    for r in pixels.collect():
+        expected[r["row"], r["col"]] = r["class"]
+    assert (canvas == expected).all()
+    assert (expected > 0).any()
