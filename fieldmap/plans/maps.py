@@ -275,14 +275,26 @@ def raster_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pixels.select(F.col("row").cast("bigint"), F.col("col").cast("bigint"), F.col("class").cast("int"))
 
 
-def raster_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tile manifest of the crop raster: every 256 x 256 tile, empty ones included."""
-    _, _, grid, _, burned = _raster_run(spark, data_dir, tuned_predictions(spark, data_dir), None)
-    tr, tc = R.tile_index(grid)
-    nonzero = burned.where(F.col("class") > 0).groupBy(tr, tc).agg(F.count("*").alias("n_nonzero"))
+def raster_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the crop raster's tiles and return the manifest of every grid tile.
+
+    Tiles with at least one touched pixel are written as GeoTIFF files by
+    one job whose manifest is committed only after every tile task has
+    succeeded; the returned table covers the whole grid, empty tiles (all
+    nodata, not written) included with ``n_nonzero`` 0.
+    """
+    path = output_dir or job_dir(spark, "raster_tiles")
+    parcels = tables.read_parcels(spark, data_dir)
+    crs = L.layer_crs(parcels)
+    grid = layer_grid(spark, L.decode_layer(parcels), crs)
+    layer = classified_layer(parcels, tuned_predictions(spark, data_dir))
+    writers.write_table(layer_tile_spans(layer, grid), f"{path}/spans")
+    spans = spark.read.parquet(f"{path}/spans")
+    R.check_classes(spans)
+    written = writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
     return (
         R.all_tiles(spark, grid)
-        .join(nonzero, ["tile_row", "tile_col"], "left")
+        .join(written.select("tile_row", "tile_col", "n_nonzero"), ["tile_row", "tile_col"], "left")
         .select("tile_row", "tile_col", "height", "width", F.coalesce("n_nonzero", F.lit(0)).cast("bigint").alias("n_nonzero"))
     )
 

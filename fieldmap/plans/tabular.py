@@ -234,6 +234,30 @@ def feature_usage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_crop_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape and validity of every stored model, checked as a Spark job."""
-    return M.check_models(tables.read_models(spark, data_dir), tables.read_trees(spark, data_dir))
+def load_crop_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check every stored model and write the scorable ones as one table of trees.
+
+    Writes ``<out>/trees``: each tree of a valid model with the model's
+    features, labels, scale, bias and missing-value rule beside it, so a
+    scoring job needs no second lookup; and ``<out>/rejected``: the check
+    row of every invalid model (unequal depths, unknown or categorical
+    split fields, wrong leaf sizes, missing trees).  Returns the checks.
+    Loading a rejected model for scoring raises a ``ModelError`` naming
+    the problem.
+    """
+    models = tables.read_models(spark, data_dir)
+    trees = tables.read_trees(spark, data_dir)
+    checks = M.check_models(models, trees)
+    path = output_dir or job_dir(spark, "load_crop_model")
+    writers.write_table(checks, f"{path}/checks")
+    checked = spark.read.parquet(f"{path}/checks")
+    valid = checked.where(F.col("valid")).select("model_id")
+    header = models.select("model_id", "profile", "features", "labels", "scale", "bias", "missing_passes")
+    kept = (
+        trees.dropDuplicates(["model_id", "tree_id"])
+        .join(valid, "model_id")
+        .join(header, "model_id")
+    )
+    writers.write_table(kept, f"{path}/trees")
+    writers.write_table(checked.where(~F.col("valid")), f"{path}/rejected")
+    return checked
