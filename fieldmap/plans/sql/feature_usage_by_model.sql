@@ -1,6 +1,6 @@
 -- How often each model input is tested in the model's trees.
 WITH trees AS (SELECT DISTINCT ON (model_id, tree_id) * FROM model_trees),
-splits AS (
+tree_splits AS (
   SELECT model_id, tree_id, unnest(splits).feature AS feature FROM trees
 ),
 inputs AS (
