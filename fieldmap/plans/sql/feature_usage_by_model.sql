@@ -10,5 +10,5 @@ SELECT i.model_id, i.feature,
        CAST(count(s.tree_id) AS INTEGER) AS n_splits,
        CAST(count(DISTINCT s.tree_id) AS INTEGER) AS n_trees,
        count(s.tree_id) > 0 AS used
-FROM inputs i LEFT JOIN splits s ON s.model_id = i.model_id AND s.feature = i.feature
+FROM inputs i LEFT JOIN tree_splits s ON s.model_id = i.model_id AND s.feature = i.feature
 GROUP BY i.model_id, i.feature
