@@ -130,7 +130,7 @@ def decode_wkb(buf: bytes | None) -> dict:
 
 
 @pandas_udf(GEOM_TYPE)
-def _decode_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _decode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for wkb in batches:
         decoded = [decode_wkb(v) for v in wkb]
         yield pd.DataFrame(
@@ -143,6 +143,12 @@ def _decode_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         )
 
 
+# Decoding is deterministic, but a call marked deterministic is copied into
+# every filter pushed below the projection that holds it, which decodes each
+# geometry once per copy.  Marked otherwise, it is evaluated exactly once.
+_decode_udf = _decode_batches.asNondeterministic()
+
+
 def decode(wkb: Column | str) -> Column:
     """The decoded ``geom`` struct of a WKB column."""
     col = F.col(wkb) if isinstance(wkb, str) else wkb

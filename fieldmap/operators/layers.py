@@ -7,15 +7,31 @@ from pyspark.sql import functions as F
 
 from fieldmap.functions import geometry as G
 from fieldmap.functions.classes import class_name, fill_unclassified
+from fieldmap.session import work_partitions
 
 
 class LayerError(ValueError):
     """The field layer cannot be used as it is."""
 
 
+def spread_layer(parcels: DataFrame) -> DataFrame:
+    """Spread layer rows over the cluster before per-geometry work.
+
+    Decoding and exploding edges multiply the work of each row, so a layer
+    scanned into fewer tasks than the cluster has cores (a small file, one
+    row group) is hash-partitioned by ``field_seq`` first.  A large layer
+    already splits into many scan tasks and is left as it is, with no
+    shuffle.
+    """
+    spark = parcels.sparkSession
+    if parcels.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return parcels.repartition(work_partitions(spark), "field_seq")
+    return parcels
+
+
 def decode_layer(parcels: DataFrame) -> DataFrame:
     """Add the decoded ``geom`` struct; every other column is kept."""
-    return parcels.withColumn("geom", G.decode("geometry"))
+    return spread_layer(parcels).withColumn("geom", G.decode("geometry"))
 
 
 def layer_crs(parcels: DataFrame) -> str | None:
