@@ -25,7 +25,7 @@ from fieldmap.operators import layers as L
 from fieldmap.operators import raster as R
 from fieldmap.operators import scoring
 from fieldmap.plans.tabular import TUNED_MODEL
-from fieldmap.session import job_dir
+from fieldmap.session import job_dir, work_partitions
 from fieldmap.sources import models as M
 from fieldmap.sources import tables, writers
 
@@ -114,8 +114,17 @@ def tuned_predictions(spark: SparkSession, data_dir: str, model_id: str = TUNED_
 
 
 def classified_layer(parcels: DataFrame, predictions: DataFrame) -> DataFrame:
-    """``field_id, field_seq, class, class_name, geometry`` for every parcel row."""
-    joined = L.attach_classes(parcels.select("field_id", "field_seq", "geometry", "area_ha"), predictions)
+    """``field_id, field_seq, class, class_name, geometry`` for every parcel row.
+
+    Both sides are hash-partitioned on ``field_id`` into a fixed number of
+    partitions, which the join reuses, so this is the join's only shuffle.
+    A fixed count matters here: adaptive execution would merge the join's
+    output by shuffled bytes, and the compact WKB layer would fold into a
+    few tasks just before decoding and rasterization multiply its rows.
+    """
+    n = work_partitions(parcels.sparkSession)
+    layer = parcels.select("field_id", "field_seq", "geometry", "area_ha").repartition(n, "field_id")
+    joined = L.attach_classes(layer, predictions.repartition(n, "field_id"))
     return joined.select("field_id", "field_seq", "class", "class_name", "geometry", "area_ha")
 
 
