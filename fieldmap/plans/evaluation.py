@@ -228,6 +228,8 @@ def sample_fields_for_review(
     model = M.read_model(spark, data_dir, model_id)
     features = tables.read_features(spark, data_dir).select("field_id", "extracted_at", *model.features)
     latest = latest_by(features.where(F.col("field_id").isNotNull()), ["field_id"], ["extracted_at"])
-    population = score_complete_or_null(latest, model).where(F.col("class").isNotNull()).select("class", "field_id")
+    # Incomplete rows have no class: drop them before scoring rather than
+    # filtering the score, which would run the scoring UDF twice.
+    population = scoring.predict(P.drop_incomplete(latest, model.features), model).select("class", "field_id")
     order = Window.partitionBy("class").orderBy(F.xxhash64(F.col("field_id"), F.lit(seed)), F.col("field_id"))
     return population.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= k).select("class", "field_id")
