@@ -112,7 +112,10 @@ def scores_udf(df: DataFrame, model: TreeEnsemble):
             s = raw_scores(_matrix(cols), m)
             yield pd.Series(list(s))
 
-    return scores(*_feature_columns(df, model))
+    # The array is read by generators and by several derived columns; marked
+    # nondeterministic, the call is not copied into each of them and every
+    # row is scored once.
+    return scores.asNondeterministic()(*_feature_columns(df, model))
 
 
 def predict(df: DataFrame, model: TreeEnsemble, out: str = "class") -> DataFrame:

@@ -81,81 +81,104 @@ def classify_incremental(spark: SparkSession, data_dir: str, model_id: str = DEF
     return incremental_table(spark, state_dir)
 
 
-def determined_predictions(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
-    """``field_id, class`` of fields whose current crop is determined.
+def determined_predictions_of(spark: SparkSession, data_dir: str, model_ids: list[str]) -> DataFrame:
+    """``model_id, field_id, class`` of fields whose current crop is determined.
 
-    All rows are scored (null for incomplete); per field one aggregate finds
-    the largest and smallest outcome at the latest extraction time.  Equal
+    Every model scores every row in one Python pass over one scan (null
+    for incomplete rows).  One aggregate per ``(model_id, field_id)`` finds
+    the largest and smallest outcome at the latest extraction time; equal
     outcomes mean the crop (or its absence) is determined.
     """
-    model = M.read_model(spark, data_dir, model_id)
-    features = tables.read_features(spark, data_dir).select("field_id", "extracted_at", *model.features)
-    scored = score_complete_or_null(features.where(F.col("field_id").isNotNull()), model)
+    models = [M.read_model(spark, data_dir, mid) for mid in model_ids]
+    needed = list(dict.fromkeys(f for m in models for f in m.features))
+    features = tables.read_features(spark, data_dir).select("field_id", "extracted_at", *needed)
+    features = features.where(F.col("field_id").isNotNull())
+    names = [f"m{i}" for i in range(len(models))]
+    classes = scoring.multi_class_udf(features, [(n, m, True) for n, m in zip(names, models)])
+    scored = features.select("field_id", "extracted_at", classes.alias("c"))
+    per_model = scored.select(
+        "field_id",
+        "extracted_at",
+        F.inline(
+            F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), F.col(f"c.{n}").alias("class")) for n, m in zip(names, models)])
+        ),
+    )
     outcome = F.coalesce(F.col("class"), F.lit(INCOMPLETE))
-    per_field = scored.groupBy("field_id").agg(
+    per_field = per_model.groupBy("model_id", "field_id").agg(
         F.max(F.struct(F.col("extracted_at"), outcome.alias("o"))).alias("hi"),
         F.max(F.struct(F.col("extracted_at"), (-outcome).alias("o"))).alias("lo"),
     )
     return per_field.where(
         (F.col("hi.o") == -F.col("lo.o")) & (F.col("hi.o") != INCOMPLETE)
-    ).select("field_id", F.col("hi.o").cast("int").alias("class"))
+    ).select("model_id", "field_id", F.col("hi.o").cast("int").alias("class"))
+
+
+def determined_predictions(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
+    """``field_id, class`` of fields whose current crop under one model is determined."""
+    return determined_predictions_of(spark, data_dir, [model_id]).select("field_id", "class")
 
 
 def _models(spark: SparkSession, data_dir: str, model_id: str | None) -> list[str]:
     return [model_id] if model_id else M.model_ids(spark, data_dir)
 
 
-def labelled_predictions(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
-    preds = determined_predictions(spark, data_dir, model_id)
+def labelled_predictions(spark: SparkSession, data_dir: str, model_ids: list[str]) -> DataFrame:
+    """``model_id, field_id, true_class, predicted_class`` against the 2024 labels without conflict."""
+    preds = determined_predictions_of(spark, data_dir, model_ids)
     truth = LB.reference_labels(spark, data_dir, 2024)
     return preds.join(truth, "field_id").select(
-        "field_id", F.col("crop_class").alias("true_class"), F.col("class").alias("predicted_class")
+        "model_id", "field_id", F.col("crop_class").alias("true_class"), F.col("class").alias("predicted_class")
     )
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
-    """Accuracy of each model's current crops against the cleaned 2024 labels."""
-    parts = []
-    for mid in _models(spark, data_dir, model_id):
-        pairs = labelled_predictions(spark, data_dir, mid)
-        parts.append(
-            pairs.agg(
-                F.count("*").alias("n_fields"),
-                F.count(F.when(F.col("true_class") == F.col("predicted_class"), 1)).alias("n_correct"),
-            ).select(F.lit(mid).alias("model_id"), "n_fields", "n_correct")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Accuracy of each model's current crops against the cleaned 2024 labels.
+
+    Every model appears, with ``n_fields`` 0 and a null accuracy when none of
+    its fields is labelled.
+    """
+    mids = _models(spark, data_dir, model_id)
+    pairs = labelled_predictions(spark, data_dir, mids)
+    counts = pairs.groupBy("model_id").agg(
+        F.count("*").alias("n_fields"),
+        F.count(F.when(F.col("true_class") == F.col("predicted_class"), 1)).alias("n_correct"),
+    )
+    models = tables.read_models(spark, data_dir).select("model_id").where(F.col("model_id").isin(mids))
+    out = models.join(counts, "model_id", "left").select(
+        "model_id",
+        F.coalesce("n_fields", F.lit(0)).cast("bigint").alias("n_fields"),
+        F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
+    )
     return out.withColumn(
         "accuracy", F.when(F.col("n_fields") > 0, F.col("n_correct") / F.col("n_fields"))
     )
 
 
-def _confusion(spark: SparkSession, data_dir: str, mid: str) -> DataFrame:
-    pairs = labelled_predictions(spark, data_dir, mid)
-    return pairs.groupBy("true_class", "predicted_class").agg(F.count("*").alias("n_fields")).select(
-        F.lit(mid).alias("model_id"), "true_class", "predicted_class", "n_fields"
-    )
-
-
 def confusion_matrix(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
     """Counts of fields per (true class, predicted class) and model."""
-    parts = [_confusion(spark, data_dir, mid) for mid in _models(spark, data_dir, model_id)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = labelled_predictions(spark, data_dir, _models(spark, data_dir, model_id))
+    return pairs.groupBy("model_id", "true_class", "predicted_class").agg(F.count("*").alias("n_fields"))
 
 
 def class_metrics(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
-    """Per-class precision, recall and F1 from the confusion matrix."""
-    cm = confusion_matrix(spark, data_dir, model_id)
-    as_true = cm.select("model_id", F.col("true_class").alias("class"), F.col("n_fields").alias("t"), F.lit(0).cast("bigint").alias("p"),
-                        F.when(F.col("true_class") == F.col("predicted_class"), F.col("n_fields")).otherwise(0).alias("tp"))
-    as_pred = cm.select("model_id", F.col("predicted_class").alias("class"), F.lit(0).cast("bigint").alias("t"), F.col("n_fields").alias("p"),
-                        F.lit(0).cast("bigint").alias("tp"))
-    per = as_true.unionByName(as_pred).groupBy("model_id", "class").agg(
+    """Per-class precision, recall and F1 of each model.
+
+    Each labelled field counts once for its true class and once for its
+    predicted class; one aggregate over those rows gives ``tp``,
+    ``n_true`` and ``n_predicted``.
+    """
+    pairs = labelled_predictions(spark, data_dir, _models(spark, data_dir, model_id))
+    hit = (F.col("true_class") == F.col("predicted_class")).cast("int")
+    sides = pairs.select(
+        "model_id",
+        F.inline(
+            F.array(
+                F.struct(F.col("true_class").alias("class"), hit.alias("tp"), F.lit(1).alias("t"), F.lit(0).alias("p")),
+                F.struct(F.col("predicted_class").alias("class"), F.lit(0).alias("tp"), F.lit(0).alias("t"), F.lit(1).alias("p")),
+            )
+        ),
+    )
+    per = sides.groupBy("model_id", "class").agg(
         F.sum("tp").alias("tp"), F.sum("t").alias("n_true"), F.sum("p").alias("n_predicted")
     )
     precision = F.when(F.col("n_predicted") > 0, F.col("tp") / F.col("n_predicted"))
