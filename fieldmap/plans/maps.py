@@ -25,7 +25,7 @@ from fieldmap.operators import layers as L
 from fieldmap.operators import raster as R
 from fieldmap.operators import scoring
 from fieldmap.plans.tabular import TUNED_MODEL
-from fieldmap.session import job_dir, work_partitions
+from fieldmap.session import job_dir, materialize, work_partitions
 from fieldmap.sources import models as M
 from fieldmap.sources import tables, writers
 
@@ -142,9 +142,10 @@ def styled_crop_layer(spark: SparkSession, data_dir: str, output_dir: str | None
     """Legend of the vector map by crop name; writes the map rows with their colour index."""
     parcels = tables.read_parcels(spark, data_dir)
     crs = L.layer_crs(parcels)
-    layer = classified_layer(parcels, tuned_predictions(spark, data_dir))
-    legend = L.style_by_category(layer, "class_name")
     path = output_dir or job_dir(spark, "styled_crop_layer")
+    # The classified layer feeds the legend and the styled rows: score it once.
+    layer = materialize(classified_layer(parcels, tuned_predictions(spark, data_dir)))
+    legend = L.style_by_category(layer, "class_name")
     # The legend has at most one row per dictionary name plus null: safe to broadcast.
     keys = F.broadcast(legend.select(F.col("class_name").alias("legend_name"), "colour_index"))
     styled = layer.join(keys, layer["class_name"].eqNullSafe(keys["legend_name"]), "left").select(
@@ -174,23 +175,29 @@ def crop_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cover_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, R.Grid]:
+    """Parcel rows with at least one vertex, decoded once and written, and the grid.
+
+    The extent and the spans both read the written decoded layer, so each
+    geometry passes through the Python decoder once per job.
+    """
     parcels = tables.read_parcels(spark, data_dir)
-    decoded = L.decode_layer(parcels)
-    grid = layer_grid(spark, decoded, L.layer_crs(parcels))
-    return decoded, grid
+    crs = L.layer_crs(parcels)
+    decoded = L.decode_layer(parcels).where(G.has_vertices(F.col("geom"))).select("field_seq", "field_id", "geom")
+    present = materialize(decoded)
+    grid = layer_grid(spark, present, crs)
+    return present, grid
 
 
 def field_pixel_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid pixel each parcel row touches with positive area."""
-    decoded, grid = _cover_setup(spark, data_dir)
-    return R.cover_cells(decoded.where(G.has_vertices(F.col("geom"))), grid).select("field_seq", "field_id", "row", "col")
+    present, grid = _cover_setup(spark, data_dir)
+    return R.cover_cells(present, grid).select("field_seq", "field_id", "row", "col")
 
 
 def field_visible_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covered pixels per parcel row, and those still visible under later rows."""
-    decoded, grid = _cover_setup(spark, data_dir)
-    present = decoded.where(G.has_vertices(F.col("geom")))
-    spans = R.row_spans(present, grid, ["field_seq", "field_id"])
+    present, grid = _cover_setup(spark, data_dir)
+    spans = materialize(R.row_spans(present, grid, ["field_seq", "field_id"]))
     covered = spans.groupBy("field_seq").agg(F.sum(F.col("c1") - F.col("c0") + 1).alias("n_covered"))
     cells = R.span_cells(spans, ["field_seq"])
     top = cells.groupBy("row", "col").agg(F.max("field_seq").alias("field_seq"))
@@ -219,8 +226,8 @@ def overlapping_field_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     The join is a sort-merge join: the exploded spans grow with the layer
     and are never broadcast.
     """
-    decoded, grid = _cover_setup(spark, data_dir)
-    spans = R.row_spans(decoded.where(G.has_vertices(F.col("geom"))), grid)
+    present, grid = _cover_setup(spark, data_dir)
+    spans = R.row_spans(present, grid)
     pieces = R.block_spans(spans, ["field_seq", "field_id"])
     a = pieces.select(
         F.col("field_seq").alias("seq_a"), F.col("field_id").alias("id_a"), "row", "block",

@@ -87,3 +87,15 @@ def work_partitions(spark: SparkSession) -> int:
     explicit count of at least twice the cluster's cores is kept as given.
     """
     return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and return it read back.
+
+    Used where one expensive intermediate (decoded geometry, spans) feeds
+    several aggregates: each reads the written copy instead of recomputing
+    it, and a lost executor rereads the shared files instead of redoing the
+    work.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
