@@ -250,42 +250,42 @@ def overlapping_field_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layer_tile_spans(layer: DataFrame, grid: R.Grid) -> DataFrame:
-    """Covered spans of every classified parcel row, cut at raster tile edges."""
-    decoded = layer.withColumn("geom", G.decode("geometry")).where(G.has_vertices(F.col("geom")))
+def decoded_tile_spans(decoded: DataFrame, grid: R.Grid) -> DataFrame:
+    """Covered spans of decoded, classified parcel rows (``field_seq, class, geom``), cut at tile edges."""
     spans = R.row_spans(decoded, grid, ["field_seq", "class"])
     return R.tile_spans(spans, ["field_seq", "class"])
 
 
-def burned_pixels(layer: DataFrame, grid: R.Grid) -> DataFrame:
-    """``row, col, class`` of every touched pixel, later parcels on top."""
-    return R.burn_tile_spans(layer_tile_spans(layer, grid)).select("row", "col", "class")
+def classified_geoms(present: DataFrame, predictions: DataFrame) -> DataFrame:
+    """``field_seq, class, geom`` of decoded parcel rows, class 0 when unscored.
 
-
-def _raster_run(spark: SparkSession, data_dir: str, predictions: DataFrame, output_dir: str | None):
-    parcels = tables.read_parcels(spark, data_dir)
-    crs = L.layer_crs(parcels)
-    grid = layer_grid(spark, L.decode_layer(parcels), crs)
-    layer = classified_layer(parcels, predictions)
-    burned = burned_pixels(layer, grid)
-    return parcels, crs, grid, layer, burned
+    The same join as the vector map, on the decoded layer: both sides
+    hash-partitioned on ``field_id`` with a fixed count.
+    """
+    n = work_partitions(present.sparkSession)
+    joined = L.attach_classes(present.repartition(n, "field_id"), predictions.repartition(n, "field_id"))
+    return joined.select("field_seq", "class", "geom")
 
 
-def raster_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Touched pixels and their class; writes the tiles, palette and manifest.
+def _raster_spans(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, R.Grid]:
+    """Write the tile-cut spans of the classified layer under ``path``; return them and the grid.
 
-    The tile-cut spans of the classified layer are written once to the job
-    folder; the tile writer paints from them and the returned pixel table
-    burns them, so neither recomputes the scoring or the geometry work.
+    The layer is decoded once (extent and spans read the same written
+    copy) and scored once; the tile writer and the pixel table both read
+    the written spans.
     """
-    path = output_dir or job_dir(spark, "raster_crop_map")
-    parcels = tables.read_parcels(spark, data_dir)
-    crs = L.layer_crs(parcels)
-    grid = layer_grid(spark, L.decode_layer(parcels), crs)
-    layer = classified_layer(parcels, tuned_predictions(spark, data_dir))
-    writers.write_table(layer_tile_spans(layer, grid), f"{path}/spans")
+    present, grid = _cover_setup(spark, data_dir)
+    geoms = classified_geoms(present, tuned_predictions(spark, data_dir))
+    writers.write_table(decoded_tile_spans(geoms, grid), f"{path}/spans")
     spans = spark.read.parquet(f"{path}/spans")
     R.check_classes(spans)
+    return spans, grid
+
+
+def raster_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Touched pixels and their class; writes the tiles, palette and manifest."""
+    path = output_dir or job_dir(spark, "raster_crop_map")
+    spans, grid = _raster_spans(spark, data_dir, path)
     writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
     pixels = R.burn_tile_spans(spans)
     return pixels.select(F.col("row").cast("bigint"), F.col("col").cast("bigint"), F.col("class").cast("int"))
@@ -300,13 +300,7 @@ def raster_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = No
     nodata, not written) included with ``n_nonzero`` 0.
     """
     path = output_dir or job_dir(spark, "raster_tiles")
-    parcels = tables.read_parcels(spark, data_dir)
-    crs = L.layer_crs(parcels)
-    grid = layer_grid(spark, L.decode_layer(parcels), crs)
-    layer = classified_layer(parcels, tuned_predictions(spark, data_dir))
-    writers.write_table(layer_tile_spans(layer, grid), f"{path}/spans")
-    spans = spark.read.parquet(f"{path}/spans")
-    R.check_classes(spans)
+    spans, grid = _raster_spans(spark, data_dir, path)
     written = writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
     return (
         R.all_tiles(spark, grid)
@@ -317,8 +311,10 @@ def raster_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def raster_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixels and hectares per class over the whole grid, nodata included."""
-    _, _, grid, _, burned = _raster_run(spark, data_dir, tuned_predictions(spark, data_dir), None)
-    return R.class_histogram(burned, grid)
+    present, grid = _cover_setup(spark, data_dir)
+    geoms = classified_geoms(present, tuned_predictions(spark, data_dir))
+    burned = R.burn_tile_spans(decoded_tile_spans(geoms, grid))
+    return R.class_histogram(burned.select("row", "col", "class"), grid)
 
 
 SUMMARY_SCHEMA = T.StructType(
@@ -340,12 +336,19 @@ def geospatial_crop_maps(spark: SparkSession, data_dir: str, output_dir: str | N
     predictions = spark.read.parquet(f"{path}/predictions")
     parcels = tables.read_parcels(spark, data_dir)
     crs = L.layer_crs(parcels)
-    grid = layer_grid(spark, L.decode_layer(parcels), crs)
     layer = classified_layer(parcels, predictions)
     writers.write_table(layer.select("field_id", "field_seq", "class", "class_name", "geometry"), f"{path}/map_rows")
     map_rows = spark.read.parquet(f"{path}/map_rows")
     writers.write_vector_layer(map_rows.select("field_id", "class_name", "geometry"), f"{path}/vector", crs)
-    writers.write_table(layer_tile_spans(map_rows, grid), f"{path}/spans")
+    # Every parcel row is a map row, so the map rows give the layer's extent;
+    # they are decoded once for the extent and the spans.
+    decoded = materialize(
+        map_rows.select("field_seq", "field_id", "class", G.decode("geometry").alias("geom")).where(
+            G.has_vertices(F.col("geom"))
+        )
+    )
+    grid = layer_grid(spark, decoded, crs)
+    writers.write_table(decoded_tile_spans(decoded, grid), f"{path}/spans")
     spans = spark.read.parquet(f"{path}/spans")
     R.check_classes(spans)
     writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
