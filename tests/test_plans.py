@@ -1,8 +1,9 @@
 """Physical plans keep the shape that lets the jobs scale.
 
 Crop tables are one stage with no shuffle and a pruned, filtered scan; the
-three-profile run scores in one Python pass; rasterization scans and
-decodes each geometry once; the class join shuffles each side once.
+three-profile run and the evaluations score in one Python pass;
+rasterization scans and decodes each geometry once; the class join
+shuffles each side once.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from fieldmap.operators import layers as L
 from fieldmap.operators import profiles as P
 from fieldmap.operators import raster as R
-from fieldmap.plans import maps, tabular
+from fieldmap.plans import evaluation, maps, tabular
 from fieldmap.session import work_partitions
 from fieldmap.sources import tables
 
@@ -70,3 +71,10 @@ def test_class_join_shuffles_each_side_once_with_a_fixed_count(spark, small_dir)
     n = work_partitions(spark)
     details = re.findall(r"Arguments: hashpartitioning\((\w+)#\d+L?, (\d+)\)", plan)
     assert sorted(details) == [("field_id", str(n)), ("field_id", str(n))]
+
+
+def test_class_metrics_score_every_model_in_one_pass(spark, small_dir):
+    plan = formatted_plan(evaluation.class_metrics(spark, small_dir))
+    assert len(nodes(plan, "ArrowEvalPython")) == 1
+    scans = re.findall(r"^\(\d+\) Scan parquet.*\n(?:.*\n)*?Location: .*/(\w+)\.parquet", plan, flags=re.MULTILINE)
+    assert scans.count("field_features") == 1
