@@ -152,7 +152,7 @@ def _suspect_texts(length: int, gram: int, groups: int) -> Callable:
         ids = docs["row_id"].to_numpy()[place] if len(place) else place
         return _deal(
             (least % np.uint64(groups)).astype(np.int64),
-            {"ids": (ids, 8), "grams": (least.view(np.int64), 6), "home": (np.full(len(ids), home[0].as_py()), 4),
+            {"ids": (ids, 8), "grams": (least.view(np.int64), 4), "home": (np.full(len(ids), home[0].as_py()), 4),
              "place": (place, 4), "begin": (begins - starts[place], 5), "size": (ends - begins, 3)},
             (data, begins, ends))
 
@@ -207,7 +207,7 @@ def repeated_windows(ids: np.ndarray, grams: np.ndarray, begins: np.ndarray, end
 def _find_repeats(length: int) -> Callable:
     def repeats(table: pa.Table) -> pa.Table:
         part = {n: _unpack(table[n], w) for n, w in
-                (("ids", 8), ("grams", 6), ("home", 4), ("place", 4), ("begin", 5), ("size", 3))}
+                (("ids", 8), ("grams", 4), ("home", 4), ("place", 4), ("begin", 5), ("size", 3))}
         data = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
         ends = np.cumsum(part["size"])
         segment, first, last = repeated_windows(part["ids"], part["grams"], ends - part["size"], ends, data, length)
@@ -253,7 +253,8 @@ def cut_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     length: int = 50,
-    gram: int = 20,
+    gram: int = 16,
+    group_bytes: int = 4 << 20,
 ) -> DataFrame:
     """(id, n_bytes, removed, kept) for every document, texts taken as UTF-8 bytes.
 
@@ -263,9 +264,12 @@ def cut_repeated_passages(
     texts as they come in.  Ids are integers; a null id comes back as null and
     counts as the smallest.  Rows with equal ids remove nothing from each other.
     A null text counts as empty.  Other columns are left out.
+
+    Texts and grams are dealt to groups of about ``group_bytes`` of text, which
+    bounds what a task holds and how many packed rows travel between groups.
     """
-    spark = docs.sparkSession
-    groups = _prime(4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    groups = _prime(size // group_bytes + 2)
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(SMALLEST)).alias("row_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
