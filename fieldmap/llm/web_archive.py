@@ -215,13 +215,15 @@ class WebArchive:
                     pages = [parse_record(reader.read(*r.values())) for r in rows[low: low + 500]]
                     yield from pa.Table.from_pylist(pages, pa.schema(list(kinds.items()))).to_batches()
 
+        # Addresses are small and what is read there isn't, so their number of partitions is kept.
+        parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = (
             keys.select("url_key").distinct().mapInArrow(find_blocks, "index string, at long, size long, url_key string")
-            .repartition("index", "at").sortWithinPartitions("index", "at")
+            .repartition(parts, "index", "at").sortWithinPartitions("index", "at")
         )
         captures = blocks.mapInArrow(read_blocks, "archive string, offset long, length long")
         stretch = F.floor(F.col("offset") / (4 << 20))
-        return (captures.repartition("archive", stretch).sortWithinPartitions("archive", "offset")
+        return (captures.repartition(parts, "archive", stretch).sortWithinPartitions("archive", "offset")
                 .mapInArrow(read_records, RECORD))
 
 
