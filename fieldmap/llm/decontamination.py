@@ -106,7 +106,8 @@ def _searcher(items: Broadcast, similarity: float):
         for texts in batches:
             yield pa.array(items.value.search(texts, similarity), kind)
 
-    return search
+    # Else a filter on the result would search every text a second time.
+    return search.asNondeterministic()
 
 
 def benchmark_matches(

@@ -154,7 +154,8 @@ def rate_documents(
     def log_odds(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.log_odds(texts))
 
-    rated = docs.toDF(*[f"in_{c}" for c in docs.columns]).withColumn("evidence", log_odds(F.col(f"`in_{text_col}`")))
+    rated = docs.toDF(*[f"in_{c}" for c in docs.columns]).withColumn(
+        "evidence", log_odds.asNondeterministic()(F.col(f"`in_{text_col}`")))
     chance = 1 / (1 + F.exp(-F.col("evidence")))
     places = stored(
         rated.groupBy(F.col(f"`in_{site}`").alias("site"), F.col(f"`in_{section}`").alias("section"))
