@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import word_hashes
+from .words import slices, word_hashes
 
 #: Which of successive words count: 1 yes, 0 ignored.  Together they hit nearly
 #: every item of 14 words or more in which a fifth of the words was changed.
@@ -104,7 +104,7 @@ def _searcher(items: Broadcast, similarity: float):
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_id", "first_word", "n_words", "n_same")]))
         for texts in batches:
-            yield pa.array(items.value.search(texts, similarity), kind)
+            yield pa.array([f for part in slices(texts) for f in items.value.search(part, similarity)], kind)
 
     # Else a filter on the result would search every text a second time.
     return search.asNondeterministic()

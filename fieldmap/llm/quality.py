@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import stored
-from .words import SIGNS, word_hashes
+from .words import SIGNS, slices, word_hashes
 
 BUCKETS = 1 << 18
 
@@ -152,7 +152,7 @@ def rate_documents(
 
     @F.arrow_udf("double")
     def log_odds(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.log_odds(texts))
+        return pa.array(np.concatenate([np.zeros(0), *map(shared.value.log_odds, slices(texts))]))
 
     rated = docs.toDF(*[f"in_{c}" for c in docs.columns]).withColumn(
         "evidence", log_odds.asNondeterministic()(F.col(f"`in_{text_col}`")))

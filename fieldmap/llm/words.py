@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -41,6 +42,15 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts
 
 
+def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """Successive texts of about ``size`` bytes together, so that work on them needs little memory."""
+    _, starts = raw_bytes(texts)
+    cuts = np.searchsorted(starts, np.arange(starts[0] + size, starts[-1], size))
+    edges = np.unique([0, *cuts.tolist(), len(texts)]).tolist()
+    for a, b in zip(edges, edges[1:]):
+        yield texts.slice(a, b - a)
+
+
 def word_hashes(texts: pa.Array, inside: np.ndarray = LETTERS, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, starts): a 64-bit hash of every word, and where each text's words start.
 
