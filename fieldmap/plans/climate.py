@@ -20,32 +20,26 @@ from fieldmap.operators.dedupe import authoritative_climate, latest_features
 from fieldmap.operators.profiles import MONTHS, is_present, monthly_columns
 from fieldmap.session import job_dir
 from fieldmap.sources import tables
-from fieldmap.sources.versioned import VersionedTable
+from fieldmap.sources.batches import BatchTable
 
 SEASON_START = dt.date(2024, 4, 1)
 SEASON_END = dt.date(2024, 10, 31)
 CLIMATE_KEYS = ["cell_id", "obs_date"]
 
 
-def merge_climate(current: DataFrame | None, loads: DataFrame) -> DataFrame:
-    """Merge new loads into a daily table by ``(cell_id, obs_date)``.
+def upsert_climate_daily(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """One authoritative row per cell and day, merged into a target table.
 
-    The merged row is chosen by the same rule as the reduction, so a
-    preliminary row arriving after a final one never replaces it and
-    replaying a load changes nothing.
+    A run adds the loaded days that the target lacks or holds differently, so
+    repeating it changes nothing, and a preliminary row never replaces a final
+    one, whenever it comes.
     """
-    rows = loads if current is None else current.unionByName(loads.select(*current.columns))
-    return authoritative_climate(rows)
-
-
-def upsert_climate_daily(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """One authoritative row per cell and day, merged into a versioned target table."""
-    loads = tables.read_climate(spark, data_dir)
-    target = VersionedTable(spark, target_dir or job_dir(spark, "upsert_climate_daily"))
-    current = target.read()
-    merged = merge_climate(current, loads)
-    target.commit(merged, {"merged_rows": None})
-    out = target.read()
+    target = BatchTable(spark, target_dir or job_dir(spark, "upsert_climate_daily"))
+    days, current = authoritative_climate(tables.read_climate(spark, data_dir)), target.read()
+    if current is not None:
+        days = days.subtract(authoritative_climate(current).select(*days.columns))
+    target.write(days)
+    out = authoritative_climate(target.read())
     return out.select(
         "cell_id", "obs_date", "t_mean_c", "t_min_c", "t_max_c", "precip_mm", "source",
         F.col("loaded_at").cast("timestamp").alias("loaded_at"),

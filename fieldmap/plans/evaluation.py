@@ -6,7 +6,7 @@ current crop (even when an older row was complete).  ``classify_incremental``
 keeps that table up to date run by run: each run reads only rows extracted
 since the last committed run (a pushed-down filter on ``extracted_at``),
 reduces them to the latest row per field, scores those and merges them into
-a versioned prediction table by ``field_id``.
+a prediction table by ``field_id``.
 
 Evaluation jobs compare current crops with cleaned reference labels.  A
 field whose latest extraction time is shared by differing rows that lead to
@@ -28,7 +28,7 @@ from fieldmap.plans.tabular import DEFAULT_MODEL
 from fieldmap.session import job_dir
 from fieldmap.sources import models as M
 from fieldmap.sources import tables
-from fieldmap.sources.versioned import VersionedTable
+from fieldmap.sources.batches import BatchTable
 
 INCOMPLETE = -1
 
@@ -39,48 +39,37 @@ def score_complete_or_null(df: DataFrame, model: M.TreeEnsemble) -> DataFrame:
     return df.withColumn("class", classes["c"])
 
 
-def merge_predictions(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Per field keep the row with the latest ``extracted_at`` (null class = no crop)."""
-    rows = updates if current is None else current.unionByName(updates)
-    return latest_by(rows, ["field_id"], ["extracted_at"])
+def current_predictions(rows: DataFrame) -> DataFrame:
+    """Per field the row with the latest ``extracted_at`` (null class = no crop)."""
+    return latest_by(rows.select("field_id", "extracted_at", "class"), ["field_id"], ["extracted_at"])
 
 
-def incremental_run(spark: SparkSession, features: DataFrame, model: M.TreeEnsemble, state_dir: str) -> dict:
-    """Process the rows extracted since the last committed run; returns the commit record.
+def classify_incremental(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, state_dir: str | None = None) -> DataFrame:
+    """Bring the prediction table up to date with the feature table and return it.
 
-    A run that dies before its commit leaves the previous version current,
-    so the next run repeats it; re-reading rows at the high-water mark is
-    harmless because the merge is idempotent.
+    A field is scored when it has no prediction yet or was extracted again
+    since; each prediction records its extraction time.  Fields delivered late
+    with an old time are therefore scored too.  Each run adds its own rows, and
+    a run that fails adds none.
     """
-    table = VersionedTable(spark, state_dir)
-    state = table.state()
-    rows = features.select("field_id", "extracted_at", *model.features).where(F.col("field_id").isNotNull())
-    if state.get("high_water"):
-        rows = rows.where(F.col("extracted_at") >= F.to_timestamp_ntz(F.lit(state["high_water"])))
-    latest = latest_by(rows, ["field_id"], ["extracted_at"])
-    scored = score_complete_or_null(latest, model).select("field_id", "extracted_at", "class")
-    merged = merge_predictions(table.read(), scored)
-    high = rows.agg(F.max("extracted_at").alias("m")).collect()[0]["m"]
-    new_high = str(high) if high is not None else state.get("high_water")
-    return table.commit(merged, {"high_water": new_high, "model_id": model.model_id})
-
-
-def incremental_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    current = VersionedTable(spark, state_dir).read()
-    return current.where(F.col("class").isNotNull()).select(
+    model = M.read_model(spark, data_dir, model_id)
+    table = BatchTable(spark, state_dir or job_dir(spark, "classify_incremental"))
+    features = tables.read_features(spark, data_dir).select("field_id", "extracted_at", *model.features).where(
+        F.col("field_id").isNotNull())
+    done = table.read()
+    if done is not None:
+        known = current_predictions(done).select("field_id", F.col("extracted_at").alias("scored_at"))
+        newest = features.groupBy("field_id").agg(F.max("extracted_at").alias("extracted_at"))
+        due = newest.join(known, "field_id", "left").where("scored_at is null or extracted_at > scored_at")
+        features = features.join(due.drop("scored_at"), ["field_id", "extracted_at"], "left_semi")
+    latest = latest_by(features, ["field_id"], ["extracted_at"])
+    table.write(score_complete_or_null(latest, model).select("field_id", "extracted_at", "class"))
+    return current_predictions(table.read()).where(F.col("class").isNotNull()).select(
         "field_id", "class", class_name("class").alias("class_name"),
         F.col("extracted_at").cast("timestamp").alias("extracted_at"),
     )
 
 
-def classify_incremental(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, state_dir: str | None = None) -> DataFrame:
-    """Bring the prediction table up to date with the feature table and return it."""
-    model = M.read_model(spark, data_dir, model_id)
-    state_dir = state_dir or job_dir(spark, "classify_incremental")
-    incremental_run(spark, tables.read_features(spark, data_dir), model, state_dir)
-    return incremental_table(spark, state_dir)
-
-
 def determined_predictions_of(spark: SparkSession, data_dir: str, model_ids: list[str]) -> DataFrame:
     """``model_id, field_id, class`` of fields whose current crop is determined.
 

@@ -1,9 +1,9 @@
 """Streaming jobs: observation and climate upserts, scoring, map upkeep, tile counts.
 
-Every job reads its input table as a stream and keeps a versioned target
-table current with :class:`~fieldmap.streaming.upserts.BatchUpsert`.  Each
-function runs the stream over what is present (``availableNow``), stops,
-and returns the target table, so calling it again after new files land
+Every job reads its input table as a stream and adds each batch's reduced rows
+to a :class:`~fieldmap.sources.batches.BatchTable`, which is reduced again when
+read.  Each function runs the stream over what is present (``availableNow``),
+stops, and returns the current rows, so calling it again after new files land
 processes only those files.  ``target_dir`` and ``checkpoint`` default to
 fresh folders under ``spark.checkpoint.dir``; pass the same folders again
 to resume a stopped stream.
@@ -11,20 +11,22 @@ to resume a stopped stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmap.functions.classes import class_name
 from fieldmap.operators import scoring
 from fieldmap.operators.dedupe import authoritative_climate, latest_by, latest_observations
-from fieldmap.plans.evaluation import merge_predictions, score_complete_or_null
+from fieldmap.plans.evaluation import current_predictions, score_complete_or_null
 from fieldmap.plans.maps import TUNED_MODEL
 from fieldmap.plans.tabular import DEFAULT_MODEL
 from fieldmap.session import job_dir
 from fieldmap.sources import models as M
 from fieldmap.sources import tables
-from fieldmap.sources.versioned import VersionedTable
-from fieldmap.streaming.upserts import BatchUpsert, read_target, run_upsert_stream, stream_parquet
+from fieldmap.sources.batches import BatchTable
+from fieldmap.streaming.upserts import run_batch_stream, stream_parquet
 
 LATE_LIMIT_DAYS = 30
 
@@ -34,8 +36,17 @@ def _folders(spark: SparkSession, job: str, target_dir: str | None, checkpoint:
     return target_dir or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
-def _union(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return batch if current is None else current.unionByName(batch)
+def _reduced_stream(
+    spark: SparkSession, data_dir: str, table: str, target: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stream ``table`` into ``target``, each batch reduced; returns the rows of all batches."""
+    stored = BatchTable(spark, target)
+    run_batch_stream(
+        stream_parquet(spark, tables.table_path(data_dir, table)),
+        lambda batch, batch_id: stored.write(reduce(batch), batch_id),
+        checkpoint,
+    )
+    return stored.read()
 
 
 def stream_scene_observations(
@@ -44,16 +55,11 @@ def stream_scene_observations(
     """Upsert observations by ``(field_id, scene_id)``; the latest ``ingested_at`` wins.
 
     A version that arrives after a newer one never replaces it, because the
-    merge keeps the greatest ``ingested_at`` of the stored and new rows.
+    greatest ``ingested_at`` of all batches counts.
     """
     target, ck = _folders(spark, "stream_scene_observations", target_dir, checkpoint)
-    source = stream_parquet(spark, tables.table_path(data_dir, tables.SCENE_OBSERVATIONS))
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return latest_observations(_union(current, batch))
-
-    run_upsert_stream(source, BatchUpsert(target, merge), ck)
-    return read_target(spark, target).select(
+    rows = _reduced_stream(spark, data_dir, tables.SCENE_OBSERVATIONS, target, ck, latest_observations)
+    return latest_observations(rows.select("field_id", "scene_id", "ingested_at", *tables.BANDS)).select(
         "field_id", "scene_id", F.col("ingested_at").cast("timestamp").alias("ingested_at"), *tables.BANDS
     )
 
@@ -63,13 +69,8 @@ def stream_climate_daily(
 ) -> DataFrame:
     """Merge climate loads by ``(cell_id, obs_date)``: final beats preliminary, then the latest load."""
     target, ck = _folders(spark, "stream_climate_daily", target_dir, checkpoint)
-    source = stream_parquet(spark, tables.table_path(data_dir, tables.CLIMATE_DAILY))
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return authoritative_climate(_union(current, batch))
-
-    run_upsert_stream(source, BatchUpsert(target, merge), ck)
-    return read_target(spark, target).select(
+    rows = _reduced_stream(spark, data_dir, tables.CLIMATE_DAILY, target, ck, authoritative_climate)
+    return authoritative_climate(rows).select(
         "cell_id", "obs_date", "t_mean_c", "precip_mm", "source",
         F.col("loaded_at").cast("timestamp").alias("loaded_at"),
     )
@@ -90,32 +91,19 @@ def stream_classify_features(
     """
     model = M.read_model(spark, data_dir, model_id)
     target, ck = _folders(spark, "stream_classify_features", target_dir, checkpoint)
-    source = stream_parquet(spark, tables.table_path(data_dir, tables.FIELD_FEATURES))
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select("field_id", "extracted_at", *model.features)
-        latest = latest_by(rows, ["field_id"], ["extracted_at"])
-        scored = score_complete_or_null(latest, model).select("field_id", "extracted_at", "class")
-        return merge_predictions(current, scored)
+    def score(batch: DataFrame) -> DataFrame:
+        latest = latest_by(batch.select("field_id", "extracted_at", *model.features), ["field_id"], ["extracted_at"])
+        return score_complete_or_null(latest, model).select("field_id", "extracted_at", "class")
 
-    run_upsert_stream(source, BatchUpsert(target, merge), ck)
+    rows = _reduced_stream(spark, data_dir, tables.FIELD_FEATURES, target, ck, score)
     return (
-        read_target(spark, target)
+        current_predictions(rows)
         .where(F.col("class").isNotNull())
         .select("field_id", "class", F.col("extracted_at").cast("timestamp").alias("extracted_at"))
     )
 
 
-def _initial_map(parcels: DataFrame) -> DataFrame:
-    """Every parcel row, not yet classified."""
-    return parcels.select(
-        "field_seq",
-        "field_id",
-        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
-        F.lit(None).cast("int").alias("class"),
-    )
-
-
 def stream_crop_map_updates(
     spark: SparkSession,
     data_dir: str,
@@ -125,68 +113,42 @@ def stream_crop_map_updates(
 ) -> DataFrame:
     """Keep the vector crop map's classes current as feature rows stream in.
 
-    The map table holds one row per parcel row plus one row per scored field
-    that has no parcel yet (``field_seq`` null), so a parcel added later can
-    pick up its class.  A batch touches only its own fields: their rows are
-    joined with the batch's newest scores and replaced when newer.
+    Only classes per field are kept.  They are joined to the parcels when the
+    map is read, so that parcels added or changed since the start are right too.
     """
     model = M.read_model(spark, data_dir, model_id)
-    parcels = tables.read_parcels(spark, data_dir).select("field_seq", "field_id")
     target, ck = _folders(spark, "stream_crop_map_updates", target_dir, checkpoint)
-    source = stream_parquet(spark, tables.table_path(data_dir, tables.FIELD_FEATURES))
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        current = current if current is not None else _initial_map(parcels)
-        rows = batch.select("field_id", "extracted_at", *model.features)
-        latest = latest_by(rows, ["field_id"], ["extracted_at"])
-        scored = scoring.predict(latest, model).select(
-            "field_id", F.col("extracted_at").alias("new_at"), F.col("class").alias("new_class")
-        )
-        touched = current.join(scored, "field_id", "inner")
-        newer = F.col("extracted_at").isNull() | (F.col("new_at") > F.col("extracted_at"))
-        updated = touched.select(
-            "field_seq",
-            "field_id",
-            F.when(newer, F.col("new_at")).otherwise(F.col("extracted_at")).alias("extracted_at"),
-            F.when(newer, F.col("new_class")).otherwise(F.col("class")).alias("class"),
-        )
-        unseen = scored.join(current.select("field_id"), "field_id", "left_anti").select(
-            F.lit(None).cast("bigint").alias("field_seq"),
-            "field_id",
-            F.col("new_at").alias("extracted_at"),
-            F.col("new_class").alias("class"),
-        )
-        untouched = current.join(scored.select("field_id"), "field_id", "left_anti")
-        return untouched.unionByName(updated).unionByName(unseen)
-
-    run_upsert_stream(source, BatchUpsert(target, merge), ck)
-    classes = F.coalesce(F.col("class"), F.lit(0))
-    return (
-        read_target(spark, target)
-        .where(F.col("field_seq").isNotNull())
-        .select("field_seq", "field_id", classes.alias("class"), class_name(classes).alias("class_name"))
-    )
 
+    def score(batch: DataFrame) -> DataFrame:
+        latest = latest_by(batch.select("field_id", "extracted_at", *model.features), ["field_id"], ["extracted_at"])
+        return scoring.predict(latest, model).select("field_id", "extracted_at", "class")
 
-def _day_closes(day: F.Column) -> F.Column:
-    """The time after which no accepted row of ``day`` can still arrive."""
-    return F.date_add(day, LATE_LIMIT_DAYS + 1).cast("timestamp_ntz")
-
-
-def closed_tile_days(counts: DataFrame, high_water: str | None) -> DataFrame:
-    """Tile-days whose lateness limit has passed by the latest arrival seen."""
-    if high_water is None:
-        return counts.limit(0)
-    return counts.where(_day_closes(F.col("day")) <= F.to_timestamp_ntz(F.lit(high_water)))
+    current = current_predictions(_reduced_stream(spark, data_dir, tables.FIELD_FEATURES, target, ck, score))
+    parcels = tables.read_parcels(spark, data_dir).select("field_seq", "field_id")
+    classes = F.coalesce(F.col("class"), F.lit(0))
+    return parcels.join(current, "field_id", "left").select(
+        "field_seq", "field_id", classes.alias("class"), class_name(classes).alias("class_name"))
 
 
 def tile_day_counts(partials: DataFrame) -> DataFrame:
-    """``tile_id, day, n_rows, n_fields`` from per-field partial counts."""
-    return partials.groupBy("tile_id", "day").agg(
+    """``tile_id, day, n_rows, n_fields`` from partial counts per field and batch."""
+    fields = partials.where("n > 0").groupBy("tile_id", "day", "field_id").agg(F.sum("n").alias("n"))
+    return fields.groupBy("tile_id", "day").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count("*").cast("bigint").alias("n_fields")
     )
 
 
+def newly_closed_days(partials: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Counts of the days whose lateness limit the latest arrival has passed, but none of ``earlier`` had."""
+    latest = partials.agg(F.max("latest_arrival")).first()[0]
+    before = earlier.agg(F.max("latest_arrival")).first()[0] if earlier is not None else None
+    closes = F.date_add("day", LATE_LIMIT_DAYS + 1).cast("timestamp_ntz")
+    closed = partials.where(closes <= F.lit(latest).cast("timestamp_ntz"))
+    if before is not None:
+        closed = closed.where(closes > F.lit(before).cast("timestamp_ntz"))
+    return tile_day_counts(closed)
+
+
 def stream_tile_daily_counts(
     spark: SparkSession,
     data_dir: str,
@@ -197,42 +159,22 @@ def stream_tile_daily_counts(
     """Count accepted observations per tile and acquisition day.
 
     A row ingested more than 30 days after acquisition is ignored, by its
-    own timestamps, so the counts do not depend on arrival order.  The
-    state holds one row per ``(tile_id, day, field_id)`` with its row
-    count, which makes the distinct-field count exact and lets batches be
-    merged by summing.  After each batch, days whose 30-day limit has
-    passed by the latest ``ingested_at`` seen are written to the emit
-    folder, one folder per batch (rewritten, never duplicated, on replay).
+    own timestamps, so the counts do not depend on arrival order.  Each batch
+    stores one row per ``(tile_id, day, field_id)`` with its row count, which
+    makes the distinct-field count exact.  Days whose limit has passed by the
+    latest ``ingested_at`` seen are added to the emitted table, each day once.
     Once the input is exhausted every day is final and the whole table is
     returned.
     """
     target, ck = _folders(spark, "stream_tile_daily_counts", target_dir, checkpoint)
-    emit = emit_dir or f"{target.rstrip('/')}_emitted"
-    source = stream_parquet(spark, tables.table_path(data_dir, tables.SCENE_OBSERVATIONS))
-    limit = F.expr(f"INTERVAL {LATE_LIMIT_DAYS} DAYS")
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        accepted = batch.where(F.col("ingested_at") <= F.col("acquired_at") + limit)
-        partial = accepted.groupBy(
-            "tile_id", F.to_date("acquired_at").alias("day"), "field_id"
-        ).agg(F.count("*").alias("n"))
-        return _union(current, partial).groupBy("tile_id", "day", "field_id").agg(F.sum("n").alias("n"))
-
-    def track(batch: DataFrame, state: dict) -> dict:
-        high = batch.agg(F.max("ingested_at").alias("m")).collect()[0]["m"]
-        previous = state.get("high_water")
-        if high is None or (previous is not None and str(high) <= previous):
-            return {"high_water": previous}
-        return {"high_water": str(high)}
-
-    def after(merged: DataFrame, state: dict, batch_id: int) -> None:
-        closed = closed_tile_days(tile_day_counts(merged), state.get("high_water"))
-        closed.write.mode("overwrite").parquet(f"{emit}/batch={batch_id}")
-
-    run_upsert_stream(source, BatchUpsert(target, merge, track, after), ck)
-    return tile_day_counts(read_target(spark, target)).select("tile_id", "day", "n_rows", "n_fields")
-
-
-def stream_state(spark: SparkSession, target_dir: str) -> dict:
-    """The commit record state of a stream's target table (last batch id, high water)."""
-    return VersionedTable(spark, target_dir).state()
+    stored, emitted = BatchTable(spark, target), BatchTable(spark, emit_dir or f"{target.rstrip('/')}_emitted")
+    in_time = F.col("ingested_at") <= F.col("acquired_at") + F.expr(f"INTERVAL {LATE_LIMIT_DAYS} DAYS")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("tile_id", F.to_date("acquired_at").alias("day"), "field_id").agg(
+            F.count(F.when(in_time, 1)).alias("n"), F.max("ingested_at").alias("latest_arrival"))
+        stored.write(partial, batch_id)
+        emitted.write(newly_closed_days(stored.read(batch_id + 1), stored.read(batch_id)), batch_id)
+
+    run_batch_stream(stream_parquet(spark, tables.table_path(data_dir, tables.SCENE_OBSERVATIONS)), count, ck)
+    return tile_day_counts(stored.read())

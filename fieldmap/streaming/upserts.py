@@ -1,18 +1,15 @@
-"""Structured Streaming plumbing: table streams and exactly-once upserts.
+"""Structured Streaming plumbing: table streams that write exactly once.
 
-A stream job reads a Parquet table with ``readStream`` and hands each
-micro-batch to a :class:`BatchUpsert`, which merges it into a
-:class:`~fieldmap.sources.versioned.VersionedTable`.  Exactly-once comes from
-two halves:
+A stream job reads a Parquet table with ``readStream`` and adds each
+micro-batch, reduced to the rows that matter, to a
+:class:`~fieldmap.sources.batches.BatchTable`.  Exactly-once comes from two
+halves:
 
 * the streaming checkpoint records which source files each batch holds, so
   a restarted query replays the batch it did not finish, with the same id;
-* every commit of the target records the batch id it applied, so a replayed
-  batch that was already committed changes nothing.
+* the table holds each batch id once, whatever failed or is replayed.
 
-Merges are plain DataFrame reductions (``groupBy`` with partial aggregation
-before the shuffle), so the result is the same whatever the arrival order
-and batch sizes.
+Reductions give the same result whatever the arrival order and batch sizes.
 """
 
 from __future__ import annotations
@@ -22,10 +19,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldmap.sources.versioned import VersionedTable
-
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
-
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -51,48 +44,14 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-class BatchUpsert:
-    """A ``foreachBatch`` function merging each micro-batch into a versioned table."""
-
-    def __init__(
-        self,
-        target: str,
-        merge: Merge,
-        track: Callable[[DataFrame, dict], dict] | None = None,
-        after: Callable[[DataFrame, dict, int], None] | None = None,
-    ):
-        """``track(batch, state)`` adds job state to the commit record;
-        ``after(merged, state, batch_id)`` runs once the batch is committed."""
-        self.target = target
-        self.merge = merge
-        self.track = track
-        self.after = after
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, self.target)
-        state = table.state()
-        if state.get("batch_id", -1) < batch_id:
-            merged = self.merge(table.read(), batch)
-            new_state = dict(state)
-            if self.track is not None:
-                new_state.update(self.track(batch, state))
-            new_state["batch_id"] = batch_id
-            table.commit(merged, new_state)
-            state = new_state
-        if self.after is not None:
-            self.after(table.read(), state, batch_id)
-
-
-def run_upsert_stream(source: DataFrame, upsert: BatchUpsert, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Start the upsert stream; with ``once`` process what is there and stop."""
-    writer = source.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+def run_batch_stream(
+    source: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Hand each micro-batch and its id to ``write``; with ``once`` process what is there and stop."""
+    writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     if once:
         query.awaitTermination()
     return query
-
-
-def read_target(spark: SparkSession, target: str) -> DataFrame | None:
-    return VersionedTable(spark, target).read()
