@@ -17,16 +17,10 @@ class LayerError(ValueError):
 def spread_layer(parcels: DataFrame) -> DataFrame:
     """Spread layer rows over the cluster before per-geometry work.
 
-    Decoding and exploding edges multiply the work of each row, so a layer
-    scanned into fewer tasks than the cluster has cores (a small file, one
-    row group) is hash-partitioned by ``field_seq`` first.  A large layer
-    already splits into many scan tasks and is left as it is, with no
-    shuffle.
+    Decoding and exploding edges multiply the work of each row, which adaptive
+    execution can't see, so the rows are dealt by their unique ``field_seq``.
     """
-    spark = parcels.sparkSession
-    if parcels.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return parcels.repartition(work_partitions(spark), "field_seq")
-    return parcels
+    return parcels.repartition(work_partitions(parcels.sparkSession), "field_seq")
 
 
 def decode_layer(parcels: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def unclassified_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = F.when(F.col("n_complete").isNull(), F.lit("no_features")).when(
         F.col("n_complete") == 0, F.lit("incomplete_small")
     )
-    out = joined.select(
-        "field_seq", "field_id", reason.alias("reason"), G.geometry_state(G.decode("geometry")).alias("geometry_state")
+    # Only the parcels reported are decoded.
+    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "field_seq", "field_id", "reason", G.geometry_state(G.decode("geometry")).alias("geometry_state")
     )
-    return out.where(F.col("reason").isNotNull())

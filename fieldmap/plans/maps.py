@@ -15,6 +15,8 @@ combine.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from fieldmap.operators import layers as L
 from fieldmap.operators import raster as R
 from fieldmap.operators import scoring
 from fieldmap.plans.tabular import TUNED_MODEL
-from fieldmap.session import job_dir, materialize, work_partitions
+from fieldmap.session import job_dir, materialize
 from fieldmap.sources import models as M
 from fieldmap.sources import tables, writers
 
@@ -55,8 +57,7 @@ def ingest_field_parcels(spark: SparkSession, data_dir: str, output_dir: str | N
     writers.write_text(
         spark,
         f"{path}/parcels/_layer.json",
-        '{"primary_column": "geometry", "encoding": "WKB", "crs": %s, "order": "field_seq"}'
-        % ("null" if crs is None else '"%s"' % crs),
+        json.dumps({"primary_column": "geometry", "encoding": "WKB", "crs": crs, "order": "field_seq"}),
     )
     written = spark.read.parquet(f"{path}/parcels")
     return written.select("field_seq", "field_id", "geom_type", "n_parts", "n_rings", "n_vertices", "usable")
@@ -96,9 +97,9 @@ def parcel_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_changes_since(spark: SparkSession, data_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
     """Parcels edited strictly after ``since`` (UTC), with whether they hold a geometry."""
-    decoded = decoded_parcels(spark, data_dir)
-    changed = decoded.where(F.col("updated_at") > F.to_timestamp(F.lit(since)))
-    return changed.select(
+    parcels = tables.read_parcels(spark, data_dir)
+    edited = parcels.where(F.col("updated_at") > F.lit(since).cast(parcels.schema["updated_at"].dataType))
+    return L.decode_layer(edited).select(
         "field_seq",
         "field_id",
         F.col("updated_at").cast("timestamp").alias("updated_at"),
@@ -116,15 +117,10 @@ def tuned_predictions(spark: SparkSession, data_dir: str, model_id: str = TUNED_
 def classified_layer(parcels: DataFrame, predictions: DataFrame) -> DataFrame:
     """``field_id, field_seq, class, class_name, geometry`` for every parcel row.
 
-    Both sides are hash-partitioned on ``field_id`` into a fixed number of
-    partitions, which the join reuses, so this is the join's only shuffle.
-    A fixed count matters here: adaptive execution would merge the join's
-    output by shuffled bytes, and the compact WKB layer would fold into a
-    few tasks just before decoding and rasterization multiply its rows.
+    The join plans its own shuffle, so that adaptive execution can split a
+    ``field_id`` that very many rows share.
     """
-    n = work_partitions(parcels.sparkSession)
-    layer = parcels.select("field_id", "field_seq", "geometry", "area_ha").repartition(n, "field_id")
-    joined = L.attach_classes(layer, predictions.repartition(n, "field_id"))
+    joined = L.attach_classes(parcels.select("field_id", "field_seq", "geometry", "area_ha"), predictions)
     return joined.select("field_id", "field_seq", "class", "class_name", "geometry", "area_ha")
 
 
@@ -134,8 +130,12 @@ def vector_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None =
     crs = L.layer_crs(parcels)
     layer = classified_layer(parcels, tuned_predictions(spark, data_dir, model_id))
     path = output_dir or job_dir(spark, "vector_crop_map")
+    # Scored and joined once, for the layer written and the rows returned.
+    rows = f"{job_dir(spark, 'vector_crop_map')}/rows"
+    writers.write_table(layer.select("field_id", "field_seq", "class", "class_name", "geometry"), rows)
+    layer = spark.read.parquet(rows)
     writers.write_vector_layer(layer.select("field_id", "class_name", "geometry"), path, crs)
-    return layer.select("field_id", "field_seq", "class", "class_name", "geometry")
+    return layer
 
 
 def styled_crop_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,7 +159,7 @@ def crop_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map rows, fields, declared and geometric hectares per predicted class."""
     parcels = tables.read_parcels(spark, data_dir)
     layer = classified_layer(parcels, tuned_predictions(spark, data_dir))
-    with_area = layer.withColumn("geom", G.decode("geometry")).withColumn(
+    with_area = L.decode_layer(layer).withColumn(
         "geom_area_ha", G.planar_area(F.col("geom")) / 10000.0
     )
     return (
@@ -259,11 +259,10 @@ def decoded_tile_spans(decoded: DataFrame, grid: R.Grid) -> DataFrame:
 def classified_geoms(present: DataFrame, predictions: DataFrame) -> DataFrame:
     """``field_seq, class, geom`` of decoded parcel rows, class 0 when unscored.
 
-    The same join as the vector map, on the decoded layer: both sides
-    hash-partitioned on ``field_id`` with a fixed count.
+    The same join as the vector map.  The rows are then spread by ``field_seq``,
+    which is unique, because cutting a geometry into spans multiplies its row.
     """
-    n = work_partitions(present.sparkSession)
-    joined = L.attach_classes(present.repartition(n, "field_id"), predictions.repartition(n, "field_id"))
+    joined = L.spread_layer(L.attach_classes(present, predictions))
     return joined.select("field_seq", "class", "geom")
 
 

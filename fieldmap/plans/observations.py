@@ -31,6 +31,12 @@ def bands_long(obs: DataFrame, ids: list[str]) -> DataFrame:
     return obs.unpivot(ids, list(BANDS), "band", "value")
 
 
+def current_observations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The current version of every observation, with only the columns that a job needs."""
+    rows = tables.read_observations(spark, data_dir)
+    return latest_observations(rows.select("field_id", "scene_id", "ingested_at", *columns))
+
+
 def dedupe_scene_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Current version of each field's observation in each scene.
 
@@ -50,7 +56,7 @@ def dedupe_scene_observations(spark: SparkSession, data_dir: str, output_dir: st
 
 def field_observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations per field and month, clear and complete ones counted apart."""
-    current = latest_observations(tables.read_observations(spark, data_dir))
+    current = current_observations(spark, data_dir, "acquired_at", "cloud_cover", *BANDS)
     complete = F.lit(True)
     for b in BANDS:
         complete = complete & F.col(b).isNotNull()
@@ -65,7 +71,7 @@ def field_observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_band_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median band value per field, band and month (exact, interpolated for even counts)."""
-    current = latest_observations(tables.read_observations(spark, data_dir))
+    current = current_observations(spark, data_dir, "acquired_at", *BANDS)
     long = bands_long(current.withColumn("month", F.month("acquired_at")), ["field_id", "month"])
     return (
         long.where(F.col("value").isNotNull())
@@ -82,7 +88,7 @@ def seasonal_band_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ties on the value go to the earliest acquisition.
     """
-    current = latest_observations(tables.read_observations(spark, data_dir))
+    current = current_observations(spark, data_dir, "acquired_at", *BANDS)
     long = bands_long(current.withColumn("t", F.unix_micros(_ts("acquired_at"))), ["field_id", "t"])
     present = long.where(F.col("value").isNotNull())
     agg = present.groupBy("field_id", "band").agg(
@@ -123,7 +129,7 @@ def scene_cloud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_scene_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scene: tile, sensor, time, cloud cover, fields observed and complete rows."""
-    current = latest_observations(tables.read_observations(spark, data_dir))
+    current = current_observations(spark, data_dir, "tile_id", "sensor", "acquired_at", "cloud_cover", *BANDS)
     complete = F.lit(True)
     for b in BANDS:
         complete = complete & F.col(b).isNotNull()
@@ -174,7 +180,7 @@ def approx_reflectance_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     ``percentile_approx`` keeps a mergeable quantile summary per group; rank
     error is at most ``1 / accuracy`` of the group's count.
     """
-    current = latest_observations(tables.read_observations(spark, data_dir))
+    current = current_observations(spark, data_dir, "acquired_at", *BANDS)
     long = bands_long(current.withColumn("month", F.month("acquired_at")), ["month"])
     q = long.where(F.col("value").isNotNull()).groupBy("band", "month").agg(
         F.count("*").alias("n_values"),
@@ -212,8 +218,8 @@ def phenology_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     April to October (``fitted_4`` .. ``fitted_10``).  Series with fewer
     than six observed days get null parameters.
     """
-    current = latest_observations(tables.read_observations(spark, data_dir))
-    ndvi = (F.col("nir") - F.col("red")) / (F.col("nir") + F.col("red"))
+    current = current_observations(spark, data_dir, "acquired_at", *BANDS)
+    ndvi = F.try_divide(F.col("nir") - F.col("red"), F.col("nir") + F.col("red"))
     with_ndvi = current.select(
         "field_id", "acquired_at", *[F.col(b).cast("double").alias(b) for b in BANDS], ndvi.cast("double").alias("ndvi")
     )

@@ -240,7 +240,7 @@ def load_crop_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``<out>/trees``: each tree of a valid model with the model's
     features, labels, scale, bias and missing-value rule beside it, so a
     scoring job needs no second lookup; and ``<out>/rejected``: the check
-    row of every invalid model (unequal depths, unknown or categorical
+    row of every invalid model with the reason (unequal depths, unknown or categorical
     split fields, wrong leaf sizes, missing trees).  Returns the checks.
     Loading a rejected model for scoring raises a ``ModelError`` naming
     the problem.
@@ -260,4 +260,4 @@ def load_crop_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     writers.write_table(kept, f"{path}/trees")
     writers.write_table(checked.where(~F.col("valid")), f"{path}/rejected")
-    return checked
+    return checked.drop("reason")

@@ -61,8 +61,8 @@ class TreeEnsemble:
 def check_models(models: DataFrame, trees: DataFrame) -> DataFrame:
     """One row per model with its shape and whether it can be scored.
 
-    Columns: model_id, n_trees, depth, n_features, n_labels, valid.  ``valid``
-    requires: ``tree_count`` trees with IDs 0..n-1, one depth for all trees,
+    Columns: model_id, n_trees, depth, n_features, n_labels, reason, valid.
+    ``reason`` says what is wrong and is empty for a valid model, which has: ``tree_count`` trees with IDs 0..n-1, one depth for all trees,
     ``2**depth`` leaves of one value per label, one bias per label, split
     features among the model's features and each split's missing direction
     equal to the model's rule.
@@ -100,18 +100,20 @@ def check_models(models: DataFrame, trees: DataFrame) -> DataFrame:
         F.when(F.col("min_depth") == F.col("max_depth"), F.col("min_depth")).cast("int").alias("depth"),
         F.size("features").cast("int").alias("n_features"),
         F.size("labels").cast("int").alias("n_labels"),
-        (
-            F.col("n_trees").isNotNull()
-            & (F.col("n_trees") == F.col("tree_count"))
-            & (F.col("min_tree") == 0)
-            & (F.col("max_tree") == F.col("n_trees") - 1)
-            & (F.col("min_depth") == F.col("max_depth"))
-            & F.col("leaves_ok")
-            & F.col("splits_ok")
-            & (F.size("bias") == F.size("labels"))
-        ).alias("valid"),
+        F.concat_ws(
+            "; ",
+            F.when(
+                ~F.coalesce((F.col("n_trees") == F.col("tree_count")) & (F.col("min_tree") == 0)
+                            & (F.col("max_tree") == F.col("n_trees") - 1), F.lit(False)),
+                F.lit("tree ids are not 0 to tree_count - 1"),
+            ),
+            F.when(F.col("min_depth") != F.col("max_depth"), F.lit("trees of unequal depth")),
+            F.when(~F.coalesce("leaves_ok", F.lit(False)), F.lit("wrong leaf sizes")),
+            F.when(~F.coalesce("splits_ok", F.lit(False)), F.lit("a split that isn't a test of a model input by its missing-value rule")),
+            F.when(~F.coalesce(F.size("bias") == F.size("labels"), F.lit(False)), F.lit("not one bias per label")),
+        ).alias("reason"),
     )
-    return out.withColumn("valid", F.coalesce(F.col("valid"), F.lit(False)))
+    return out.withColumn("valid", F.col("reason") == "")
 
 
 def model_rows(models: DataFrame, trees: DataFrame, model_id: str) -> tuple:

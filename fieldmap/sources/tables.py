@@ -16,6 +16,7 @@ CLIMATE_DAILY = "climate_daily"
 CROP_LABELS = "crop_labels"
 CROP_MODELS = "crop_models"
 MODEL_TREES = "model_trees"
+MODEL_EXPORTS = "model_exports"
 
 BANDS = ("blue", "green", "red", "nir", "swir1", "swir2")
 

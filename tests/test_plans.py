@@ -12,11 +12,12 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from fieldmap.operators import layers as L
 from fieldmap.operators import profiles as P
 from fieldmap.operators import raster as R
-from fieldmap.plans import evaluation, maps, tabular
-from fieldmap.session import work_partitions
+from fieldmap.plans import evaluation, maps, observations, tabular
 from fieldmap.sources import tables
 
 
@@ -62,15 +63,41 @@ def test_spans_scan_and_decode_each_geometry_once(spark, small_dir):
     assert len(nodes(plan, "ArrowEvalPython")) == 1
 
 
-def test_class_join_shuffles_each_side_once_with_a_fixed_count(spark, small_dir):
-    parcels = tables.read_parcels(spark, small_dir)
-    layer = maps.classified_layer(parcels, maps.tuned_predictions(spark, small_dir))
-    plan = formatted_plan(layer)
-    exchanges = nodes(plan, "Exchange")
-    assert len(exchanges) == 2
-    n = work_partitions(spark)
-    details = re.findall(r"Arguments: hashpartitioning\((\w+)#\d+L?, (\d+)\)", plan)
-    assert sorted(details) == [("field_id", str(n)), ("field_id", str(n))]
+def test_class_join_splits_a_field_that_many_rows_share(spark):
+    """Made-up layer in which one field has most of the rows."""
+    parcels = spark.range(60_000).select(
+        F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")).alias("field_id"), F.col("id").alias("field_seq"),
+        F.sha2(F.col("id").cast("string"), 512).cast("binary").alias("geometry"), F.lit(1.0).alias("area_ha"))
+    predictions = spark.range(60_000).select(F.col("id").alias("field_id"), F.lit(1).alias("class"))
+    settings = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        layer = maps.classified_layer(parcels, predictions)
+        assert len(layer.collect()) == 60_000
+        assert "skew=true" in layer._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_observation_jobs_read_only_their_columns(spark, small_dir):
+    plan = formatted_plan(observations.monthly_band_medians(spark, small_dir))
+    read = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
+    assert sorted(f.split(":")[0] for f in read.split(",")) == sorted(
+        ["field_id", "scene_id", "ingested_at", "acquired_at", *tables.BANDS])
+
+
+def test_changed_parcels_are_filtered_in_the_scan(spark, small_dir):
+    plan = formatted_plan(maps.parcel_changes_since(spark, small_dir))
+    assert "GreaterThan(updated_at" in re.search(r"PushedFilters: \[(.*)\]", plan).group(1)
 
 
 def test_class_metrics_score_every_model_in_one_pass(spark, small_dir):
