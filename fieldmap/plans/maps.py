@@ -16,7 +16,9 @@ combine.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +29,10 @@ from fieldmap.operators import layers as L
 from fieldmap.operators import raster as R
 from fieldmap.operators import scoring
 from fieldmap.plans.tabular import TUNED_MODEL
-from fieldmap.session import job_dir, materialize
+from fieldmap.session import job_dir, materialize, work_partitions
 from fieldmap.sources import models as M
 from fieldmap.sources import tables, writers
+from fieldmap.sources.geotiff import decode_tile
 
 DEFAULT_SINCE = "2024-01-01 00:00:00"
 
@@ -293,19 +296,47 @@ def raster_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None =
 def raster_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the crop raster's tiles and return the manifest of every grid tile.
 
-    Tiles with at least one touched pixel are written as GeoTIFF files by
-    one job whose manifest is committed only after every tile task has
-    succeeded; the returned table covers the whole grid, empty tiles (all
-    nodata, not written) included with ``n_nonzero`` 0.
+    One job writes the GeoTIFF files, those of empty tiles included; its
+    manifest is committed only after every tile task has succeeded.
     """
     path = output_dir or job_dir(spark, "raster_tiles")
     spans, grid = _raster_spans(spark, data_dir, path)
     written = writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
-    return (
-        R.all_tiles(spark, grid)
-        .join(written.select("tile_row", "tile_col", "n_nonzero"), ["tile_row", "tile_col"], "left")
-        .select("tile_row", "tile_col", "height", "width", F.coalesce("n_nonzero", F.lit(0)).cast("bigint").alias("n_nonzero"))
-    )
+    return written.select("tile_row", "tile_col", "height", "width", "n_nonzero")
+
+
+TILE_FILE = (
+    "tile_row int, tile_col int, width int, height int, west double, north double, pixel_size double, crs string, "
+    "nodata int, bands int, bits int, compression string, n_colors int, n_nonzero long"
+)
+
+
+def raster_tile_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the crop raster's tiles, then describe each by what its file says.
+
+    Every file of the manifest is opened and its pixels are unpacked, so a
+    missing or unreadable tile fails the job.
+    """
+    path = output_dir or job_dir(spark, "raster_tile_files")
+    spans, grid = _raster_spans(spark, data_dir, path)
+    written = writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for tile in batch.itertuples():
+                found = decode_tile(writers.read_bytes_file(tile.path))
+                height, width = found["pixels"].shape
+                rows.append((
+                    tile.tile_row, tile.tile_col, width, height, found["origin_x"], found["origin_y"], found["pixel_size"],
+                    None if found["epsg"] is None else f"EPSG:{found['epsg']}", int(found["nodata"]), found["bands"],
+                    found["bits"], found["compression"].upper(), int(found["colormap"].any(axis=0).sum()),
+                    int((found["pixels"] > 0).sum()),
+                ))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in TILE_FILE.split(", ")])
+
+    files = written.select("tile_row", "tile_col", "path")
+    return files.repartition(work_partitions(spark), "path").mapInPandas(describe, TILE_FILE)
 
 
 def raster_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,12 +381,12 @@ def geospatial_crop_maps(spark: SparkSession, data_dir: str, output_dir: str | N
     writers.write_table(decoded_tile_spans(decoded, grid), f"{path}/spans")
     spans = spark.read.parquet(f"{path}/spans")
     R.check_classes(spans)
-    writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
+    tiles = writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
     n_scored = predictions.count()
     map_counts = map_rows.agg(
         F.count("*").alias("n"), F.count(F.when(F.col("class") == 0, 1)).alias("n0")
     ).collect()[0]
-    n_burned = R.burn_tile_spans(spans).count()
+    n_burned = tiles.agg(F.sum("n_touched")).first()[0]
     return spark.createDataFrame(
         [(n_scored, map_counts["n"], map_counts["n0"], grid.width, grid.height, n_burned)], SUMMARY_SCHEMA
     )

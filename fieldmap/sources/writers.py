@@ -9,6 +9,8 @@ path; callers pass ``mode="overwrite"`` explicitly when they own it.
 from __future__ import annotations
 
 import json
+import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,49 +96,24 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
+def open_storage(uri: str):
+    """pyarrow's file system for a location as Spark names it, and the path there."""
+    from pyarrow import fs as pafs
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on file systems that support it (HDFS, local)."""
-    jvm = spark.sparkContext._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
-
-
-def _local_or_uri(path: str) -> str:
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return "file://" + stripped
-    if "://" not in path:
-        return "file://" + path
-    return path
+    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", re.sub(r"^s3[an]:", "s3:", uri)))
 
 
 def write_bytes_file(uri: str, data: bytes) -> None:
     """Write one file from an executor (local, HDFS or object store URIs)."""
-    import posixpath
-
-    from pyarrow import fs as pafs
-
-    filesystem, p = pafs.FileSystem.from_uri(_local_or_uri(uri))
+    filesystem, p = open_storage(uri)
     filesystem.create_dir(posixpath.dirname(p), recursive=True)
-    with filesystem.open_output_stream(p) as out:
+    with filesystem.open_output_stream(p, compression=None) as out:
         out.write(data)
 
 
 def read_bytes_file(uri: str) -> bytes:
-    from pyarrow import fs as pafs
-
-    filesystem, p = pafs.FileSystem.from_uri(_local_or_uri(uri))
-    with filesystem.open_input_stream(p) as f:
+    filesystem, p = open_storage(uri)
+    with filesystem.open_input_stream(p, compression=None) as f:
         return f.read()
 
 
@@ -147,6 +124,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("height", T.IntegerType()),
         T.StructField("width", T.IntegerType()),
         T.StructField("n_nonzero", T.LongType()),
+        T.StructField("n_touched", T.LongType()),
         T.StructField("path", T.StringType()),
     ]
 )
@@ -166,7 +144,8 @@ def _tile_painter(grid, base: str, palette, compression: str, tile_size: int, fi
         h = min(tile_size, g.height - tr * tile_size)
         w = min(tile_size, g.width - tc * tile_size)
         tile = np.zeros((h, w), dtype=np.uint8)
-        fill(tile, pdf, tr * tile_size, tc * tile_size)
+        touched = np.zeros((h, w), dtype=bool)
+        fill(tile, touched, pdf, tr * tile_size, tc * tile_size)
         data = encode_tile(
             tile,
             g.origin_x + tc * tile_size * g.pixel_size,
@@ -185,6 +164,7 @@ def _tile_painter(grid, base: str, palette, compression: str, tile_size: int, fi
                 "height": [h],
                 "width": [w],
                 "n_nonzero": [int((tile > 0).sum())],
+                "n_touched": [int(touched.sum())],
                 "path": [name],
             }
         )
@@ -214,55 +194,44 @@ def _finish_raster(spark: SparkSession, manifest: DataFrame, grid, base: str, pa
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{base}/manifest")
 
 
-def write_raster_tiles(burned: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256) -> DataFrame:
-    """Write burned pixels as georeferenced one-band uint8 tiles plus a manifest.
-
-    ``burned`` holds ``row, col, class``.  Pixels are shuffled to their tile
-    and each tile (at most ``tile_size**2`` pixels) is painted and encoded in
-    one task.  Tiles without any touched pixel are not written.  The
-    manifest is written by the same job, so Spark commits it only after every
-    tile task has succeeded; ``raster.json`` with the grid, CRS and palette
-    follows once the job has committed.  Returns the manifest as read back.
-    """
-    def fill(tile, pdf, r0, c0):
-        tile[pdf["row"].to_numpy() - r0, pdf["col"].to_numpy() - c0] = pdf["class"].to_numpy()
-
-    base = path.rstrip("/")
-    cells = burned.select(
-        F.floor(F.col("row") / tile_size).cast("int").alias("tile_row"),
-        F.floor(F.col("col") / tile_size).cast("int").alias("tile_col"),
-        "row",
-        "col",
-        F.col("class").cast("int").alias("class"),
-    )
-    paint = _tile_painter(grid, base, palette, compression, tile_size, fill)
-    by_tile = cells.repartition(work_partitions(cells.sparkSession), "tile_row", "tile_col")
-    manifest = by_tile.groupBy("tile_row", "tile_col").applyInPandas(paint, MANIFEST_SCHEMA)
-    return _finish_raster(burned.sparkSession, manifest, grid, base, palette, compression, tile_size)
-
-
 def write_raster_tiles_from_spans(
     tspans: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256
 ) -> DataFrame:
     """Write tiles straight from tile-cut spans (``tile_row, tile_col, row, c0, c1, field_seq, class``).
 
     Each tile task paints its spans in ``field_seq`` order, so later parcels
-    end on top; no pixel is ever materialised outside the tile array.
+    end on top, and of a parcel's classes the largest; no pixel is ever
+    materialised outside the tile array.  Tiles without spans are written too.
+
+    The manifest is written by the same job, so Spark commits it only after
+    every tile task has succeeded; ``raster.json`` with the grid, CRS and
+    palette follows.  Returns the manifest as read back.
     """
     import numpy as np
 
-    def fill(tile, pdf, r0, c0):
-        ordered = pdf.sort_values("field_seq", kind="stable")
+    from fieldmap.operators.raster import all_tiles
+    from fieldmap.sources.geotiff import epsg_code
+
+    epsg_code(grid.crs)  # a CRS that tiles can't record fails before any work
+
+    def fill(tile, touched, pdf, r0, c0):
+        ordered = pdf.sort_values(["field_seq", "class"])
         rows = ordered["row"].to_numpy() - r0
         lo = ordered["c0"].to_numpy() - c0
         hi = ordered["c1"].to_numpy() - c0 + 1
         values = ordered["class"].to_numpy().astype(np.uint8)
         for r, a, b, v in zip(rows, lo, hi, values):
             tile[r, a:b] = v
+            touched[r, a:b] = True
 
     base = path.rstrip("/")
     cols = tspans.select("tile_row", "tile_col", "row", "c0", "c1", "field_seq", F.col("class").cast("int").alias("class"))
+    # An empty span for every tile of the grid, so that each tile has a group.
+    west = F.col("tile_col").cast("long") * tile_size
+    every = all_tiles(tspans.sparkSession, grid, tile_size).select(
+        "tile_row", "tile_col", (F.col("tile_row").cast("long") * tile_size).alias("row"),
+        west.alias("c0"), (west - 1).alias("c1"), F.lit(0).cast("long").alias("field_seq"), F.lit(0).alias("class"))
     paint = _tile_painter(grid, base, palette, compression, tile_size, fill)
-    by_tile = cols.repartition(work_partitions(cols.sparkSession), "tile_row", "tile_col")
+    by_tile = cols.unionByName(every).repartition(work_partitions(cols.sparkSession), "tile_row", "tile_col")
     manifest = by_tile.groupBy("tile_row", "tile_col").applyInPandas(paint, MANIFEST_SCHEMA)
     return _finish_raster(tspans.sparkSession, manifest, grid, base, palette, compression, tile_size)
