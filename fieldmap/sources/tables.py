@@ -17,6 +17,7 @@ CROP_LABELS = "crop_labels"
 CROP_MODELS = "crop_models"
 MODEL_TREES = "model_trees"
 MODEL_EXPORTS = "model_exports"
+LAYER_FILES = "layer_files"
 
 BANDS = ("blue", "green", "red", "nir", "swir1", "swir2")
 
