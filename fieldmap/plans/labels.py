@@ -35,15 +35,16 @@ def latest_class(group_cols: list[str], df: DataFrame) -> DataFrame:
 
 def clean_labels(labels: DataFrame) -> DataFrame:
     """One label per field and season with conflict and name-mismatch flags."""
-    valid = with_name_class(labels).where(valid_class())
     keys = ["field_id", "season"]
-    chosen = latest_class(keys, valid)
-    flags = valid.groupBy(*keys).agg(
-        F.countDistinct("crop_class").cast("int").alias("n_labels"),
+    found = with_name_class(labels).where(valid_class()).groupBy(*keys).agg(
+        F.max(F.struct(F.col("labelled_at"), (-F.col("crop_class")).alias("neg"))).alias("top"),
+        # At most the 16 known classes.
+        F.size(F.collect_set("crop_class")).alias("n_labels"),
         F.bool_or(F.col("name_class").isNotNull() & (F.col("name_class") != F.col("crop_class"))).alias("name_mismatch"),
     )
-    return chosen.join(flags, keys).select(
-        "field_id", "season", "crop_class", "n_labels", (F.col("n_labels") > 1).alias("conflict"), "name_mismatch"
+    return found.select(
+        *keys, (-F.col("top.neg")).cast("int").alias("crop_class"), "n_labels", (F.col("n_labels") > 1).alias("conflict"),
+        "name_mismatch",
     )
 
 

@@ -105,6 +105,30 @@ def classify_all_profiles(spark: SparkSession, data_dir: str, output_dir: str |
     return back.select("profile", "field_id", "class_name")
 
 
+def best_available_crop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One crop per field, from the richest model whose features its latest row has in full.
+
+    The fine-tuned model, which takes missing values, classifies the rest.  All
+    models score in one pass over the features; only their classes are shuffled
+    to find each field's latest row.  Writes ``<out>/crops`` as CSV and
+    ``<out>/fields_per_model``.
+    """
+    features = tables.read_features(spark, data_dir)
+    order = [*PROFILE_MODELS.values(), TUNED_MODEL]
+    specs = [(m, M.read_model(spark, data_dir, m), m != TUNED_MODEL) for m in order]
+    scored = features.select("field_id", "extracted_at", scoring.multi_class_udf(features, specs).alias("c"))
+    first = F.coalesce(*[F.when(F.col("c")[m].isNotNull(), F.struct(F.lit(m).alias("model_id"), F.col("c")[m].alias("class")))
+                         for m in order])
+    latest = scored.select("field_id", F.struct("extracted_at", first.alias("best")).alias("row")).groupBy("field_id").agg(
+        F.max("row").alias("row"))
+    crops = latest.select("field_id", "row.best.model_id", "row.best.class").withColumn("class_name", class_name("class"))
+    path = output_dir or job_dir(spark, "best_available_crop")
+    crops.write.option("header", True).csv(f"{path}/crops")
+    written = spark.read.schema(crops.schema).option("header", True).csv(f"{path}/crops")
+    writers.write_table(written.groupBy("model_id").agg(F.count("*").alias("n_fields")), f"{path}/fields_per_model")
+    return written
+
+
 def score_features(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Class of every feature row under a model's own missing-value rule."""
     features = tables.read_features(spark, data_dir)
