@@ -116,24 +116,29 @@ def feature_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 DECILES = [round(0.1 * k, 1) for k in range(1, 10)]
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate deciles of every predictor column's finite values, in one pass."""
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000, groups: int = 64) -> DataFrame:
+    """Approximate deciles of every predictor column's finite values, in one pass.
+
+    Every task sketches all columns.  The sketches are merged in ``groups``
+    groups of tasks first and then per column, so no task merges all of them.
+    """
     features = tables.read_features(spark, data_dir)
     cols = double_columns(features)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c)
-        finite = F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)
-        aggs += [F.count(finite).alias(f"n_{i}"), F.percentile_approx(finite, DECILES, accuracy).alias(f"q_{i}")]
-    totals = features.agg(*aggs)
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("n_values"), F.col(f"q_{i}").alias("q"))
-        for i, c in enumerate(cols)
-    ]
-    per_col = totals.select(F.inline(F.array(*rows)))
-    return per_col.select(
-        "column_name", F.posexplode(F.array(*[F.lit(p) for p in DECILES])).alias("k", "p"), "n_values", "q"
-    ).select("column_name", "p", "n_values", F.get(F.col("q"), F.col("k")).alias("value"))
+    finite = {c: F.when(~F.isnan(c) & (F.abs(c) != float("inf")), F.col(c)) for c in cols}
+    sketches = features.groupBy((F.spark_partition_id() % groups).alias("part")).agg(
+        *[F.kll_sketch_agg_double(v, accuracy).alias(f"s_{i}") for i, v in enumerate(finite.values())])
+    per_column = sketches.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"s_{i}").alias("s")) for i, c in enumerate(cols)]))
+    ).groupBy("column_name").agg(F.kll_merge_agg_double("s", accuracy).alias("s"))
+    deciles = F.array(*map(F.lit, DECILES))
+    return (
+        spark.createDataFrame([(c,) for c in cols], "column_name string")
+        .join(per_column.withColumn("n", F.kll_sketch_get_n_double("s")), "column_name", "left")
+        .withColumn("q", F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("s", deciles)))
+        .select("column_name", F.posexplode(deciles).alias("k", "p"), "n", "q")
+        .select("column_name", "p", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_values"),
+                F.get("q", F.col("k")).alias("value"))
+    )
 
 
 def validate_field_keys(spark: SparkSession, data_dir: str) -> DataFrame:

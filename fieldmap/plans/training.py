@@ -2,9 +2,9 @@
 
 Examples are each field's latest extraction over the small profile, joined
 to the cleaned, conflict-free 2024 labels.  Fields whose ``field_id`` is a
-multiple of 5 are held out for evaluation and never seen in training; one
-training field in ten (``field_id % 10 == 1``) validates the number of
-trees.  Models are saved as ``crop_models`` and ``model_trees`` tables, so
+multiple of 5 are held out for evaluation and never seen in training.  A slice
+of the training fields (``field_id % 10 == 1``) tells how many trees are worth
+having; that many are then fitted on all training fields.  Models are saved as ``crop_models`` and ``model_trees`` tables, so
 every scoring job can use them, and the held-out accuracy is written beside
 them.
 """
@@ -12,6 +12,7 @@ them.
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -93,28 +94,39 @@ def save_model(spark: SparkSession, model: M.TreeEnsemble, path: str) -> None:
     """Write the model as ``crop_models`` and ``model_trees`` Parquet tables under ``path``.
 
     The tree rows are built on the driver; their size is that of the model,
-    which the boosting parameters bound (trees x leaves x labels).
+    which the boosting parameters bound (trees x leaves x labels).  A path that
+    holds a model already is refused.
     """
     header, trees = M.ensemble_to_rows(model)
     header_df = spark.createDataFrame([tuple(header[f.name] for f in MODEL_SCHEMA.fields)], MODEL_SCHEMA)
-    header_df.withColumn("created_at", F.current_timestamp()).write.mode("overwrite").parquet(
+    header_df.withColumn("created_at", F.current_timestamp()).write.parquet(
         tables.table_path(path, tables.CROP_MODELS)
     )
     tree_rows = [
         (t["model_id"], t["tree_id"], [(s["feature"], s["border"], s["nan_true"]) for s in t["splits"]], t["leaves"])
         for t in trees
     ]
-    spark.createDataFrame(tree_rows, TREE_SCHEMA).write.mode("overwrite").parquet(
+    spark.createDataFrame(tree_rows, TREE_SCHEMA).write.parquet(
         tables.table_path(path, tables.MODEL_TREES)
     )
 
 
-def _held_out_accuracy(predicted: DataFrame, column: str) -> dict:
+def _held_out_accuracy(predicted: DataFrame, *columns: str) -> list[dict]:
+    """Fields, correct ones and their share, for each column of predictions."""
     row = predicted.agg(
-        F.count("*").alias("n"), F.sum((F.col(column) == F.col("true_class")).cast("int")).alias("ok")
-    ).collect()[0]
-    n = int(row["n"] or 0)
-    return {"n_fields": n, "n_correct": int(row["ok"] or 0), "accuracy": (row["ok"] or 0) / n if n else None}
+        F.count("*"), *[F.count(F.when(F.col(c) == F.col("true_class"), 1)) for c in columns]
+    ).first()
+    n = row[0]
+    return [{"n_fields": n, "n_correct": ok, "accuracy": ok / n if n else None} for ok in row[1:]]
+
+
+def fit_trees(train: DataFrame, start: M.TreeEnsemble, params: B.BoostParams) -> tuple[M.TreeEnsemble, dict]:
+    """Choose the number of trees on the validation slice, then fit that many on all of ``train``."""
+    _, report = B.boost(train.where(~validation_slice()), start, params, validation=train.where(validation_slice()))
+    model = start
+    if report["trees_added"]:
+        model, _ = B.boost(train, start, replace(params, n_trees=report["trees_added"]))
+    return model, report | {"trees_added": model.n_trees - start.n_trees}
 
 
 def train_crop_classifier(
@@ -134,17 +146,17 @@ def train_crop_classifier(
     priors = np.asarray([r["count"] for r in counts], dtype=np.float64)
     start = B.initial_model(TRAINED_MODEL, features, labels, priors / priors.sum())
     start.profile = "small"
-    positioned = _with_positions(train, labels)
-    model, report = B.boost(
-        positioned.where(~validation_slice()), start, params, validation=positioned.where(validation_slice())
-    )
+    model, report = fit_trees(_with_positions(train, labels), start, params)
     path = output_dir or job_dir(spark, "train_crop_classifier")
     save_model(spark, model, path)
     test = examples.where(held_out())
     predicted = scoring.predict(test, model).select(
         "field_id", "true_class", F.col("class").alias("predicted_class")
     )
-    report["held_out"] = _held_out_accuracy(predicted, "predicted_class")
+    usual = labels[int(priors.argmax())]
+    report |= {"model_id": model.model_id, "n_train": int(priors.sum()), "n_left_out": 0}
+    report["held_out"], report["held_out_baseline"] = _held_out_accuracy(
+        predicted.withColumn("usual_class", F.lit(usual)), "predicted_class", "usual_class")
     writers.write_text(spark, f"{path}/report.json", json.dumps(report))
     return predicted
 
@@ -159,10 +171,11 @@ def finetune_crop_classifier(
     """Add trees to the base model's scores; return held-out fields with both predictions."""
     base = M.read_model(spark, data_dir, base_id)
     examples = labelled_examples(spark, data_dir, list(base.features))
-    train = _with_positions(examples.where(~held_out()), [int(c) for c in base.labels])
+    fields = examples.where(~held_out())
+    train = _with_positions(fields, [int(c) for c in base.labels])
     start = B.truncate(base, base.n_trees)
     start.model_id = base.model_id + TUNED_SUFFIX
-    model, report = B.boost(train.where(~validation_slice()), start, params, validation=train.where(validation_slice()))
+    model, report = fit_trees(train, start, params)
     path = output_dir or job_dir(spark, "finetune_crop_classifier")
     save_model(spark, model, path)
     test = examples.where(held_out())
@@ -170,7 +183,38 @@ def finetune_crop_classifier(
     both = scoring.predict(base_scored, model).select(
         "field_id", "true_class", "base_class", F.col("class").alias("tuned_class")
     )
-    report["held_out_base"] = _held_out_accuracy(both, "base_class")
-    report["held_out_tuned"] = _held_out_accuracy(both, "tuned_class")
+    n_train = train.count()
+    report |= {"model_id": model.model_id, "n_train": n_train, "n_left_out": fields.count() - n_train}
+    report["held_out"], report["held_out_baseline"] = _held_out_accuracy(both, "tuned_class", "base_class")
     writers.write_text(spark, f"{path}/report.json", json.dumps(report))
     return both
+
+
+def model_training_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_params: B.BoostParams = B.BoostParams(),
+    tune_params: B.BoostParams = B.BoostParams(n_trees=15, learning_rate=0.2),
+) -> DataFrame:
+    """Train and fine-tune, and compare each new model with what it would replace.
+
+    The baseline of training is the most frequent class, that of fine-tuning the
+    base model.  Fields left out have a class that the model doesn't know.  The
+    rows are added to ``training_runs`` under ``output_dir``, which keeps those of
+    earlier runs.
+    """
+    rows = []
+    for run, job, params in (("train", train_crop_classifier, train_params), ("finetune", finetune_crop_classifier, tune_params)):
+        path = job_dir(spark, run)
+        job(spark, data_dir, path, params=params)
+        report = json.loads(writers.read_text(spark, f"{path}/report.json"))
+        new, old = report["held_out"], report["held_out_baseline"]
+        rows.append((run, report["model_id"], report["n_train"], report["n_left_out"], new["n_fields"], report["trees_added"],
+                     new["n_correct"], new["accuracy"], old["n_correct"], old["accuracy"], path))
+    result = spark.createDataFrame(
+        rows, "run string, model_id string, n_train bigint, n_left_out bigint, n_held_out bigint, trees_kept int, "
+        "n_correct bigint, accuracy double, baseline_correct bigint, baseline_accuracy double, model_path string")
+    history = tables.table_path(output_dir or job_dir(spark, "model_training_report"), "training_runs")
+    result.withColumn("trained_at", F.current_timestamp()).write.mode("append").parquet(history)
+    return result.drop("model_path")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fieldmap.operators import boosting as B
+from fieldmap.operators import scoring
 from fieldmap.plans import training
 from fieldmap.sources import models as M
 from fieldmap.sources import tables, writers
@@ -46,3 +49,27 @@ def test_finetuned_model_keeps_base_trees_and_does_not_lose_accuracy(spark, medi
     base_ok = sum(r["base_class"] == r["true_class"] for r in both)
     tuned_ok = sum(r["tuned_class"] == r["true_class"] for r in both)
     assert tuned_ok >= base_ok
+
+
+def test_report_agrees_with_the_saved_models_and_keeps_earlier_runs(spark, medium_dir, tmp_path):
+    tiny = B.BoostParams(n_trees=2, depth=2, n_borders=4)
+    report = training.model_training_report(spark, medium_dir, str(tmp_path), tiny, tiny)
+    rows = {r.run: r for r in report.collect()}
+    assert set(rows) == {"train", "finetune"}
+    history = str(tmp_path / "training_runs.parquet")
+    held_out = training.labelled_examples(spark, medium_dir, list(M.read_model(spark, medium_dir, "crop-small-v1").features))
+    held_out = held_out.where("field_id % 5 = 0")
+    for saved in spark.read.parquet(history).collect():
+        model = M.read_model(spark, saved.model_path, saved.model_id)
+        right = scoring.predict(held_out, model).where("class = true_class").count()
+        assert (saved.n_correct, saved.n_held_out) == (right, held_out.count())
+        assert rows[saved.run].trees_kept == saved.trees_kept <= 2
+    training.model_training_report(spark, medium_dir, str(tmp_path), tiny, tiny)
+    assert spark.read.parquet(history).count() == 4
+
+
+def test_a_saved_model_is_never_replaced(spark, tmp_path):
+    model = B.initial_model("m", ["x"], [4, 7], [0.5, 0.5])
+    training.save_model(spark, model, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        training.save_model(spark, model, str(tmp_path))
