@@ -93,12 +93,16 @@ def classify_all_profiles(spark: SparkSession, data_dir: str, output_dir: str |
 
     The CSVs land in ``<output>/profile=large``, ``profile=optimized`` and
     ``profile=small``; a failure in any profile fails the single job, so no
-    partial table is committed.
+    partial table is committed.  A profile without complete rows gets a table
+    that holds the header alone.
     """
     features = tables.read_features(spark, data_dir)
     rows = all_profiles_table(spark, data_dir, features)
     path = output_dir or job_dir(spark, "classify_all_profiles")
     writers.write_predictions(rows, path, partition_by="profile")
+    for profile in P.PROFILES:
+        if not writers.exists(spark, f"{path}/profile={profile}"):
+            writers.write_predictions(spark.createDataFrame([], writers.PREDICTION_SCHEMA).coalesce(1), f"{path}/profile={profile}")
     back = spark.read.schema(
         T.StructType(writers.PREDICTION_SCHEMA.fields + [T.StructField("profile", T.StringType())])
     ).option("header", True).csv(path)

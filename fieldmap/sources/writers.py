@@ -23,6 +23,12 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder of this name is in the store that Spark writes to."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def write_predictions(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> str:
     """Write ``field_id,class_name`` as CSV with a header; a missing name is an empty cell."""
     cols = ["field_id", "class_name"] + ([partition_by] if partition_by else [])
