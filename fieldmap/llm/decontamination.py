@@ -37,11 +37,18 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
+def _one_case(texts: pa.Array) -> pa.Array:
+    """The texts with the case of letters evened out; by way of upper case, which ß and SS, ı and I share."""
+    raw = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array([t if t is None or t.isascii() else t.decode(errors="replace").upper().casefold().encode() for t in raw],
+                    pa.large_binary())
+
+
 class Items:
     """Benchmark items with their words and, for each mask, their sorted seeds."""
 
     def __init__(self, ids: list[int], texts: list[str], min_words: int):
-        hashes, starts = word_hashes(pa.array(texts, pa.large_string()))
+        hashes, starts = word_hashes(_one_case(pa.array(texts, pa.large_string())))
         words = {i: hashes[a:b] for i, a, b in zip(ids, starts, starts[1:]) if b - a >= min_words}
         self.ids, self.words = list(words), list(words.values())
         masks = {*MASKS, *("1" * len(w) for w in self.words if len(w) < len(MASKS[0]))}
@@ -73,7 +80,7 @@ class Items:
                 for k, (same, first) in sorted(best.items())]
 
     def search(self, texts: pa.Array, similarity: float) -> list[list[dict]]:
-        hashes, starts = word_hashes(texts)
+        hashes, starts = word_hashes(_one_case(texts))
         hits: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for mask, maybe, seeds, items, places in self.tables:
             here = _seeds(hashes, mask)
@@ -123,11 +130,12 @@ def benchmark_matches(
     """Add ``leaks`` to every document: the benchmark items that it holds.
 
     An item is held where at least ``similarity`` of its words stand in the
-    document, in their places; words are runs of letters and digits, A to Z
-    lower-cased.  A leak gives the item, its first word's number in the
-    document, the item's words and how many are the same.  Items of fewer than
-    ``min_words`` words can't be told from ordinary text and are not looked for,
-    nor are null ones.  Null and empty documents hold nothing.
+    document, in their places; words are runs of letters and digits, and the
+    case of letters doesn't count in any script.  A leak gives the item, its
+    first word's number in the document, the item's words and how many are the
+    same.  Items of fewer than ``min_words`` words can't be told from ordinary
+    text and are not looked for, nor are null ones.  Null and empty documents
+    hold nothing.
 
     The items go to the tasks in groups of at most ``pass_bytes`` of text; a
     larger benchmark takes more groups, each searched in all documents.

@@ -247,6 +247,16 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert benchmark_matches(frame, bench.limit(0)).filter(F.size("leaks") > 0).isEmpty()
 
 
+def test_benchmark_items_are_found_in_another_letter_case(spark):
+    texts = ["ciónmiírr éa öb üc ñd åe", "straße größe fuß maß gruß spaß", "λόγος σοφός νόμος κόσμος χρόνος", "мир дом лес река поле"]
+    bench = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(2 * i + upper, f"so: {t.upper() if upper else t}.") for i, t in enumerate(texts) for upper in (0, 1)], "doc_id long, text string")
+    for frame, items in ((docs, bench), (docs, bench.withColumn("text", F.upper("text")))):
+        rows = benchmark_matches(frame, items).select("doc_id", F.inline("leaks")).collect()
+        assert sorted((r.doc_id, r.item_id, r.first_word, r.n_same == r.n_words) for r in rows) == [(d, d // 2, 1, True) for d in range(8)]
+
+
 def test_archive_gives_back_every_page(spark):
     pages = [(1, "http://www.b.example/x?q=1", "<p>\r\n\r\nä</p>"), (2, "http://a.example:80/", "same"), (3, None, "same"),
              (4, "not a url\n\"", None), (5, "http://[bad", ""), (6, "http://a.example:80/", "same"), (7, "", " " * 9000)]
