@@ -4,7 +4,8 @@ A full suffix array over a corpus is many times its size.  Here only suffixes
 that can matter are sorted.  Every string of the wanted length holds one
 smallest gram (by hash), so equal strings meet under the same gram.  First only
 the grams travel, to find those that several documents share; then the text
-around these, whose suffixes are sorted and compared in full.
+around these, whose suffixes are sorted and compared in full.  Text that many
+documents have travels once for each group of documents, not for each copy.
 
 Arrays travel packed, one row for each batch and destination, because a row for
 each gram would weigh more than the text.
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,9 +141,23 @@ def _shared_grams(groups: int) -> Callable:
     return shared
 
 
+def _first_equal(ids: np.ndarray, begins: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each segment the one of the same text that has the smallest id."""
+    raw = data.tobytes()
+    first: dict[bytes, int] = {}
+    begins, ends, holder = begins.tolist(), ends.tolist(), np.zeros(len(ids), np.int64)
+    for k in np.argsort(ids, kind="stable").tolist():
+        holder[k] = first.setdefault(raw[begins[k]:ends[k]], k)
+    return holder
+
+
 def _suspect_texts(length: int, gram: int, groups: int) -> Callable:
     def texts_of(home: tuple, docs: pa.Table, replies: pa.Table) -> pa.Table:
-        """The text around shared grams, sent to where the gram's other texts arrive."""
+        """The text around shared grams, sent to where the gram's other texts arrive.
+
+        A segment that a smaller id of this group has too is a repeat whatever the
+        other groups hold.  Its span comes back to this group, in a row without text.
+        """
         docs = _sorted_docs(docs)
         wanted = np.unique(_unpack(replies["grams"], 6))
         data, starts = raw_bytes(docs["text"].combine_chunks()) if len(docs) else raw_bytes(pa.array([], pa.string()))
@@ -150,11 +166,16 @@ def _suspect_texts(length: int, gram: int, groups: int) -> Callable:
         least, begins, ends = least[keep], begins[keep], ends[keep]
         place = np.searchsorted(starts, begins, "right") - 1
         ids = docs["row_id"].to_numpy()[place] if len(place) else place
-        return _deal(
-            (least % np.uint64(groups)).astype(np.int64),
-            {"ids": (ids, 8), "grams": (least.view(np.int64), 4), "home": (np.full(len(ids), home[0].as_py()), 4),
-             "place": (place, 4), "begin": (begins - starts[place], 5), "size": (ends - begins, 3)},
-            (data, begins, ends))
+        here = np.full(len(ids), home[0].as_py())
+        known = ids > ids[_first_equal(ids, begins, ends, data)]
+        spans = {"place": (place, 4), "begin": (begins - starts[place], 5), "size": (ends - begins, 3)}
+        part = lambda columns, rows: {n: (values[rows], width) for n, (values, width) in columns.items()}
+        sent = _deal(
+            (least[~known] % np.uint64(groups)).astype(np.int64),
+            part({"ids": (ids, 8), "grams": (least.view(np.int64), 4), "home": (here, 4)} | spans, ~known),
+            (data, begins[~known], ends[~known]))
+        settled = _deal(here[known], part(spans, known))
+        return pa.concat_tables([sent, settled], promote_options="default")
 
     return texts_of
 
@@ -167,13 +188,7 @@ def repeated_windows(ids: np.ndarray, grams: np.ndarray, begins: np.ndarray, end
     the others repeat it entirely.  Where a gram has several different segments,
     the suffixes that start in them are sorted by their first ``length`` bytes.
     """
-    raw = data.tobytes()
-    first: dict[bytes, int] = {}
-    texts = [raw[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-    order = np.argsort(ids, kind="stable").tolist()
-    holder = np.zeros(len(ids), np.int64)
-    for k in order:
-        holder[k] = first.setdefault(texts[k], k)
+    holder = _first_equal(ids, begins, ends, data)
     entire = ids > ids[holder]
     rest = np.flatnonzero(holder == np.arange(len(ids)))
     _, group, n = np.unique(grams[rest], return_inverse=True, return_counts=True)
@@ -206,13 +221,16 @@ def repeated_windows(ids: np.ndarray, grams: np.ndarray, begins: np.ndarray, end
 
 def _find_repeats(length: int) -> Callable:
     def repeats(table: pa.Table) -> pa.Table:
+        settled = table.filter(pc.is_null(table["text"])).select(["to", "place", "begin", "size"])
+        table = table.filter(pc.is_valid(table["text"]))
         part = {n: _unpack(table[n], w) for n, w in
                 (("ids", 8), ("grams", 4), ("home", 4), ("place", 4), ("begin", 5), ("size", 3))}
         data = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
         ends = np.cumsum(part["size"])
         segment, first, last = repeated_windows(part["ids"], part["grams"], ends - part["size"], ends, data, length)
-        return _deal(part["home"][segment], {"place": (part["place"][segment], 4),
-                                             "begin": (part["begin"][segment] + first, 5), "size": (last - first, 3)})
+        found = _deal(part["home"][segment], {"place": (part["place"][segment], 4),
+                                              "begin": (part["begin"][segment] + first, 5), "size": (last - first, 3)})
+        return pa.concat_tables([found, settled.cast(found.schema)])
 
     return repeats
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from fieldmap.llm.repeated_passages import cut_repeated_passages
+import pyarrow as pa
+from fieldmap.llm.repeated_passages import _pack, _suspect_texts, cut_repeated_passages, segments
 from fieldmap.llm.suffix_order import rank_windows
 
 
@@ -75,3 +76,28 @@ def test_empty_table_and_odd_ids(spark):
     found = cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     left = sorted((r.id is not None, r.id, len(r.kept)) for r in found)
     assert left == [(False, None, len(text)), (True, 7, 0), (True, 7, 0), (True, 9, 5)]
+
+
+def test_copies_in_a_group_send_their_text_once():
+    text = " ".join(f"word{k}" for k in range(200))
+    raw = np.frombuffer(text.encode(), np.uint8)
+    grams, _, _ = segments(raw, np.array([0, len(raw)]), 50, 16)
+    replies = pa.table({"to": pa.array([0], pa.int32()), "grams": [_pack(grams.view(np.int64), 6)]})
+
+    def sent(copies):
+        ids = list(range(copies))
+        docs = pa.table({"row_id": ids, "row_hash": ids, "text": [text] * copies})
+        table = _suspect_texts(50, 16, 7)((pa.scalar(0),), docs, replies)
+        return sum(len(t) for t in table["text"].to_pylist() if t)
+
+    assert sent(300) == sent(1) > 0
+
+
+def test_copies_and_shared_passages_over_many_groups(spark):
+    rows = made_up_texts(4, 60)
+    rows += [(100 + k, rows[20 + k % 3][1]) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = brute_force(rows, 50)
+    for size in (2000, 1 << 20):
+        for r in cut_repeated_passages(docs, group_bytes=size).collect():
+            assert (sum(s.end - s.begin for s in r.removed), len(r.removed), bytes(r.kept)) == want[r.id], r.id
