@@ -8,7 +8,10 @@ word.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from .words import slices, word_hashes
 #: Which of successive words count: 1 yes, 0 ignored.  Together they hit nearly
 #: every item of 14 words or more in which a fifth of the words was changed.
 MASKS = ("11111", "1101011", "11100011", "1100100101")
+#: Items of up to so many words get more masks where these miss some changes.
+SHORT = 10
 FOUND = "array<struct<item_id:long,first_word:long,n_words:long,n_same:long>>"
 
 
@@ -37,6 +42,16 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
+def _short_masks(n_words: int, similarity: float) -> set[str]:
+    """Masks that leave out the changed words of an item wherever none of ``MASKS`` does."""
+    out = set()
+    for changed in combinations(range(n_words), n_words - math.ceil(similarity * n_words)):
+        same = "".join("0" if k in changed else "1" for k in range(n_words))
+        if not any(all(a <= b for a, b in zip(mask, same[k:])) for mask in MASKS for k in range(n_words - len(mask) + 1)):
+            out.add(same.strip("0"))
+    return out - {""}
+
+
 def _one_case(texts: pa.Array) -> pa.Array:
     """The texts with the case of letters evened out; by way of upper case, which ß and SS, ı and I share."""
     raw = texts.cast(pa.large_binary()).to_pylist()
@@ -47,15 +62,17 @@ def _one_case(texts: pa.Array) -> pa.Array:
 class Items:
     """Benchmark items with their words and, for each mask, their sorted seeds."""
 
-    def __init__(self, ids: list[int], texts: list[str], min_words: int):
+    def __init__(self, ids: list[int], texts: list[str], min_words: int, similarity: float):
         hashes, starts = word_hashes(_one_case(pa.array(texts, pa.large_string())))
         words = {i: hashes[a:b] for i, a, b in zip(ids, starts, starts[1:]) if b - a >= min_words}
         self.ids, self.words = list(words), list(words.values())
-        masks = {*MASKS, *("1" * len(w) for w in self.words if len(w) < len(MASKS[0]))}
+        users_of = defaultdict(list, {mask: list(range(len(self.words))) for mask in MASKS})
+        short = {n: _short_masks(n, similarity) for n in {len(w) for w in self.words} if n <= SHORT}
+        for k, w in enumerate(self.words):
+            for mask in short.get(len(w), ()):
+                users_of[mask].append(k)
         self.tables = []
-        for mask in sorted(masks):
-            # A mask shorter than the usual ones serves the items of its length.
-            users = [k for k, w in enumerate(self.words) if mask in MASKS or len(w) == len(mask)]
+        for mask, users in sorted(users_of.items()):
             seeds = [_seeds(self.words[k], mask) for k in users]
             all_seeds = np.concatenate([np.zeros(0, np.uint64), *seeds])
             item = np.repeat(np.array(users, np.int64), [len(s) for s in seeds])
@@ -147,6 +164,6 @@ def benchmark_matches(
     for group in range(groups):
         rows = items.filter(F.pmod(F.xxhash64("id"), F.lit(groups)) == group).distinct().orderBy("id", "text").collect()
         shared = docs.sparkSession.sparkContext.broadcast(
-            Items([r.id for r in rows], [r.text for r in rows], min_words))
+            Items([r.id for r in rows], [r.text for r in rows], min_words, similarity))
         leaks.append(_searcher(shared, similarity)(F.col(text_col)))
     return docs.withColumn("leaks", F.concat(*leaks) if groups > 1 else leaks[0])

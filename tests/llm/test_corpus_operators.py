@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -257,6 +258,17 @@ def test_benchmark_items_are_found_in_another_letter_case(spark):
         assert sorted((r.doc_id, r.item_id, r.first_word, r.n_same == r.n_words) for r in rows) == [(d, d // 2, 1, True) for d in range(8)]
 
 
+def test_short_benchmark_items_are_found_with_any_words_changed(spark):
+    items = {n: [f"item{n}word{k}" for k in range(n)] for n in range(5, 14)}
+    docs = [(n, " ".join(["so", *("other" if k in changed else w for k, w in enumerate(words)), "on"]))
+            for n, words in items.items() for changed in combinations(range(n), n // 5)]
+    docs += [(5, " ".join(items[5][1:])), (5, " ".join(items[5][:-1]))]
+    bench = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert len(found) == len(docs)
+    assert [(r.doc_id, r.text) for r in found if [x.item_id for x in r.leaks] != [r.doc_id]] == []
+
+
 def test_archive_gives_back_every_page(spark):
     pages = [(1, "http://www.b.example/x?q=1", "<p>\r\n\r\nä</p>"), (2, "http://a.example:80/", "same"), (3, None, "same"),
              (4, "not a url\n\"", None), (5, "http://[bad", ""), (6, "http://a.example:80/", "same"), (7, "", " " * 9000)]
