@@ -62,10 +62,10 @@ def _one_case(texts: pa.Array) -> pa.Array:
 class Items:
     """Benchmark items with their words and, for each mask, their sorted seeds."""
 
-    def __init__(self, ids: list[int], texts: list[str], min_words: int, similarity: float):
+    def __init__(self, ids: list[int | None], texts: list[str], min_words: int, similarity: float):
         hashes, starts = word_hashes(_one_case(pa.array(texts, pa.large_string())))
-        words = {i: hashes[a:b] for i, a, b in zip(ids, starts, starts[1:]) if b - a >= min_words}
-        self.ids, self.words = list(words), list(words.values())
+        long_enough = np.flatnonzero(np.diff(starts) >= min_words).tolist()
+        self.ids, self.words = [ids[k] for k in long_enough], [hashes[starts[k]: starts[k + 1]] for k in long_enough]
         users_of = defaultdict(list, {mask: list(range(len(self.words))) for mask in MASKS})
         short = {n: _short_masks(n, similarity) for n in {len(w) for w in self.words} if n <= SHORT}
         for k, w in enumerate(self.words):
@@ -151,18 +151,18 @@ def benchmark_matches(
     case of letters doesn't count in any script.  A leak gives the item, its
     first word's number in the document, the item's words and how many are the
     same.  Items of fewer than ``min_words`` words can't be told from ordinary
-    text and are not looked for, nor are null ones.  Null and empty documents
-    hold nothing.
+    text and are not looked for, nor are null ones.  Items may share an id or
+    have none; each text is looked for.  Null and empty documents hold nothing.
 
     The items go to the tasks in groups of at most ``pass_bytes`` of text; a
     larger benchmark takes more groups, each searched in all documents.
     """
-    items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).dropna()
+    items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).dropna(subset="text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // pass_bytes + 1
     leaks = []
     for group in range(groups):
-        rows = items.filter(F.pmod(F.xxhash64("id"), F.lit(groups)) == group).distinct().orderBy("id", "text").collect()
+        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(groups)) == group).distinct().orderBy("id", "text").collect()
         shared = docs.sparkSession.sparkContext.broadcast(
             Items([r.id for r in rows], [r.text for r in rows], min_words, similarity))
         leaks.append(_searcher(shared, similarity)(F.col(text_col)))

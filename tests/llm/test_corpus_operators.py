@@ -269,6 +269,16 @@ def test_short_benchmark_items_are_found_with_any_words_changed(spark):
     assert [(r.doc_id, r.text) for r in found if [x.item_id for x in r.leaks] != [r.doc_id]] == []
 
 
+def test_benchmark_items_with_repeated_and_null_ids_are_all_found(spark):
+    texts = [" ".join(f"item{n}word{k}" for k in range(8)) for n in range(6)]
+    ids = [1, 1, 1, None, None, 2]
+    bench = spark.createDataFrame(list(zip(ids, texts)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size in (32 << 20, 100):
+        found = benchmark_matches(docs, bench, pass_bytes=size).collect()
+        assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {n: [i] for n, i in enumerate(ids)}
+
+
 def test_archive_gives_back_every_page(spark):
     pages = [(1, "http://www.b.example/x?q=1", "<p>\r\n\r\nä</p>"), (2, "http://a.example:80/", "same"), (3, None, "same"),
              (4, "not a url\n\"", None), (5, "http://[bad", ""), (6, "http://a.example:80/", "same"), (7, "", " " * 9000)]
