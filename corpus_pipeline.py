@@ -27,9 +27,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    return near_duplicates(docs, width=3, distance=2).filter(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(docs.columns)
+    """Of each group of near-duplicates one document, that with the smallest id.
+
+    Ids may repeat or be null (which counts as the largest), so a row's place in
+    its file makes them unique; ``docs`` must be read from files.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("_metadata.file_path").alias("file"),
+                   F.col("_metadata.row_index").alias("row"))
+    return near_duplicates(docs.withColumn("row_key", row), id_col="row_key", width=3, distance=2).filter(
+        F.col("row_key") == F.col("component_id")).select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
