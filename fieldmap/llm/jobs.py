@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from .decontamination import benchmark_matches
 from .exact_dedup import exact_duplicates
-from .frames import ascii_lower, numbered
+from .filter_audit import audit_filters, copies_earlier, text_measures
+from .frames import ascii_lower, numbered, stored
 from .line_dedup import drop_common_lines
 from .mixing import mix_sources, training_order
 from .near_duplicates import near_duplicates
@@ -107,3 +108,27 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = reads.groupBy(F.col("doc_id").alias("id")).agg(F.sum("size").alias("taken"), F.min("row").alias("first_row"))
     return mixed.join(taken, mixed["doc_id"].eqNullSafe(taken["id"]), "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_row")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, order of five text filters and step: what the filter there removes, and what others already had.
+
+    The filters are: A under 50 words, B under 65% distinct words, C over 5%
+    capitals, D any of ``#$%&*|``, E a copy of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = stored(
+        read_table(spark, data_dir, "documents").select(
+            "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
+            text_measures(F.col("text")).alias("has"))
+        .select("doc_id", "part", "digest", (F.col("has.words") < 50).alias("short"),
+                (100 * F.col("has.distinct_words") < 65 * F.col("has.words")).alias("repetitive"),
+                (100 * F.col("has.capitals") > 5 * F.col("has.chars")).alias("shouting"),
+                (F.col("has.symbols") > 0).alias("symbols")),
+        "filter-measures",
+    )
+    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = copies_earlier(docs, "doc_id", "digest").join(labels, F.col("doc_id") == F.col("labelled"), "left")
+    fails = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "shouting", "symbols", "copied"))))
+    return audit_filters(docs, fails, F.col("part"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})

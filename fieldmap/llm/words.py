@@ -51,6 +51,16 @@ def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
         yield texts.slice(a, b - a)
 
 
+def span_hashes(chunk: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span of ``chunk``."""
+    size = 1 << max(21, len(chunk).bit_length())
+    sums = np.zeros(len(chunk) + 1, np.uint64)
+    np.cumsum(_byte_values()[chunk] * _powers(BASE, size)[: len(chunk)], out=sums[1:])
+    value = (sums[ends] - sums[begins]) * _powers(BACK, size)[begins]
+    value = (value ^ (value >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return value ^ (value >> np.uint64(32))
+
+
 def word_hashes(texts: pa.Array, inside: np.ndarray = LETTERS, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, starts): a 64-bit hash of every word, and where each text's words start.
 
@@ -77,12 +87,7 @@ def word_hashes(texts: pa.Array, inside: np.ndarray = LETTERS, piece: int = 1 <<
         inner = cuts[cuts > 0]
         last[inner - 1] |= word[1:-1][inner - 1]
         begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        size = 1 << max(21, len(chunk).bit_length())
-        sums = np.zeros(len(chunk) + 1, np.uint64)
-        np.cumsum(_byte_values()[chunk] * _powers(BASE, size)[: len(chunk)], out=sums[1:])
-        value = (sums[ends] - sums[begins]) * _powers(BACK, size)[begins]
-        value = (value ^ (value >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-        hashes.append(value ^ (value >> np.uint64(32)))
+        hashes.append(span_hashes(chunk, begins, ends))
         at.append(begins + low)
         low = high
     return np.concatenate(hashes), np.searchsorted(np.concatenate(at), starts)
