@@ -11,6 +11,7 @@ from .decontamination import benchmark_matches
 from .exact_dedup import exact_duplicates
 from .filter_audit import audit_filters, copies_earlier, text_measures
 from .frames import ascii_lower, numbered, stored
+from .licenses import PHRASES, scan_licenses
 from .line_dedup import drop_common_lines
 from .mixing import mix_sources, training_order
 from .near_duplicates import near_duplicates
@@ -132,3 +133,18 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = copies_earlier(docs, "doc_id", "digest").join(labels, F.col("doc_id") == F.col("labelled"), "left")
     fails = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "shouting", "symbols", "copied"))))
     return audit_filters(docs, fails, F.col("part"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: places of phrases that name a licence, their labels, and the labels that notices add.
+
+    ``score`` is the largest share of a notice's words that the document holds, or 0.
+    """
+    docs = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("places", lambda p: p["template"] < len(PHRASES))
+    begins = F.transform("phrases", lambda p: p["begin"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    return docs.withColumn("phrases", phrases).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(begins).alias("first_word"),
+        F.array_max(begins).alias("last_word"), labels("phrases").alias("base_labels"), labels("places").alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
