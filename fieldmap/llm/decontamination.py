@@ -9,8 +9,11 @@ word.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -19,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .frames import inner, outer, own, same_row, stored
 from .words import slices, word_hashes
 
 #: Which of successive words count: 1 yes, 0 ignored.  Together they hit nearly
@@ -52,18 +56,38 @@ def _short_masks(n_words: int, similarity: float) -> set[str]:
     return out - {""}
 
 
-def _one_case(texts: pa.Array) -> pa.Array:
-    """The texts with the case of letters evened out; by way of upper case, which ß and SS, ı and I share."""
+#: Not part of any word: invisible marks such as soft hyphens and joiners.
+INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060-\u2064\ufeff]+")
+#: Spaces, quotes, dashes and other signs beyond ASCII.
+SEPARATORS = re.compile(r"[^\w\x00-\x7f]+")
+#: Letters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, kana and ideographs.
+UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
+
+def plain_words(text: str) -> str:
+    """The text with one spelling for each word, and ASCII white space or signs between all words.
+
+    Case, typography (width, ligatures, quotes, dashes, kinds of space) and invisible
+    marks are evened out.  Where a script has no spaces, each letter is a word.
+    """
+    if text.isascii():
+        return text
+    # By way of upper case, which ß and SS, ı and I share.
+    text = unicodedata.normalize("NFKC", INVISIBLE.sub("", text).upper().casefold())
+    text = SEPARATORS.sub(" ", text)
+    return UNSPACED.sub(r" \1 ", text) if UNSPACED.search(text) else text
+
+
+def _plain(texts: pa.Array) -> pa.Array:
     raw = texts.cast(pa.large_binary()).to_pylist()
-    return pa.array([t if t is None or t.isascii() else t.decode(errors="replace").upper().casefold().encode() for t in raw],
-                    pa.large_binary())
+    return pa.array([t if t is None or t.isascii() else plain_words(t.decode(errors="replace")).encode() for t in raw], pa.large_binary())
 
 
 class Items:
     """Benchmark items with their words and, for each mask, their sorted seeds."""
 
     def __init__(self, ids: list[int | None], texts: list[str], min_words: int, similarity: float):
-        hashes, starts = word_hashes(_one_case(pa.array(texts, pa.large_string())))
+        hashes, starts = word_hashes(_plain(pa.array(texts, pa.large_string())))
         long_enough = np.flatnonzero(np.diff(starts) >= min_words).tolist()
         self.ids, self.words = [ids[k] for k in long_enough], [hashes[starts[k]: starts[k + 1]] for k in long_enough]
         users_of = defaultdict(list, {mask: list(range(len(self.words))) for mask in MASKS})
@@ -97,7 +121,7 @@ class Items:
                 for k, (same, first) in sorted(best.items())]
 
     def search(self, texts: pa.Array, similarity: float) -> list[list[dict]]:
-        hashes, starts = word_hashes(_one_case(texts))
+        hashes, starts = word_hashes(_plain(texts))
         hits: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for mask, maybe, seeds, items, places in self.tables:
             here = _seeds(hashes, mask)
@@ -137,6 +161,7 @@ def _searcher(items: Broadcast, similarity: float):
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
@@ -147,23 +172,36 @@ def benchmark_matches(
     """Add ``leaks`` to every document: the benchmark items that it holds.
 
     An item is held where at least ``similarity`` of its words stand in the
-    document, in their places; words are runs of letters and digits, and the
-    case of letters doesn't count in any script.  A leak gives the item, its
-    first word's number in the document, the item's words and how many are the
-    same.  Items of fewer than ``min_words`` words can't be told from ordinary
-    text and are not looked for, nor are null ones.  Items may share an id or
-    have none; each text is looked for.  Null and empty documents hold nothing.
-
-    The items go to the tasks in groups of at most ``pass_bytes`` of text; a
-    larger benchmark takes more groups, each searched in all documents.
+    document, in their places.  Words are runs of letters and digits, and single
+    letters in scripts without spaces, such as Chinese, Japanese and Thai; case
+    and typography don't count.  A leak gives the item, its first word's number in
+    the document, the item's words and how many are the same.  Items of fewer than
+    ``min_words`` words can't be told from ordinary text and are not looked for,
+    nor are null ones.  Items may share an id or have none; each text is looked
+    for.  Null and empty documents hold nothing.  A column ``leaks`` of the caller
+    is replaced.
+
+    The items go to the tasks in groups of at most ``pass_bytes`` of text.  A
+    larger benchmark takes more passes over the documents, one after the other, so
+    that no task ever holds more than one group.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).dropna(subset="text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = size // pass_bytes + 1
-    leaks = []
-    for group in range(groups):
+    groups = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // pass_bytes + 1
+
+    def shared(group: int) -> Broadcast:
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(groups)) == group).distinct().orderBy("id", "text").collect()
-        shared = docs.sparkSession.sparkContext.broadcast(
-            Items([r.id for r in rows], [r.text for r in rows], min_words, similarity))
-        leaks.append(_searcher(shared, similarity)(F.col(text_col)))
-    return docs.withColumn("leaks", F.concat(*leaks) if groups > 1 else leaks[0])
+        return docs.sparkSession.sparkContext.broadcast(Items([r.id for r in rows], [r.text for r in rows], min_words, similarity))
+
+    if groups == 1:
+        return docs.withColumn("leaks", _searcher(shared(0), similarity)(F.col(text_col)))
+    rows, passes = inner(docs, id_col, text_col), []
+    for group in range(groups):
+        part = shared(group)
+        found = rows.select("row_hash", own(id_col).alias("row_id"), _searcher(part, similarity)(own(text_col)).alias("found"))
+        passes.append(stored(found.filter(F.size("found") > 0), "benchmark-leaks"))
+        part.unpersist()
+    # Rows equal in id and text have the same leaks, once in each pass.
+    leaks = reduce(DataFrame.unionByName, passes).distinct().groupBy("row_hash", "row_id").agg(
+        F.flatten(F.collect_list("found")).alias("found"))
+    return outer(rows.join(leaks, same_row(rows, leaks, id_col), "left"), docs.columns,
+                 {"leaks": F.coalesce("found", F.array().cast(FOUND))})

@@ -85,10 +85,10 @@ def exact_duplicates(
     """Add ``keep_id``, ``group_size`` and ``kept`` to every document.
 
     Texts are equal when they are the same after lower-casing A to Z.  Of equal
-    texts the one with the largest id is kept.  A null text counts as empty and
-    a null id as the smallest; rows equal in id and text are one document and
-    share its verdict.  An empty table gives an empty result.  ``hash_bits``
-    shortens the block hash, which costs time and never changes the result.
+    texts the one with the largest id is kept, and just one where several rows have
+    that id.  A null text counts as empty and a null id as the smallest.  An empty
+    table gives an empty result.  ``hash_bits`` shortens the block hash, which
+    costs time and never changes the result.
     """
     rows = inner(docs, id_col, text_col)
     body = ascii_lower(F.coalesce(own(text_col), F.lit("")))
@@ -100,14 +100,24 @@ def exact_duplicates(
         "row_hash", "row_id", F.size("cut").alias("blocks"), F.posexplode("cut").alias("pos", "block")
     ).withColumn("hash", F.shiftright(F.xxhash64("block"), 64 - hash_bits))
     texts = stored(name_texts(pieces).distinct(), "text-names")
+    repeats = rows.groupBy("row_hash", own(id_col).alias("row_id")).agg(F.count("*").alias("rows"))
+    same = (texts["row_hash"] == repeats["row_hash"]) & texts["row_id"].eqNullSafe(repeats["row_id"])
+    of_id = texts.join(repeats, same).groupBy("blocks", "name", texts["row_id"]).agg(F.sum("rows").alias("rows"))
     groups = stored(
-        texts.groupBy("blocks", "name").agg(F.max("row_id").alias("keep_id"), F.count("*").alias("group_size")),
+        of_id.groupBy("blocks", "name").agg(F.max(F.struct("row_id", "rows")).alias("top"), F.sum("rows").alias("group_size"))
+        .select("blocks", "name", "group_size", F.col("top.row_id").alias("keep_id"), F.col("top.rows").alias("tied")),
         "text-groups",
     )
-    found = texts.join(groups, ["blocks", "name"]).select("row_hash", "row_id", "keep_id", "group_size")
-    return outer(
-        rows.join(found, same_row(rows, found, id_col)),
-        docs.columns,
-        {"keep_id": F.col("keep_id"), "group_size": F.col("group_size"),
-         "kept": own(id_col).eqNullSafe(F.col("keep_id"))},
-    )
+    found = texts.join(groups, ["blocks", "name"])
+    judged = rows.join(found, same_row(rows, found, id_col)).withColumn("best", own(id_col).eqNullSafe(F.col("keep_id")))
+    results = {c: F.col(c) for c in ("keep_id", "group_size", "kept")}
+    if groups.filter("tied > 1").isEmpty():
+        return outer(judged.withColumn("kept", F.col("best")), docs.columns, results)
+    tied = F.col("best") & (F.col("tied") > 1)
+    equal = stored(
+        judged.filter(tied).select(*[own(c) for c in docs.columns], "blocks", "name", "keep_id", "group_size",
+                                   F.monotonically_increasing_id().alias("row")), "rows-with-equal-ids")
+    first = stored(equal.groupBy("blocks", "name").agg(F.min("row").alias("first")), "first-rows")
+    settled = equal.join(first, ["blocks", "name"]).withColumn("kept", F.col("row") == F.col("first"))
+    return outer(judged.filter(~tied).withColumn("kept", F.col("best")), docs.columns, results).unionByName(
+        outer(settled, docs.columns, results))

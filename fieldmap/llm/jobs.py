@@ -103,12 +103,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: size, its source's size and target, words taken, and its first row in training order."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text")).select(
-        "doc_id", "size", "source_size", "target", "due")
-    reads = numbered(mixed.select("doc_id", "size", F.explode("due").alias("due")), ["due", "doc_id"], "row", "training-rows")
-    taken = reads.groupBy(F.col("doc_id").alias("id")).agg(F.sum("size").alias("taken"), F.min("row").alias("first_row"))
-    return mixed.join(taken, mixed["doc_id"].eqNullSafe(taken["id"]), "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_row")
+    mixed = stored(
+        mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+        .select("doc_id", "size", "source_size", "target", "due", F.monotonically_increasing_id().alias("key")),
+        "source-mix")
+    reads = numbered(mixed.select("doc_id", "key", F.explode("due").alias("due")), ["due", "doc_id", "key"], "row", "training-rows")
+    first = reads.groupBy("key").agg(F.min("row").alias("first_row"))
+    return mixed.join(first, "key", "left").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("due")).alias("taken"), "first_row")
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

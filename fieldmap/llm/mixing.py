@@ -78,14 +78,14 @@ def mix_sources(
     sized = stored(
         rows.select("row_hash", own(id_col).alias("row_id"), own(source_col).alias("source"),
                     F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-        .distinct()
+        .groupBy("row_hash", "row_id", "source", "size").agg((F.col("size") * F.count("*")).alias("words"))
         .withColumn("place", F.xxhash64(F.lit(seed), "row_hash", "row_id")),
         "document-sizes",
     )
     order = Window.orderBy(F.col("source").asc_nulls_last())
     sources = stored(
         source_targets(
-            sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+            sized.groupBy("source").agg(F.sum("words").alias("source_size"))
             .withColumn("source_no", F.row_number().over(order)),
             weights, share, most,
         ).withColumn("start", F.get(F.array(*[F.lit(float(s)) for s in starts]),
@@ -94,12 +94,12 @@ def mix_sources(
     )
     known = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source").withColumn(
         "stretch", F.floor((F.col("place") / 2.0**64 + 0.5) * stretches).cast("int"))
-    sums = stored(known.groupBy("source_no", "stretch").agg(F.sum("size").alias("words")), "stretch-sums")
+    sums = stored(known.groupBy("source_no", "stretch").agg(F.sum("words").alias("words")), "stretch-sums")
     earlier = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("source_no", "stretch", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier"))
     within = (Window.partitionBy("source_no", "stretch").orderBy("place", "row_hash", "row_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    middle = F.col("earlier") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
+    middle = F.col("earlier") + F.coalesce(F.sum("words").over(within), F.lit(0)) + F.col("words") / 2
     rounds = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     planned = (
         known.join(sums, ["source_no", "stretch"])
@@ -120,6 +120,6 @@ def mix_sources(
                  {c: F.col(c) for c in ("size", "source_size", "target", "due")})
 
 
-def training_order(mixed: DataFrame, due: str = "due") -> DataFrame:
-    """One row per time that a document is read, ``due`` being that time, sorted by it."""
-    return mixed.withColumn(due, F.explode(due)).orderBy(due)
+def training_order(mixed: DataFrame, id_col: str = "doc_id", due: str = "due") -> DataFrame:
+    """One row per time that a document is read, ``due`` being that time, sorted by it and the id."""
+    return mixed.withColumn(due, F.explode(due)).orderBy(due, id_col)

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -67,9 +68,13 @@ def test_exact_duplicates(spark, block, bits):
 
 
 def test_exact_duplicates_with_null_and_repeated_ids(spark):
-    found = exact_duplicates(table(spark, ["a", "a", "A", "b", "b"], [None, 5, 5, 7, 7])).collect()
-    assert sorted((r.text, r.doc_id or 0, r.keep_id, r.kept) for r in found) == [
-        ("A", 5, 5, True), ("a", 0, 5, False), ("a", 5, 5, True), ("b", 7, 7, True), ("b", 7, 7, True)]
+    found = exact_duplicates(table(spark, ["a", "a", "A", "b", "b", None, ""], [None, 5, 5, 7, 7, None, None])).collect()
+    groups = defaultdict(list)
+    for r in found:
+        groups[(r.text or "").lower()].append((r.doc_id, r.keep_id, r.group_size, r.kept))
+    kept = {text: [r for r in rows if r[3]] for text, rows in groups.items()}
+    assert kept == {"a": [(5, 5, 3, True)], "b": [(7, 7, 2, True)], "": [(None, None, 2, True)]}
+    assert {text: len(rows) for text, rows in groups.items()} == {"a": 3, "b": 2, "": 2}
 
 
 def test_common_lines(spark):
@@ -279,6 +284,41 @@ def test_benchmark_items_with_repeated_and_null_ids_are_all_found(spark):
         assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {n: [i] for n, i in enumerate(ids)}
 
 
+def test_copies_of_benchmark_items_in_other_typography(spark):
+    texts = ["“Don’t go – yet”, she said, “it’s half past nine o’clock.”", "私は猫である。名前はまだ無い。どこで生れたか。", "他们昨天在北京的公园里散步，天气很好。",
+             "ประเทศไทยเป็นประเทศที่สวยงาม", "Le cœur a ses raisons que la raison ne connaît point : « voilà »"]
+    changed = [
+        lambda t: t, lambda t: t.replace(" ", "\u00a0"), lambda t: t.replace("’", "'").replace("“", '"').replace("”", '"').replace("–", "-"),
+        lambda t: unicodedata.normalize("NFD", t), lambda t: t.replace("a", "a\u00ad").replace("的", "的\u200b"),
+        lambda t: t.replace("。", " ").replace("，", ", ").replace("œ", "œ")]
+    docs = [(10 * i + k, f"{'前' * 3} so: {change(t)} – {'後' * 3}") for i, t in enumerate(texts) for k, change in enumerate(changed)]
+    bench = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), bench)
+    assert {(r.doc_id, tuple(x.item_id for x in r.leaks)) for r in found.collect()} == {(d, (d // 10,)) for d, _ in docs}
+
+
+def test_benchmark_search_equals_a_comparison_at_every_word(spark):
+    rng = random.Random(13)
+    letters = ["a", "b", "é", "É", "日", "本", "c’d", "e–f"]
+    text = lambda n: " ".join(rng.choices(letters, k=n))
+    items = [(i, text(rng.randint(8, 14))) for i in range(12)]
+    docs = [(i, text(rng.randint(0, 60))) for i in range(150)] + [(None, items[3][1]), (None, None), (5, items[4][1])]
+    split = lambda t: re.findall("[abcdefé]|日|本", (t or "").lower())
+    want = set()
+    for i, doc in docs:
+        words = split(doc)
+        for k, item in items:
+            part = split(item)
+            same = max((sum(a == b for a, b in zip(words[s:], part)) for s in range(len(words))), default=0)
+            if same >= 0.9 * len(part):
+                want.add((i, doc, k, same))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for size in (32 << 20, 60):
+        found = benchmark_matches(frame, spark.createDataFrame(items, "item_id long, text string"), similarity=0.9, pass_bytes=size)
+        assert {(r.doc_id, r.text, x.item_id, x.n_same) for r in found.collect() for x in r.leaks} == want
+        assert found.count() == len(docs)
+
+
 def test_archive_gives_back_every_page(spark):
     pages = [(1, "http://www.b.example/x?q=1", "<p>\r\n\r\nä</p>"), (2, "http://a.example:80/", "same"), (3, None, "same"),
              (4, "not a url\n\"", None), (5, "http://[bad", ""), (6, "http://a.example:80/", "same"), (7, "", " " * 9000)]
@@ -322,6 +362,7 @@ def test_classifier_rejects_bad_texts_and_keeps_good_ones(spark):
 
 @pytest.mark.parametrize("operator", [
     exact_duplicates, drop_common_lines, near_duplicates, shard_documents, mix_sources,
+    lambda d: benchmark_matches(d, d.select(F.col("doc_id").alias("item_id"), "text")),
     lambda d: rate_documents(d, train(d, d.sparkSession.createDataFrame([], "doc_id long, quality int, toxic int")))])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
