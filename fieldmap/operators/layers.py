@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldmap.functions import geometry as G
 from fieldmap.functions.classes import class_name, fill_unclassified
-from fieldmap.session import work_partitions
 
 
 class LayerError(ValueError):
@@ -15,17 +14,17 @@ class LayerError(ValueError):
 
 
 def spread_layer(parcels: DataFrame) -> DataFrame:
-    """Spread layer rows over the cluster before per-geometry work.
+    """Even out the layer's partitions before work that weighs more than its bytes.
 
-    Decoding and exploding edges multiply the work of each row, which adaptive
-    execution can't see, so the rows are dealt by their unique ``field_seq``.
+    The number of partitions follows from the layer's size, whatever files it came
+    in: adaptive execution splits and joins them.
     """
-    return parcels.repartition(work_partitions(parcels.sparkSession), "field_seq")
+    return parcels.hint("rebalance")
 
 
 def decode_layer(parcels: DataFrame) -> DataFrame:
     """Add the decoded ``geom`` struct; every other column is kept."""
-    return spread_layer(parcels).withColumn("geom", G.decode("geometry"))
+    return parcels.withColumn("geom", G.decode("geometry"))
 
 
 def layer_crs(parcels: DataFrame) -> str | None:
@@ -65,9 +64,9 @@ def parcel_bounds(decoded: DataFrame) -> DataFrame:
     )
 
 
-def layer_bounds(decoded: DataFrame) -> DataFrame:
-    """One row: the extent of every non-empty geometry and how many contributed."""
-    return parcel_bounds(decoded).agg(
+def extent(boxes: DataFrame) -> DataFrame:
+    """One row: the extent of all boxes and their number."""
+    return boxes.agg(
         F.min("xmin").alias("xmin"),
         F.min("ymin").alias("ymin"),
         F.max("xmax").alias("xmax"),
@@ -76,6 +75,11 @@ def layer_bounds(decoded: DataFrame) -> DataFrame:
     )
 
 
+def layer_bounds(decoded: DataFrame) -> DataFrame:
+    """One row: the extent of every non-empty geometry and how many contributed."""
+    return extent(parcel_bounds(decoded))
+
+
 def area_check(decoded: DataFrame) -> DataFrame:
     """Planar area in hectares against the declared area."""
     area = (G.planar_area(F.col("geom")) / 10000.0).alias("geom_area_ha")

@@ -6,11 +6,10 @@ them.  The raster map burns the classified parcels at 10 CRS units per
 pixel, later parcels (larger ``field_seq``) on top and class 0 included,
 into a north-up grid anchored at the layer's north-west corner.
 
-Scale notes: the extent is a partial-and-final aggregate over the parcels
-and the grid is one collected row; rasterization shuffles column spans per
-``(parcel row, pixel row)``, pixels are only materialised for jobs that
-report on them, and the burn is one hash aggregate per pixel with map-side
-combine.
+Scale notes: the decoded layer is written once with the box of every
+geometry, so the extent is an aggregate over four numbers a row; parcels
+become column spans where they are read, spans are swept per pixel row and
+tile, and pixels are only made for jobs that return them.
 """
 
 from __future__ import annotations
@@ -178,17 +177,23 @@ def crop_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cover_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, R.Grid]:
-    """Parcel rows with at least one vertex, decoded once and written, and the grid.
+    """Parcel rows with at least one vertex, decoded once and written with their boxes, and the grid."""
+    parcels = tables.read_parcels(spark, data_dir)
+    return _located(parcels.select("field_seq", "field_id", "geometry"), L.layer_crs(parcels))
+
+
+def _located(layer: DataFrame, crs: str | None) -> tuple[DataFrame, R.Grid]:
+    """The rows of a layer that have a vertex, with ``geom`` in place of ``geometry``, and the grid.
 
-    The extent and the spans both read the written decoded layer, so each
-    geometry passes through the Python decoder once per job.
+    They are written with the box of each geometry.  The extent reads only the
+    boxes and the spans only the rings, so each geometry is decoded once.
     """
-    parcels = tables.read_parcels(spark, data_dir)
-    crs = L.layer_crs(parcels)
-    decoded = L.decode_layer(parcels).where(G.has_vertices(F.col("geom"))).select("field_seq", "field_id", "geom")
-    present = materialize(decoded)
-    grid = layer_grid(spark, present, crs)
-    return present, grid
+    decoded = L.decode_layer(L.spread_layer(layer)).where(G.has_vertices(F.col("geom"))).drop("geometry")
+    sides = dict(zip(("xmin", "ymin", "xmax", "ymax"), G.bounds(F.col("geom"))))
+    path = f"{job_dir(layer.sparkSession, 'located_layer')}/parcels"
+    writers.write_table(decoded.withColumns(sides), path)
+    written = layer.sparkSession.read.parquet(path)
+    return written.drop(*sides), R.grid_from_bounds(L.extent(written).first(), crs=crs)
 
 
 def field_pixel_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,11 +205,11 @@ def field_pixel_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_visible_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covered pixels per parcel row, and those still visible under later rows."""
     present, grid = _cover_setup(spark, data_dir)
-    spans = materialize(R.row_spans(present, grid, ["field_seq", "field_id"]))
-    covered = spans.groupBy("field_seq").agg(F.sum(F.col("c1") - F.col("c0") + 1).alias("n_covered"))
-    cells = R.span_cells(spans, ["field_seq"])
-    top = cells.groupBy("row", "col").agg(F.max("field_seq").alias("field_seq"))
-    visible = top.groupBy("field_seq").agg(F.count("*").alias("n_visible"))
+    spans = R.row_spans(present, grid, ["field_seq", "field_id"])
+    pixels = F.sum(F.col("c1") - F.col("c0") + 1)
+    covered = spans.groupBy("field_seq").agg(pixels.alias("n_covered"))
+    top = R.visible_tile_spans(R.tile_spans(spans, ["field_seq"]).withColumn("class", F.lit(0)))
+    visible = top.groupBy("field_seq").agg(pixels.alias("n_visible"))
     return (
         present.select("field_seq", "field_id")
         .join(covered, "field_seq", "left")
@@ -260,36 +265,35 @@ def decoded_tile_spans(decoded: DataFrame, grid: R.Grid) -> DataFrame:
 
 
 def classified_geoms(present: DataFrame, predictions: DataFrame) -> DataFrame:
-    """``field_seq, class, geom`` of decoded parcel rows, class 0 when unscored.
-
-    The same join as the vector map.  The rows are then spread by ``field_seq``,
-    which is unique, because cutting a geometry into spans multiplies its row.
-    """
-    joined = L.spread_layer(L.attach_classes(present, predictions))
-    return joined.select("field_seq", "class", "geom")
+    """``field_seq, class, geom`` of decoded parcel rows, class 0 when unscored; the same join as the vector map."""
+    return L.attach_classes(present, predictions).select("field_seq", "class", "geom")
 
 
 def _raster_spans(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, R.Grid]:
-    """Write the tile-cut spans of the classified layer under ``path``; return them and the grid.
+    """Write the visible spans of the classified layer under ``path``; return them and the grid.
 
-    The layer is decoded once (extent and spans read the same written
-    copy) and scored once; the tile writer and the pixel table both read
-    the written spans.
+    The layer is decoded, scored and swept once; the tile writer and the pixel
+    table both read the written spans.
     """
     present, grid = _cover_setup(spark, data_dir)
     geoms = classified_geoms(present, tuned_predictions(spark, data_dir))
-    writers.write_table(decoded_tile_spans(geoms, grid), f"{path}/spans")
-    spans = spark.read.parquet(f"{path}/spans")
+    return _write_visible(decoded_tile_spans(geoms, grid), f"{path}/spans"), grid
+
+
+def _write_visible(tspans: DataFrame, path: str) -> DataFrame:
+    """The visible spans of tile-cut spans, written and read back."""
+    writers.write_table(R.visible_tile_spans(tspans), path)
+    spans = tspans.sparkSession.read.parquet(path)
     R.check_classes(spans)
-    return spans, grid
+    return spans
 
 
 def raster_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Touched pixels and their class; writes the tiles, palette and manifest."""
     path = output_dir or job_dir(spark, "raster_crop_map")
     spans, grid = _raster_spans(spark, data_dir, path)
-    writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
-    pixels = R.burn_tile_spans(spans)
+    writers.write_raster_tiles(spans, grid, f"{path}/raster", palette_rgb())
+    pixels = R.span_cells(spans, ["class"])
     return pixels.select(F.col("row").cast("bigint"), F.col("col").cast("bigint"), F.col("class").cast("int"))
 
 
@@ -301,7 +305,7 @@ def raster_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     path = output_dir or job_dir(spark, "raster_tiles")
     spans, grid = _raster_spans(spark, data_dir, path)
-    written = writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
+    written = writers.write_raster_tiles(spans, grid, f"{path}/raster", palette_rgb())
     return written.select("tile_row", "tile_col", "height", "width", "n_nonzero")
 
 
@@ -319,7 +323,7 @@ def raster_tile_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     path = output_dir or job_dir(spark, "raster_tile_files")
     spans, grid = _raster_spans(spark, data_dir, path)
-    written = writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
+    written = writers.write_raster_tiles(spans, grid, f"{path}/raster", palette_rgb())
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -343,8 +347,8 @@ def raster_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixels and hectares per class over the whole grid, nodata included."""
     present, grid = _cover_setup(spark, data_dir)
     geoms = classified_geoms(present, tuned_predictions(spark, data_dir))
-    burned = R.burn_tile_spans(decoded_tile_spans(geoms, grid))
-    return R.class_histogram(burned.select("row", "col", "class"), grid)
+    visible = R.visible_tile_spans(decoded_tile_spans(geoms, grid))
+    return R.class_histogram(visible.select("class", (F.col("c1") - F.col("c0") + 1).alias("n")), grid)
 
 
 SUMMARY_SCHEMA = T.StructType(
@@ -370,18 +374,10 @@ def geospatial_crop_maps(spark: SparkSession, data_dir: str, output_dir: str | N
     writers.write_table(layer.select("field_id", "field_seq", "class", "class_name", "geometry"), f"{path}/map_rows")
     map_rows = spark.read.parquet(f"{path}/map_rows")
     writers.write_vector_layer(map_rows.select("field_id", "class_name", "geometry"), f"{path}/vector", crs)
-    # Every parcel row is a map row, so the map rows give the layer's extent;
-    # they are decoded once for the extent and the spans.
-    decoded = materialize(
-        map_rows.select("field_seq", "field_id", "class", G.decode("geometry").alias("geom")).where(
-            G.has_vertices(F.col("geom"))
-        )
-    )
-    grid = layer_grid(spark, decoded, crs)
-    writers.write_table(decoded_tile_spans(decoded, grid), f"{path}/spans")
-    spans = spark.read.parquet(f"{path}/spans")
-    R.check_classes(spans)
-    tiles = writers.write_raster_tiles_from_spans(spans, grid, f"{path}/raster", palette_rgb())
+    # Every parcel row is a map row, so the map rows give the layer's extent.
+    located, grid = _located(map_rows.select("field_seq", "class", "geometry"), crs)
+    spans = _write_visible(decoded_tile_spans(located, grid), f"{path}/spans")
+    tiles = writers.write_raster_tiles(spans, grid, f"{path}/raster", palette_rgb())
     n_scored = predictions.count()
     map_counts = map_rows.agg(
         F.count("*").alias("n"), F.count(F.when(F.col("class") == 0, 1)).alias("n0")

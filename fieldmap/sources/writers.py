@@ -11,13 +11,12 @@ from __future__ import annotations
 import json
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldmap.session import work_partitions
-
 PREDICTION_SCHEMA = T.StructType(
     [T.StructField("field_id", T.LongType(), True), T.StructField("class_name", T.StringType(), True)]
 )
@@ -161,7 +160,8 @@ def _tile_painter(grid, base: str, palette, compression: str, tile_size: int, fi
             palette,
             compression=compression,
         )
-        name = f"{base}/tiles/tile_r{tr:06d}_c{tc:06d}.tif"
+        # A task that runs twice writes two files; the manifest names the one that counts.
+        name = f"{base}/tiles/tile_r{tr:06d}_c{tc:06d}_{uuid.uuid4().hex[:12]}.tif"
         write_bytes_file(name, data)
         return pd.DataFrame(
             {
@@ -205,39 +205,40 @@ def write_raster_tiles_from_spans(
 ) -> DataFrame:
     """Write tiles straight from tile-cut spans (``tile_row, tile_col, row, c0, c1, field_seq, class``).
 
-    Each tile task paints its spans in ``field_seq`` order, so later parcels
-    end on top, and of a parcel's classes the largest; no pixel is ever
+    Later parcels end on top, and of a parcel's classes the largest.  A tile's task
+    gets only what stays visible, at most 65,536 spans, and no pixel is ever
     materialised outside the tile array.  Tiles without spans are written too.
 
     The manifest is written by the same job, so Spark commits it only after
     every tile task has succeeded; ``raster.json`` with the grid, CRS and
     palette follows.  Returns the manifest as read back.
     """
-    import numpy as np
+    from fieldmap.operators.raster import visible_tile_spans
+
+    return write_raster_tiles(visible_tile_spans(tspans), grid, path, palette, compression, tile_size)
 
+
+def write_raster_tiles(
+    visible: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256
+) -> DataFrame:
+    """Like :func:`write_raster_tiles_from_spans`, from spans without overlaps."""
     from fieldmap.operators.raster import all_tiles
     from fieldmap.sources.geotiff import epsg_code
 
     epsg_code(grid.crs)  # a CRS that tiles can't record fails before any work
 
     def fill(tile, touched, pdf, r0, c0):
-        ordered = pdf.sort_values(["field_seq", "class"])
-        rows = ordered["row"].to_numpy() - r0
-        lo = ordered["c0"].to_numpy() - c0
-        hi = ordered["c1"].to_numpy() - c0 + 1
-        values = ordered["class"].to_numpy().astype(np.uint8)
-        for r, a, b, v in zip(rows, lo, hi, values):
+        for r, a, b, v in zip(pdf["row"] - r0, pdf["c0"] - c0, pdf["c1"] - c0 + 1, pdf["class"]):
             tile[r, a:b] = v
             touched[r, a:b] = True
 
     base = path.rstrip("/")
-    cols = tspans.select("tile_row", "tile_col", "row", "c0", "c1", "field_seq", F.col("class").cast("int").alias("class"))
+    cols = visible.select("tile_row", "tile_col", "row", "c0", "c1", F.col("class").cast("int").alias("class"))
     # An empty span for every tile of the grid, so that each tile has a group.
     west = F.col("tile_col").cast("long") * tile_size
-    every = all_tiles(tspans.sparkSession, grid, tile_size).select(
+    every = all_tiles(visible.sparkSession, grid, tile_size).select(
         "tile_row", "tile_col", (F.col("tile_row").cast("long") * tile_size).alias("row"),
-        west.alias("c0"), (west - 1).alias("c1"), F.lit(0).cast("long").alias("field_seq"), F.lit(0).alias("class"))
+        west.alias("c0"), (west - 1).alias("c1"), F.lit(0).alias("class"))
     paint = _tile_painter(grid, base, palette, compression, tile_size, fill)
-    by_tile = cols.unionByName(every).repartition(work_partitions(cols.sparkSession), "tile_row", "tile_col")
-    manifest = by_tile.groupBy("tile_row", "tile_col").applyInPandas(paint, MANIFEST_SCHEMA)
-    return _finish_raster(tspans.sparkSession, manifest, grid, base, palette, compression, tile_size)
+    manifest = cols.unionByName(every).groupBy("tile_row", "tile_col").applyInPandas(paint, MANIFEST_SCHEMA)
+    return _finish_raster(visible.sparkSession, manifest, grid, base, palette, compression, tile_size)
