@@ -10,27 +10,29 @@ swing (negative for bands that drop while the crop grows, such as red).
 ``end_of_growth`` is the day after ``A`` where the senescence term has run
 90 percent of its course, ``A + ln(9) / mA``.
 
-Given ``S, mS, A, mA`` the curve is linear in ``base`` and ``amp``, so the
-fit searches a grid of the four shape parameters (coarse, then a finer grid
-around the best), solving the two linear ones by least squares for every
-grid point at once with numpy.  Observations are first reduced to one
-median per field, band and day by Spark, so a fitting group holds at most
-one point per day of the season however many observations a field has.
+All series of a batch are fitted together.  Given ``S, mS, A, mA`` the curve is
+linear in ``base`` and ``amp``, so every series starts from the best point of a
+coarse grid of shapes, found with a few matrix products.  From there non-linear
+least squares (Levenberg-Marquardt) moves all six parameters.  Observations are
+first reduced to one median per field, band and day by Spark, so a series has at
+most one point per day of the season however many observations a field has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldmap.session import work_partitions
-
 MONTHS = tuple(range(4, 11))
 MIN_POINTS = 6
 LN9 = float(np.log(9.0))
+#: Days from green-up to senescence at least.
+LEAST_SEASON = 20.0
 
 FIT_SCHEMA = T.StructType(
     [
@@ -54,47 +56,75 @@ def double_logistic(t: np.ndarray, base, amp, s, ms, a, ma) -> np.ndarray:
     return base + amp * (1.0 / (1.0 + np.exp(-ms * (t - s))) - 1.0 / (1.0 + np.exp(-ma * (t - a))))
 
 
-def _grid(s_vals, a_vals, ms_vals, ma_vals) -> np.ndarray:
-    g = np.array(np.meshgrid(s_vals, a_vals, ms_vals, ma_vals, indexing="ij")).reshape(4, -1).T
-    return g[g[:, 1] > g[:, 0] + 10]
+def _shapes() -> tuple[np.ndarray, np.ndarray]:
+    """(S, mS, A, mA) of the starting grid, and their curves over the days of a year without base and amplitude."""
+    grid = np.array(np.meshgrid(np.arange(80, 251, 10.0), [0.04, 0.12], np.arange(120, 321, 10.0), [0.04, 0.12])).reshape(4, -1).T
+    grid = grid[grid[:, 2] >= grid[:, 0] + LEAST_SEASON]
+    s, ms, a, ma = grid.T[:, :, None]
+    return grid, double_logistic(np.arange(1.0, 367.0), 0.0, 1.0, s, ms, a, ma)
+
+
+def starting_values(t: np.ndarray, y: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """For each series (base, amp, S, mS, A, mA) of the grid's best curve; ``real`` tells points from padding."""
+    grid, curve = _shapes()
+    # Days by series: sums over a series' points become products with the curves.
+    row, day = np.nonzero(real)[0], t[real].astype(int) - 1
+    there, value = np.zeros((len(t), 366)), np.zeros((len(t), 366))
+    there[row, day], value[row, day] = 1.0, y[real]
+    n, sy, syy = there.sum(1)[:, None], value.sum(1)[:, None], (value**2).sum(1)[:, None]
+    sx, sxx, sxy = there @ curve.T, there @ (curve**2).T, value @ curve.T
+    spread = n * sxx - sx**2
+    amp = np.where(spread > 1e-9, (n * sxy - sx * sy) / np.where(spread > 1e-9, spread, 1), 0.0)
+    base = (sy - amp * sx) / n
+    left = syy - base * sy - amp * sxy
+    best = left.argmin(1)
+    at = np.arange(len(t)), best
+    return np.column_stack([base[at], amp[at], grid[best]])
 
 
-def _solve(t: np.ndarray, y: np.ndarray, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Least-squares ``base, amp`` and the residual sum for every grid row."""
-    s, a, ms, ma = grid[:, 0:1], grid[:, 1:2], grid[:, 2:3], grid[:, 3:4]
-    shape = 1.0 / (1.0 + np.exp(-ms * (t - s))) - 1.0 / (1.0 + np.exp(-ma * (t - a)))  # (G, n)
-    n = t.shape[0]
-    sx = shape.sum(axis=1)
-    sxx = (shape * shape).sum(axis=1)
-    sy = y.sum()
-    sxy = shape @ y
-    det = n * sxx - sx * sx
-    safe = np.where(np.abs(det) < 1e-12, np.nan, det)
-    amp = (n * sxy - sx * sy) / safe
-    base = (sy - amp * sx) / n
-    resid = ((base[:, None] + amp[:, None] * shape - y) ** 2).sum(axis=1)
-    return base, amp, np.where(np.isnan(resid), np.inf, resid)
-
-
-def fit_series(t: np.ndarray, y: np.ndarray) -> tuple[float, ...] | None:
-    """Best ``(base, amp, S, mS, A, mA, rmse)`` for one series, or None if too short."""
-    if len(t) < MIN_POINTS:
-        return None
-    coarse = _grid(np.arange(90, 231, 10.0), np.arange(150, 311, 10.0), [0.05, 0.15], [0.05, 0.15])
-    base, amp, resid = _solve(t, y, coarse)
-    i = int(np.argmin(resid))
-    s0, a0, ms0, ma0 = coarse[i]
-    fine = _grid(
-        s0 + np.arange(-6, 7, 3.0), a0 + np.arange(-6, 7, 3.0),
-        ms0 * np.array([0.6, 1.0, 1.6]), ma0 * np.array([0.6, 1.0, 1.6]),
-    )
-    fine = np.vstack([fine, coarse[i : i + 1]])
-    base, amp, resid = _solve(t, y, fine)
-    j = int(np.argmin(resid))
-    if not np.isfinite(resid[j]):
-        return None
-    s, a, ms, ma = fine[j]
-    return float(base[j]), float(amp[j]), float(s), float(ms), float(a), float(ma), float(np.sqrt(resid[j] / len(t)))
+def fit_series(t: np.ndarray, y: np.ndarray, real: np.ndarray, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
+    """(parameters, RMSE) of the best curves for series padded to one length.
+
+    Parameters are base, amp, S, mS, A and mA.  The rates move on a logarithmic
+    scale, and all stay within what a season allows.
+    """
+    p = starting_values(t, y, real)
+    p[:, [3, 5]] = np.log(p[:, [3, 5]])
+    swing = np.where(real, y, -np.inf).max(1) - np.where(real, y, np.inf).min(1)
+
+    def bounded(p: np.ndarray) -> np.ndarray:
+        p = p.copy()
+        p[:, 1] = np.clip(p[:, 1], -3 * swing, 3 * swing)
+        p[:, 2] = np.clip(p[:, 2], 60, 280)
+        p[:, 4] = np.clip(p[:, 4], p[:, 2] + LEAST_SEASON, 340)
+        p[:, [3, 5]] = np.clip(p[:, [3, 5]], np.log(0.02), np.log(0.5))
+        return p
+
+    def residuals(p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        base, amp, s, ms, a, ma = p.T[:, :, None]
+        ms, ma = np.exp(ms), np.exp(ma)
+        up, down = 1 / (1 + np.exp(-ms * (t - s))), 1 / (1 + np.exp(-ma * (t - a)))
+        slope_up, slope_down = amp * ms * up * (1 - up), amp * ma * down * (1 - down)
+        slopes = [np.ones_like(t), up - down, -slope_up, slope_up * (t - s), slope_down, -slope_down * (t - a)]
+        return np.where(real, base + amp * (up - down) - y, 0), np.where(real[..., None], np.stack(slopes, 2), 0)
+
+    p = bounded(p)
+    error, slopes = residuals(p)
+    total, damping = (error**2).sum(1), np.full(len(t), 1e-2)
+    for _ in range(steps):
+        square = np.einsum("npi,npj->nij", slopes, slopes)
+        scale = np.einsum("nii->ni", square) * damping[:, None] + 1e-12
+        step = np.linalg.solve(square + scale[:, :, None] * np.eye(6), np.einsum("npi,np->ni", slopes, error)[..., None])[..., 0]
+        new = bounded(p - step)
+        new_error, new_slopes = residuals(new)
+        new_total = (new_error**2).sum(1)
+        better = new_total < total
+        if not (better & (total - new_total > 1e-9 * total)).any() and damping.min() > 1:
+            break
+        p[better], error[better], slopes[better], total[better] = new[better], new_error[better], new_slopes[better], new_total[better]
+        damping = np.clip(np.where(better, damping / 4, damping * 4), 1e-9, 1e6)
+    p[:, [3, 5]] = np.exp(p[:, [3, 5]])
+    return p, np.sqrt(total / real.sum(1))
 
 
 def _month_days(year: int = 2024) -> dict[int, np.ndarray]:
@@ -105,31 +135,28 @@ def _month_days(year: int = 2024) -> dict[int, np.ndarray]:
 MONTH_DAYS = _month_days()
 
 
-def _fit_row(field_id: int, band: str, t: np.ndarray, y: np.ndarray) -> dict:
-    row = {"field_id": int(field_id), "band": str(band), "n_points": len(t)}
-    fit = fit_series(t, y)
-    if fit is None:
-        row.update({f.name: None for f in FIT_SCHEMA.fields[3:]})
-        return row
-    base, amp, s, ms, a, ma, rmse = fit
-    row.update(
-        {"base": base, "amplitude": amp, "S": s, "mS": ms, "A": a, "mA": ma,
-         "end_of_growth": a + LN9 / ma, "rmse": rmse}
-    )
-    for m, days in MONTH_DAYS.items():
-        row[f"fitted_{m}"] = float(np.median(double_logistic(days, base, amp, s, ms, a, ma)))
-    return row
-
-
-def fit_batches(batches):
+def fit_batches(batches: Iterator[pd.DataFrame], most: int = 2000) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: each input row is one whole series (``doys``, ``values``)."""
-    columns = [f.name for f in FIT_SCHEMA.fields]
-    for pdf in batches:
-        rows = [
-            _fit_row(fid, band, np.asarray(t, dtype=np.float64), np.asarray(v, dtype=np.float64))
-            for fid, band, t, v in zip(pdf["field_id"], pdf["band"], pdf["doys"], pdf["values"])
-        ]
-        yield pd.DataFrame(rows, columns=columns)
+    for batch in batches:
+        for at in range(0, len(batch), most):
+            yield _fit(batch.iloc[at: at + most])
+
+
+def _fit(series: pd.DataFrame) -> pd.DataFrame:
+    n = series["doys"].map(len).to_numpy()
+    out = pd.DataFrame({"field_id": series["field_id"], "band": series["band"], "n_points": n}).reset_index(drop=True)
+    out = out.reindex(columns=[f.name for f in FIT_SCHEMA.fields]).astype({f.name: float for f in FIT_SCHEMA.fields[3:]})
+    long = np.flatnonzero(n >= MIN_POINTS)
+    if len(long):
+        real = np.arange(n[long].max()) < n[long][:, None]
+        t, y = np.ones(real.shape), np.zeros(real.shape)
+        t[real] = np.concatenate(series["doys"].iloc[long].to_list())
+        y[real] = np.concatenate(series["values"].iloc[long].to_list())
+        p, rmse = fit_series(t, y, real)
+        fitted = [np.median(double_logistic(days, *p.T[:, :, None]), axis=1) for days in MONTH_DAYS.values()]
+        columns = ["base", "amplitude", "S", "mS", "A", "mA", "end_of_growth", "rmse", *(f"fitted_{m}" for m in MONTHS)]
+        out.loc[long, columns] = np.column_stack([p, p[:, 4] + LN9 / p[:, 5], rmse, *fitted])
+    return out.astype(object).where(out.notna(), None)
 
 
 def daily_points(long: DataFrame) -> DataFrame:
@@ -145,14 +172,9 @@ def fit_curves(points: DataFrame) -> DataFrame:
     """Fit every ``(field_id, band)`` series of ``field_id, band, doy, value`` points.
 
     Spark gathers each series into one row (at most one point per day, so
-    at most 366), and every Arrow batch of series is fitted in one call.
-    The fit is CPU-bound, so the one shuffle has an explicit partition count
-    of at least twice the cluster's cores, which adaptive execution keeps
-    instead of folding small inputs into a few tasks.
+    at most 366), and every Arrow batch of series is fitted together.
     """
-    series = points.repartition(work_partitions(points.sparkSession), "field_id", "band").groupBy("field_id", "band").agg(
-        F.array_sort(F.collect_list(F.struct("doy", "value"))).alias("pts")
-    )
+    series = points.groupBy("field_id", "band").agg(F.array_sort(F.collect_list(F.struct("doy", "value"))).alias("pts"))
     return series.select(
         "field_id", "band", F.col("pts.doy").alias("doys"), F.col("pts.value").alias("values")
     ).mapInPandas(fit_batches, FIT_SCHEMA)

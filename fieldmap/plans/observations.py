@@ -10,6 +10,9 @@ the hot tile (a tenth of all rows) only adds partial-aggregate rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,19 +212,39 @@ def approx_fields_by_tile(spark: SparkSession, data_dir: str, lg_config_k: int =
     )
 
 
+def _difference(a: str, b: str):
+    """Normalised difference of two bands."""
+    a, b = F.col(a).cast("double"), F.col(b).cast("double")
+    return F.try_divide(a - b, a + b)
+
+
+def season_curves(spark: SparkSession, data_dir: str, bands: Sequence[str]) -> DataFrame:
+    """The fitted curves of some of the six reflectances, ``ndvi`` and ``ndre``, per field and band.
+
+    NDVI comes from red and near infrared, NDRE from the red edge and near infrared
+    of the observations that have one.  Only what the bands need is read.
+    """
+    sources = []
+    optical = {b: F.col(b).cast("double") for b in BANDS} | {"ndvi": _difference("nir", "red")}
+    wanted = [b for b in bands if b in optical]
+    if wanted:
+        needed = sorted({c for b in wanted for c in (("nir", "red") if b == "ndvi" else (b,))})
+        current = current_observations(spark, data_dir, "acquired_at", *needed)
+        sources.append(current.select("field_id", "acquired_at", *[optical[b].alias(b) for b in wanted]))
+    if "ndre" in bands:
+        rows = tables.read_table(spark, data_dir, tables.RED_EDGE_OBSERVATIONS)
+        current = latest_observations(rows.select("field_id", "scene_id", "ingested_at", "acquired_at", "nir", "red_edge"))
+        sources.append(current.select("field_id", "acquired_at", _difference("nir", "red_edge").alias("ndre")))
+    long = [s.unpivot(["field_id", "acquired_at"], s.columns[2:], "band", "value") for s in sources]
+    return PH.fit_curves(PH.daily_points(reduce(DataFrame.unionByName, long)))
+
+
 def phenology_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double-logistic season curve per field and band, with phenology parameters.
 
-    Uses the current version of every observation; bands are the six
-    reflectances and NDVI from red and near infrared.  Output: the curve
-    parameters, the fit's RMSE and the median fitted value of each month
-    April to October (``fitted_4`` .. ``fitted_10``).  Series with fewer
-    than six observed days get null parameters.
+    Uses the current version of every observation; bands are the six reflectances,
+    NDVI and NDRE.  Output: the curve parameters, the fit's RMSE and the median
+    fitted value of each month April to October (``fitted_4`` .. ``fitted_10``).
+    Series with fewer than six observed days get null parameters.
     """
-    current = current_observations(spark, data_dir, "acquired_at", *BANDS)
-    ndvi = F.try_divide(F.col("nir") - F.col("red"), F.col("nir") + F.col("red"))
-    with_ndvi = current.select(
-        "field_id", "acquired_at", *[F.col(b).cast("double").alias(b) for b in BANDS], ndvi.cast("double").alias("ndvi")
-    )
-    long = with_ndvi.unpivot(["field_id", "acquired_at"], [*BANDS, "ndvi"], "band", "value")
-    return PH.fit_curves(PH.daily_points(long))
+    return season_curves(spark, data_dir, [*BANDS, "ndvi", "ndre"])

@@ -138,19 +138,24 @@ def train_crop_classifier(
     """Train a small-profile classifier; return held-out fields with their predictions."""
     features = list(P.SMALL_PROFILE)
     examples = labelled_examples(spark, data_dir, features)
-    train = examples.where(~held_out())
+    return fit_classifier(examples, features, TRAINED_MODEL, output_dir or job_dir(spark, "train_crop_classifier"), params)[1]
+
+
+def fit_classifier(
+    examples: DataFrame, features: list[str], model_id: str, path: str, params: B.BoostParams,
+) -> tuple[M.TreeEnsemble, DataFrame]:
+    """Train on ``field_id, true_class`` and features, save model and report under ``path``, and score held-out fields."""
+    spark, train = examples.sparkSession, examples.where(~held_out())
     counts = train.groupBy("true_class").count().orderBy("true_class").collect()
     labels = [int(r["true_class"]) for r in counts]
     if not labels:
         raise ValueError("no labelled training fields")
     priors = np.asarray([r["count"] for r in counts], dtype=np.float64)
-    start = B.initial_model(TRAINED_MODEL, features, labels, priors / priors.sum())
+    start = B.initial_model(model_id, features, labels, priors / priors.sum())
     start.profile = "small"
     model, report = fit_trees(_with_positions(train, labels), start, params)
-    path = output_dir or job_dir(spark, "train_crop_classifier")
     save_model(spark, model, path)
-    test = examples.where(held_out())
-    predicted = scoring.predict(test, model).select(
+    predicted = scoring.predict(examples.where(held_out()), model).select(
         "field_id", "true_class", F.col("class").alias("predicted_class")
     )
     usual = labels[int(priors.argmax())]
@@ -158,7 +163,7 @@ def train_crop_classifier(
     report["held_out"], report["held_out_baseline"] = _held_out_accuracy(
         predicted.withColumn("usual_class", F.lit(usual)), "predicted_class", "usual_class")
     writers.write_text(spark, f"{path}/report.json", json.dumps(report))
-    return predicted
+    return model, predicted
 
 
 def finetune_crop_classifier(

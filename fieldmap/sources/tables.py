@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 FIELD_PARCELS = "field_parcels"
 FIELD_FEATURES = "field_features"
 SCENE_OBSERVATIONS = "scene_observations"
+RED_EDGE_OBSERVATIONS = "red_edge_observations"
 CLIMATE_DAILY = "climate_daily"
 CROP_LABELS = "crop_labels"
 CROP_MODELS = "crop_models"

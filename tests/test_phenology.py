@@ -21,7 +21,7 @@ def test_fit_recovers_parameters(spark):
     fits = {r["field_id"]: r for r in PH.fit_curves(points).collect()}
     for fid, (base, amp, s, ms, a, ma) in truth.items():
         f = fits[fid]
-        assert abs(f["S"] - s) <= 8 and abs(f["A"] - a) <= 8, f
+        assert abs(f["S"] - s) <= 2 and abs(f["A"] - a) <= 2, f
         assert abs(f["amplitude"] - amp) < 0.1 * abs(amp) + 0.02
         assert f["rmse"] < 0.02
         assert abs(f["fitted_7"] - np.median(PH.double_logistic(PH.MONTH_DAYS[7], base, amp, s, ms, a, ma))) < 0.03
@@ -31,3 +31,17 @@ def test_short_series_give_null_parameters(spark):
     points = spark.createDataFrame([(3, "red", 100, 0.1), (3, "red", 150, 0.2)], "field_id long, band string, doy int, value double")
     row = PH.fit_curves(points).first()
     assert row["n_points"] == 2 and row["S"] is None
+
+
+def test_exact_series_give_back_their_parameters():
+    rng = np.random.default_rng(8)
+    n = 300
+    truth = np.column_stack([rng.uniform(0, 0.2, n), rng.choice([-1, 1], n) * rng.uniform(0.1, 0.7, n), rng.uniform(90, 180, n),
+                             rng.uniform(0.04, 0.2, n), rng.uniform(215, 290, n), rng.uniform(0.04, 0.2, n)])
+    t = np.sort(rng.choice(np.arange(70, 311), (n, 40)), axis=1).astype(float)
+    keep = np.ones(t.shape, bool)
+    keep[:, 1:] = t[:, 1:] != t[:, :-1]
+    y = PH.double_logistic(t, *truth.T[:, :, None])
+    found, rmse = PH.fit_series(t, np.where(keep, y, 0), keep)
+    assert np.quantile(rmse, 0.95) < 1e-4
+    assert np.quantile(np.abs(found[:, [2, 4]] - truth[:, [2, 4]]), 0.95) < 1
