@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fieldmap.functions import geometry as G
 from fieldmap.functions.classes import class_name, fill_unclassified
 
+BOX = ("xmin", "ymin", "xmax", "ymax")
+
 
 class LayerError(ValueError):
     """The field layer cannot be used as it is."""
@@ -27,6 +29,18 @@ def decode_layer(parcels: DataFrame) -> DataFrame:
     return parcels.withColumn("geom", G.decode("geometry"))
 
 
+def store_layer(parcels: DataFrame, table: str, path: str, buckets: int = 200) -> None:
+    """Write the layer as a table that map runs join and measure without moving or decoding it again.
+
+    The rows are bucketed by ``field_id``, so that a join on it shuffles only the
+    other side, and have the box of their geometry (null where it has no vertex).
+    The table is external: its files lie under ``path``.
+    """
+    sides = dict(zip(BOX, G.bounds(F.col("geom"))))
+    boxed = decode_layer(parcels).withColumns(sides).drop("geom")
+    boxed.repartition(buckets, "field_id").write.bucketBy(buckets, "field_id").sortBy("field_id").option("path", path).saveAsTable(table)
+
+
 def layer_crs(parcels: DataFrame) -> str | None:
     """The single CRS shared by every layer row; fails when rows disagree."""
     crs = parcels.select("crs").distinct().limit(2).collect()
@@ -71,7 +85,7 @@ def extent(boxes: DataFrame) -> DataFrame:
         F.min("ymin").alias("ymin"),
         F.max("xmax").alias("xmax"),
         F.max("ymax").alias("ymax"),
-        F.count("*").alias("n_geometries"),
+        F.count("xmin").alias("n_geometries"),
     )
 
 

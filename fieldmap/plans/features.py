@@ -17,7 +17,8 @@ from fieldmap.operators import profiles as P
 from fieldmap.operators.dedupe import latest_features
 from fieldmap.plans.tabular import profile_columns
 from fieldmap.session import job_dir
-from fieldmap.sources import tables, writers
+from fieldmap.sources import tables
+from fieldmap.sources.batches import BatchTable
 
 NON_PREDICTORS = ("field_id", "area_ha", "n_obs", "extracted_at")
 NUMERIC = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
@@ -53,10 +54,11 @@ def double_columns(features: DataFrame) -> list[str]:
 def ingest_field_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Current row per field, written with every predictor; orphan rows quarantined.
 
-    Writes ``<out>/current`` (one row per field, predictors cast to double,
-    values unchanged) and ``<out>/quarantine`` (rows whose field_id is not in
-    the field layer, with a reason).  The latest extraction wins; ties are
-    broken by the full row, so a rerun yields the same table.
+    Publishes the tables ``<out>/current`` (one row per field, predictors cast to
+    double, values unchanged) and ``<out>/quarantine`` (rows whose field_id is not in
+    the field layer, with a reason); ``BatchTable(...).latest()`` reads them.  The
+    latest extraction wins; ties are broken by the full row, so a rerun into the same
+    folder yields the same table.
     """
     raw = tables.read_features(spark, data_dir)
     predictors = check_feature_schema(raw)
@@ -67,11 +69,10 @@ def ingest_field_features(spark: SparkSession, data_dir: str, output_dir: str |
     current = latest_features(features, extra={"n_copies": F.count("*")})
     current = current.withColumn("n_missing_small", P.count_missing(list(P.SMALL_PROFILE)))
     path = output_dir or job_dir(spark, "ingest_field_features")
-    writers.write_table(current, f"{path}/current")
+    back = BatchTable(spark, f"{path}/current").publish(current)
     parcel_ids = tables.read_parcels(spark, data_dir).select("field_id").where(F.col("field_id").isNotNull()).distinct()
     orphans = raw.join(parcel_ids, "field_id", "left_anti").withColumn("reason", F.lit("field_id not in field_parcels"))
-    writers.write_table(orphans, f"{path}/quarantine")
-    back = spark.read.parquet(f"{path}/current")
+    BatchTable(spark, f"{path}/quarantine").publish(orphans)
     return back.select(
         "field_id", F.col("extracted_at").cast("timestamp").alias("extracted_at"), "n_copies", "n_missing_small"
     )

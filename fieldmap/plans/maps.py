@@ -109,6 +109,22 @@ def parcel_changes_since(spark: SparkSession, data_dir: str, since: str = DEFAUL
     )
 
 
+def store_field_layer(spark: SparkSession, data_dir: str, table: str, path: str, buckets: int = 200) -> DataFrame:
+    """Store the layer once for many map runs, which then take ``layer=table``; returns it.
+
+    A run joins its classes to the stored rows where they lie, and finds the grid
+    from their boxes.
+    """
+    parcels = tables.read_parcels(spark, data_dir)
+    L.layer_crs(parcels)
+    L.store_layer(parcels, table, path, buckets)
+    return spark.table(table)
+
+
+def _parcels(spark: SparkSession, data_dir: str, layer: str | None) -> DataFrame:
+    return spark.table(layer) if layer else tables.read_parcels(spark, data_dir)
+
+
 def tuned_predictions(spark: SparkSession, data_dir: str, model_id: str = TUNED_MODEL) -> DataFrame:
     """Class of every feature row under the fine-tuned model (missing values allowed)."""
     features = tables.read_features(spark, data_dir)
@@ -126,18 +142,23 @@ def classified_layer(parcels: DataFrame, predictions: DataFrame) -> DataFrame:
     return joined.select("field_id", "field_seq", "class", "class_name", "geometry", "area_ha")
 
 
-def vector_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_id: str = TUNED_MODEL) -> DataFrame:
-    """Named crop map of every parcel; written as ``field_id, class_name, geometry``."""
-    parcels = tables.read_parcels(spark, data_dir)
+def vector_crop_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_id: str = TUNED_MODEL, layer: str | None = None,
+) -> DataFrame:
+    """Named crop map of every parcel; written as ``field_id, class_name, geometry``.
+
+    ``layer`` names a table of :func:`store_field_layer` to use for the parcels.
+    """
+    parcels = _parcels(spark, data_dir, layer)
     crs = L.layer_crs(parcels)
-    layer = classified_layer(parcels, tuned_predictions(spark, data_dir, model_id))
+    classified = classified_layer(parcels, tuned_predictions(spark, data_dir, model_id))
     path = output_dir or job_dir(spark, "vector_crop_map")
     # Scored and joined once, for the layer written and the rows returned.
     rows = f"{job_dir(spark, 'vector_crop_map')}/rows"
-    writers.write_table(layer.select("field_id", "field_seq", "class", "class_name", "geometry"), rows)
-    layer = spark.read.parquet(rows)
-    writers.write_vector_layer(layer.select("field_id", "class_name", "geometry"), path, crs)
-    return layer
+    writers.write_table(classified.select("field_id", "field_seq", "class", "class_name", "geometry"), rows)
+    written = spark.read.parquet(rows)
+    writers.write_vector_layer(written.select("field_id", "class_name", "geometry"), path, crs)
+    return written
 
 
 def styled_crop_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -185,15 +206,18 @@ def _cover_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, R.Grid]
 def _located(layer: DataFrame, crs: str | None) -> tuple[DataFrame, R.Grid]:
     """The rows of a layer that have a vertex, with ``geom`` in place of ``geometry``, and the grid.
 
-    They are written with the box of each geometry.  The extent reads only the
-    boxes and the spans only the rings, so each geometry is decoded once.
+    The grid comes from the boxes of a stored layer.  Other layers are written with
+    their boxes first: the extent then reads only these and the spans only the
+    rings, so each geometry is decoded once.
     """
+    if set(L.BOX) <= set(layer.columns):
+        grid = R.grid_from_bounds(L.extent(layer).first(), crs=crs)
+        return L.decode_layer(layer.where("xmin IS NOT NULL")).drop("geometry", *L.BOX), grid
     decoded = L.decode_layer(L.spread_layer(layer)).where(G.has_vertices(F.col("geom"))).drop("geometry")
-    sides = dict(zip(("xmin", "ymin", "xmax", "ymax"), G.bounds(F.col("geom"))))
     path = f"{job_dir(layer.sparkSession, 'located_layer')}/parcels"
-    writers.write_table(decoded.withColumns(sides), path)
+    writers.write_table(decoded.withColumns(dict(zip(L.BOX, G.bounds(F.col("geom"))))), path)
     written = layer.sparkSession.read.parquet(path)
-    return written.drop(*sides), R.grid_from_bounds(L.extent(written).first(), crs=crs)
+    return written.drop(*L.BOX), R.grid_from_bounds(L.extent(written).first(), crs=crs)
 
 
 def field_pixel_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,20 +288,17 @@ def decoded_tile_spans(decoded: DataFrame, grid: R.Grid) -> DataFrame:
     return R.tile_spans(spans, ["field_seq", "class"])
 
 
-def classified_geoms(present: DataFrame, predictions: DataFrame) -> DataFrame:
-    """``field_seq, class, geom`` of decoded parcel rows, class 0 when unscored; the same join as the vector map."""
-    return L.attach_classes(present, predictions).select("field_seq", "class", "geom")
-
-
-def _raster_spans(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, R.Grid]:
+def _raster_spans(spark: SparkSession, data_dir: str, path: str, layer: str | None = None) -> tuple[DataFrame, R.Grid]:
     """Write the visible spans of the classified layer under ``path``; return them and the grid.
 
     The layer is decoded, scored and swept once; the tile writer and the pixel
     table both read the written spans.
     """
-    present, grid = _cover_setup(spark, data_dir)
-    geoms = classified_geoms(present, tuned_predictions(spark, data_dir))
-    return _write_visible(decoded_tile_spans(geoms, grid), f"{path}/spans"), grid
+    parcels = _parcels(spark, data_dir, layer)
+    boxes = [c for c in L.BOX if c in parcels.columns]
+    located, grid = _located(parcels.select("field_seq", "field_id", "geometry", *boxes), L.layer_crs(parcels))
+    classified = L.attach_classes(located, tuned_predictions(spark, data_dir))
+    return _write_visible(decoded_tile_spans(classified, grid), f"{path}/spans"), grid
 
 
 def _write_visible(tspans: DataFrame, path: str) -> DataFrame:
@@ -288,10 +309,13 @@ def _write_visible(tspans: DataFrame, path: str) -> DataFrame:
     return spans
 
 
-def raster_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Touched pixels and their class; writes the tiles, palette and manifest."""
+def raster_crop_map(spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str | None = None) -> DataFrame:
+    """Touched pixels and their class; writes the tiles, palette and manifest.
+
+    ``layer`` names a table of :func:`store_field_layer` to use for the parcels.
+    """
     path = output_dir or job_dir(spark, "raster_crop_map")
-    spans, grid = _raster_spans(spark, data_dir, path)
+    spans, grid = _raster_spans(spark, data_dir, path, layer)
     writers.write_raster_tiles(spans, grid, f"{path}/raster", palette_rgb())
     pixels = R.span_cells(spans, ["class"])
     return pixels.select(F.col("row").cast("bigint"), F.col("col").cast("bigint"), F.col("class").cast("int"))
@@ -345,9 +369,7 @@ def raster_tile_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def raster_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixels and hectares per class over the whole grid, nodata included."""
-    present, grid = _cover_setup(spark, data_dir)
-    geoms = classified_geoms(present, tuned_predictions(spark, data_dir))
-    visible = R.visible_tile_spans(decoded_tile_spans(geoms, grid))
+    visible, grid = _raster_spans(spark, data_dir, job_dir(spark, "raster_class_histogram"))
     return R.class_histogram(visible.select("class", (F.col("c1") - F.col("c0") + 1).alias("n")), grid)
 
 

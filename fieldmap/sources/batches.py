@@ -9,6 +9,8 @@ leaves an attempt that no reader sees; running the batch again writes another.
 A batch that is complete is never written again, so a replay changes nothing.
 Readers reduce all batches to current rows.  When the batches have become many,
 write the reduced rows as the first batch of a new table and go on there.
+
+A table whose every run holds all rows (``publish``) is read from its latest run.
 """
 
 from __future__ import annotations
@@ -40,3 +42,13 @@ class BatchTable:
         batch = uuid.uuid4().hex if batch is None else str(batch)
         if batch not in self.parts():
             rows.write.parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}")
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the whole table, in a run after all others, and return them as read back."""
+        self.write(rows, max(map(int, self.parts()), default=-1) + 1)
+        return self.latest()
+
+    def latest(self) -> DataFrame:
+        """The rows of the latest complete run."""
+        parts = self.parts()
+        return self.spark.read.parquet(parts[str(max(map(int, parts)))])

@@ -105,3 +105,29 @@ def test_class_metrics_score_every_model_in_one_pass(spark, small_dir):
     assert len(nodes(plan, "ArrowEvalPython")) == 1
     scans = re.findall(r"^\(\d+\) Scan parquet.*\n(?:.*\n)*?Location: .*/(\w+)\.parquet", plan, flags=re.MULTILINE)
     assert scans.count("field_features") == 1
+
+
+def test_a_stored_layer_is_joined_and_measured_where_it_lies(spark, small_dir, tmp_path):
+    stored = maps.store_field_layer(spark, small_dir, "stored_parcels", str(tmp_path / "layer"), buckets=4)
+    before = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        layer = maps.classified_layer(stored, maps.tuned_predictions(spark, small_dir))
+        plan = formatted_plan(layer)
+        assert len(nodes(plan, "SortMergeJoin")) == len(nodes(plan, "Exchange")) == 1
+        moved = re.search(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", plan, flags=re.MULTILINE).group(1)
+        assert "class" in moved and "geometry" not in moved
+        assert "geometry" not in formatted_plan(L.extent(stored)).split("ReadSchema")[1]
+        for job in (maps.vector_crop_map, maps.raster_crop_map):
+            plain, other = job(spark, small_dir), job(spark, small_dir, layer="stored_parcels")
+            assert plain.count() == other.count() and plain.exceptAll(other).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", before)
+        spark.sql("DROP TABLE stored_parcels")  # its files stay
+
+
+def test_bounds_need_no_shuffle_of_the_layer(spark, small_dir):
+    assert not nodes(formatted_plan(maps.parcel_bounds(spark, small_dir)), "Exchange")
+    decoded = maps.decoded_parcels(spark, small_dir)
+    for exchange in re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", formatted_plan(L.layer_bounds(decoded)), flags=re.MULTILINE):
+        assert "geometry" not in exchange and "geom#" not in exchange
