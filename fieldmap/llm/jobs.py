@@ -97,8 +97,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: ratings of its text, site and section, and whether it is accepted."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
-    rated = rate_documents(docs, train(docs, read_table(spark, data_dir, "labels")))
-    return rated.drop("text")
+    return rate_documents(docs, train(docs, read_table(spark, data_dir, "labels")), keep=["doc_id", "source", "lang"])
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:

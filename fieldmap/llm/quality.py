@@ -3,11 +3,12 @@
 A linear classifier rates the text.  The mean rating of a site, and of each
 section of a site, is shrunk toward the level above it: much where a site has
 few documents, little where it has many (empirical Bayes).  A document's own
-evidence then moves the odds of its section.
+evidence then moves the odds that the other documents of its section give it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,13 +141,16 @@ def rate_documents(
     site: str = "source",
     section: str = "lang",
     threshold: float = 0.5,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``text_rating``, ``site_rating``, ``section_rating``, ``rating`` and ``accepted``.
 
     All are probabilities that a document is good: from its text alone, the
-    shrunk means of its site and its section there, and all taken together.
-    ``accepted`` holds for ratings of at least ``threshold``.  Null sites and
-    sections form groups of their own, and a null text is rated as an empty one.
+    shrunk means of the other documents of its site and of its section there, and
+    all taken together.  ``accepted`` holds for ratings of at least ``threshold``.
+    Null sites and sections form groups of their own, and a null text is rated as an
+    empty one.  The texts are read once; the columns of ``keep`` (all, unless given)
+    are stored with their evidence meanwhile.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
@@ -154,33 +158,34 @@ def rate_documents(
     def log_odds(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.zeros(0), *map(shared.value.log_odds, slices(texts))]))
 
-    rated = docs.toDF(*[f"in_{c}" for c in docs.columns]).withColumn(
-        "evidence", log_odds.asNondeterministic()(F.col(f"`in_{text_col}`")))
+    keep = docs.columns if keep is None else list(keep)
+    own = lambda c: F.col(f"`{c}`")
+    rated = stored(
+        docs.select(*[own(c).alias(f"in_{c}") for c in keep], own(site).alias("site"), own(section).alias("section"),
+                    log_odds.asNondeterministic()(own(text_col)).alias("evidence")),
+        "text-ratings")
     chance = 1 / (1 + F.exp(-F.col("evidence")))
     places = stored(
-        rated.groupBy(F.col(f"`in_{site}`").alias("site"), F.col(f"`in_{section}`").alias("section"))
-        .agg(F.count("*").alias("n"), F.sum(chance).alias("good")),
-        "section-ratings",
-    )
+        rated.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum(chance).alias("good")), "section-ratings")
     total = places.agg(F.sum("n"), F.sum("good")).first()
     overall = min(max((total[1] or 0.0) / max(total[0] or 0, 1), 0.01), 0.99)
     sites = places.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    weight = _shrink(sites, F.lit(overall))
-    sites = sites.select(F.col("site").alias("of_site"),
-                         ((F.col("good") + weight * overall) / (F.col("n") + weight)).alias("site_rating"))
-    both = places.join(sites, places["site"].eqNullSafe(sites["of_site"]))
-    weight = _shrink(both, F.col("site_rating"))
-    ratings = stored(
-        both.select("site", "section", "site_rating",
-                    ((F.col("good") + weight * F.col("site_rating")) / (F.col("n") + weight)).alias("section_rating")),
-        "site-ratings",
+    site_counts = _shrink(sites, F.lit(overall))
+    shrunk = lambda good, n, counts, above: (good + counts * above) / (n + counts)
+    sites = sites.select(F.col("site").alias("of_site"), F.col("n").alias("site_n"), F.col("good").alias("site_good"),
+                         shrunk(F.col("good"), F.col("n"), site_counts, overall).alias("site_mean"))
+    both = places.join(sites, places["site"].eqNullSafe(sites["of_site"])).drop("of_site")
+    section_counts = _shrink(both, F.col("site_mean"))
+    both = stored(both.drop("site_mean").withColumnsRenamed({"site": "of_site", "section": "of_section"}), "site-ratings")
+    # The document itself is left out of the means that are to say something about it.
+    site_rating = shrunk(F.col("site_good") - chance, F.col("site_n") - 1, site_counts, overall)
+    section_rating = shrunk(F.col("good") - chance, F.col("n") - 1, section_counts, F.col("site_rating"))
+    within = F.least(F.greatest(F.col("section_rating"), F.lit(1e-6)), F.lit(1 - 1e-6))
+    odds = F.col("evidence") + _odds(within) - float(np.log(overall / (1 - overall)))
+    results = ["text_rating", "site_rating", "section_rating", "rating", "accepted"]
+    return (
+        rated.join(both, rated["site"].eqNullSafe(both["of_site"]) & rated["section"].eqNullSafe(both["of_section"]))
+        .withColumn("text_rating", chance).withColumn("site_rating", site_rating).withColumn("section_rating", section_rating)
+        .withColumn("rating", 1 / (1 + F.exp(-odds))).withColumn("accepted", F.col("rating") >= threshold)
+        .select(*[F.col(f"`in_{c}`").alias(c) for c in keep if c.lower() not in results], *results)
     )
-    joined = rated.join(ratings, rated[f"`in_{site}`"].eqNullSafe(ratings["site"])
-                        & rated[f"`in_{section}`"].eqNullSafe(ratings["section"]))
-    within = lambda c: F.least(F.greatest(F.col(c), F.lit(1e-6)), F.lit(1 - 1e-6))
-    odds = F.col("evidence") + _odds(within("section_rating")) - float(np.log(overall / (1 - overall)))
-    results = {"text_rating": chance, "site_rating": F.col("site_rating"), "section_rating": F.col("section_rating"),
-               "rating": 1 / (1 + F.exp(-odds))}
-    kept = [F.col(f"`in_{c}`").alias(c) for c in docs.columns if c.lower() not in {*results, "accepted"}]
-    return joined.select(*kept, *[v.alias(k) for k, v in results.items()]).withColumn(
-        "accepted", F.col("rating") >= threshold)

@@ -215,16 +215,21 @@ class WebArchive:
                     pages = [parse_record(reader.read(*r.values())) for r in rows[low: low + 500]]
                     yield from pa.Table.from_pylist(pages, pa.schema(list(kinds.items()))).to_batches()
 
-        # Addresses are small and what is read there isn't, so their number of partitions is kept.
-        parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = (
-            keys.select("url_key").distinct().mapInArrow(find_blocks, "index string, at long, size long, url_key string")
-            .repartition(parts, "index", "at").sortWithinPartitions("index", "at")
-        )
-        captures = blocks.mapInArrow(read_blocks, "archive string, offset long, length long")
+        blocks = stored(keys.select("url_key").distinct().mapInArrow(
+            find_blocks, "index string, at long, size long, url_key string"), "index-blocks")
+        tasks = read_tasks(blocks.select("index", "at", "size").distinct(), "size")
+        captures = stored(
+            blocks.repartition(tasks, "index", "at").sortWithinPartitions("index", "at")
+            .mapInArrow(read_blocks, "archive string, offset long, length long"), "found-captures")
         stretch = F.floor(F.col("offset") / (4 << 20))
-        return (captures.repartition(parts, "archive", stretch).sortWithinPartitions("archive", "offset")
-                .mapInArrow(read_records, RECORD))
+        return (captures.repartition(read_tasks(captures, "length"), "archive", stretch)
+                .sortWithinPartitions("archive", "offset").mapInArrow(read_records, RECORD))
+
+
+def read_tasks(parts: DataFrame, size: str, each: int = 16 << 20) -> int:
+    """Tasks for reading parts of files: addresses are small, so the bytes that lie there decide."""
+    total = parts.agg(F.sum(size)).first()[0] or 0
+    return max(parts.sparkSession.sparkContext.defaultParallelism, total // each + 1)
 
 
 class RangeReader:

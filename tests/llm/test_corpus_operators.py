@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from fieldmap.llm.components import components
@@ -20,7 +21,7 @@ from fieldmap.llm.exact_dedup import exact_duplicates
 from fieldmap.llm.line_dedup import drop_common_lines
 from fieldmap.llm.mixing import mix_sources, training_order
 from fieldmap.llm.near_duplicates import close_links, fingerprint, near_duplicates
-from fieldmap.llm.quality import rate_documents, train
+from fieldmap.llm.quality import BUCKETS, TextClassifier, features, rate_documents, train
 from fieldmap.llm.sharding import permute, row_at, shard_documents
 from fieldmap.llm.token_counts import token_counts
 from fieldmap.llm.web_archive import payload_digest, url_keys, write_archive
@@ -360,6 +361,51 @@ def test_classifier_rejects_bad_texts_and_keeps_good_ones(spark):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_ratings_of_sites_and_sections(spark):
+    """Each document's posteriors against means over the other documents of its site and section."""
+    rng = random.Random(14)
+    weights = np.zeros(BUCKETS, np.float32)
+    texts = [" ".join(rng.choices(["good", "bad", "dull"], [3 - k % 3, k % 3, 1], k=6)) for k in range(200)]
+    for word, weight in (("good", 1.5), ("bad", -2.0)):
+        weights[features(pa.array([word]))[0][0]] = weight
+        weights[features(pa.array([word]))[0][1]] = weight
+    classifier = TextClassifier(weights, 0.1)
+    rows = [(k, t, None if k % 3 == 2 else f"s{k % 3}", rng.choice(["en", "de", None])) for k, t in enumerate(texts)]
+    rows += [(900, None, "alone", "en"), (901, "", "pair", "en"), (901, "good", "pair", "en")]
+    frame = spark.createDataFrame([(*r, None, None, None) for r in rows], SCHEMA)
+    chance = [float(1 / (1 + np.exp(-x))) for x in classifier.log_odds(pa.array([r[1] for r in rows], pa.string()))]
+    overall = sum(chance) / len(chance)
+
+    def groups(key):
+        out = defaultdict(list)
+        for r, p in zip(rows, chance):
+            out[key(r)].append(p)
+        return out
+
+    def counts(own, above):
+        """Documents that the level above counts for, by the method of moments."""
+        n = sum(map(len, own.values()))
+        spread = sum(len(p) * (sum(p) / len(p) - above(k)) ** 2 for k, p in own.items())
+        between = max((spread - sum(above(k) * (1 - above(k)) for k in own)) / n, 1e-4)
+        return sum(len(p) * above(k) * (1 - above(k)) for k, p in own.items()) / n / between
+
+    sites, sections = groups(lambda r: r[2]), groups(lambda r: (r[2], r[3]))
+    of_site = counts(sites, lambda k: overall)
+    mean = {k: (sum(p) + of_site * overall) / (len(p) + of_site) for k, p in sites.items()}
+    of_section = counts(sections, lambda k: mean[k[0]])
+    want = []
+    for r, p in zip(rows, chance):
+        site = (sum(sites[r[2]]) - p + of_site * overall) / (len(sites[r[2]]) - 1 + of_site)
+        own = sections[r[2], r[3]]
+        section = (sum(own) - p + of_section * site) / (len(own) - 1 + of_section)
+        odds = p / (1 - p) * section / (1 - section) * (1 - overall) / overall
+        want.append((r[0], r[1] or "", p, site, section, odds / (1 + odds)))
+    found = [(r.doc_id, r.text or "", r.text_rating, r.site_rating, r.section_rating, r.rating) for r in rate_documents(frame, classifier).collect()]
+    for got, expected in zip(sorted(found), sorted(want)):
+        assert got[:2] == expected[:2] and got[2:] == pytest.approx(expected[2:], rel=1e-5)
+    assert len(found) == len(want)
+
+
 @pytest.mark.parametrize("operator", [
     exact_duplicates, drop_common_lines, near_duplicates, shard_documents, mix_sources,
     lambda d: benchmark_matches(d, d.select(F.col("doc_id").alias("item_id"), "text")),
