@@ -6,6 +6,9 @@ smallest gram (by hash), so equal strings meet under the same gram.  First only
 the grams travel, to find those that several documents share; then the text
 around these, whose suffixes are sorted and compared in full.  Text that many
 documents have travels once for each group of documents, not for each copy.
+Where very many documents share a gram but not what stands around it, the
+strings around it are dealt out one by one instead, by hashes of their own, so
+that no task gets them all.
 
 Arrays travel packed, one row for each batch and destination, because a row for
 each gram would weigh more than the text.
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .suffix_order import rank_windows
-from .words import BACK, BASE, _byte_values, _powers, raw_bytes
+from .words import BACK, BASE, _byte_values, _powers, raw_bytes, span_hashes
 
 SMALLEST = -(1 << 63)
 
@@ -123,9 +126,9 @@ def _share_grams(length: int, gram: int, groups: int) -> Callable:
     return grams_of
 
 
-def _shared_grams(groups: int) -> Callable:
+def _shared_grams(groups: int, most: int) -> Callable:
     def shared(table: pa.Table) -> pa.Table:
-        """The grams that several documents have, sent back to these documents."""
+        """The grams that several documents have, sent back to these documents; ``hot`` if more than ``most`` have it."""
         ids, grams = _unpack(table["ids"], 8), _unpack(table["grams"], 6)
         order = np.lexsort((ids, grams))
         ids, grams = ids[order], grams[order]
@@ -136,7 +139,8 @@ def _shared_grams(groups: int) -> Callable:
         group = np.cumsum(new) - 1
         several = np.bincount(group, other & ~new) > 0
         keep = several[group] & (new | other)
-        return _deal(ids[keep] % groups, {"grams": (grams[keep], 6)})
+        hot = np.bincount(group, new | other) > most
+        return _deal(ids[keep] % groups, {"grams": (grams[keep], 6), "hot": (hot[group][keep], 1)})
 
     return shared
 
@@ -151,6 +155,24 @@ def _first_equal(ids: np.ndarray, begins: np.ndarray, ends: np.ndarray, data: np
     return holder
 
 
+def _windows(begins: np.ndarray, ends: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(segment, start within it, hash) of every string of ``length`` bytes in segments."""
+    sizes = ends - begins
+    n = sizes - length + 1
+    segment = np.repeat(np.arange(len(n)), n)
+    start = np.arange(len(segment)) - np.repeat(np.cumsum(n) - n, n)
+    at = (np.cumsum(sizes) - sizes)[segment] + start
+    return segment, start, span_hashes(_slices(data, begins, ends), at, at + length).view(np.int64)
+
+
+def _least_id(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each string the smallest id among equal ones."""
+    _, group = np.unique(hashes, return_inverse=True)
+    least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    return least[group]
+
+
 def _suspect_texts(length: int, gram: int, groups: int) -> Callable:
     def texts_of(home: tuple, docs: pa.Table, replies: pa.Table) -> pa.Table:
         """The text around shared grams, sent to where the gram's other texts arrive.
@@ -159,10 +181,13 @@ def _suspect_texts(length: int, gram: int, groups: int) -> Callable:
         other groups hold.  Its span comes back to this group, in a row without text.
         """
         docs = _sorted_docs(docs)
-        wanted = np.unique(_unpack(replies["grams"], 6))
+        wanted = _unpack(replies["grams"], 6)
+        hot = np.unique(wanted[_unpack(replies["hot"], 1) > 0])
         data, starts = raw_bytes(docs["text"].combine_chunks()) if len(docs) else raw_bytes(pa.array([], pa.string()))
         least, begins, ends = segments(data, starts, length, gram)
-        keep = np.isin(least.view(np.int64) & ((1 << 48) - 1), wanted)
+        short = least.view(np.int64) & ((1 << 48) - 1)
+        alone = hot_strings(home, docs, data, starts, *(a[np.isin(short, hot)] for a in (begins, ends)))
+        keep = np.isin(short, np.setdiff1d(wanted, hot))
         least, begins, ends = least[keep], begins[keep], ends[keep]
         place = np.searchsorted(starts, begins, "right") - 1
         ids = docs["row_id"].to_numpy()[place] if len(place) else place
@@ -175,7 +200,20 @@ def _suspect_texts(length: int, gram: int, groups: int) -> Callable:
             part({"ids": (ids, 8), "grams": (least.view(np.int64), 4), "home": (here, 4)} | spans, ~known),
             (data, begins[~known], ends[~known]))
         settled = _deal(here[known], part(spans, known))
-        return pa.concat_tables([sent, settled], promote_options="default")
+        return pa.concat_tables([sent, settled, *alone], promote_options="default")
+
+    def hot_strings(home: tuple, docs: pa.Table, data: np.ndarray, starts: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> list[pa.Table]:
+        """The strings around very common grams: those that a smaller id of this group has, and hashes of the others."""
+        segment, start, hashes = _windows(begins, ends, data, length)
+        begin = begins[segment] + start
+        place = np.searchsorted(starts, begin, "right") - 1
+        ids = docs["row_id"].to_numpy()[place] if len(place) else place
+        known = ids > _least_id(hashes, ids)
+        here = np.full(len(ids), home[0].as_py())
+        spans = {"place": (place, 4), "begin": (begin - starts[place], 5), "size": (np.full(len(ids), length), 3)}
+        rows = lambda columns, some: {n: (values[some], width) for n, (values, width) in columns.items()}
+        return [_deal(hashes[~known] % groups, rows({"ids": (ids, 8), "hashes": (hashes, 8), "home": (here, 4)} | spans, ~known)),
+                _deal(here[known], rows(spans, known))]
 
     return texts_of
 
@@ -221,7 +259,12 @@ def repeated_windows(ids: np.ndarray, grams: np.ndarray, begins: np.ndarray, end
 
 def _find_repeats(length: int) -> Callable:
     def repeats(table: pa.Table) -> pa.Table:
-        settled = table.filter(pc.is_null(table["text"])).select(["to", "place", "begin", "size"])
+        spans = ["to", "place", "begin", "size"]
+        settled = table.filter(pc.and_(pc.is_null(table["text"]), pc.is_null(table["hashes"]))).select(spans)
+        alone = table.filter(pc.is_valid(table["hashes"]))
+        part = {n: _unpack(alone[n], w) for n, w in (("ids", 8), ("hashes", 8), ("home", 4), ("place", 4), ("begin", 5), ("size", 3))}
+        again = part["ids"] > _least_id(part["hashes"], part["ids"])
+        strings = _deal(part["home"][again], {n: (part[n][again], w) for n, w in (("place", 4), ("begin", 5), ("size", 3))})
         table = table.filter(pc.is_valid(table["text"]))
         part = {n: _unpack(table[n], w) for n, w in
                 (("ids", 8), ("grams", 4), ("home", 4), ("place", 4), ("begin", 5), ("size", 3))}
@@ -230,7 +273,7 @@ def _find_repeats(length: int) -> Callable:
         segment, first, last = repeated_windows(part["ids"], part["grams"], ends - part["size"], ends, data, length)
         found = _deal(part["home"][segment], {"place": (part["place"][segment], 4),
                                               "begin": (part["begin"][segment] + first, 5), "size": (last - first, 3)})
-        return pa.concat_tables([found, settled.cast(found.schema)])
+        return pa.concat_tables([found, strings.cast(found.schema), settled.cast(found.schema)])
 
     return repeats
 
@@ -273,6 +316,7 @@ def cut_repeated_passages(
     length: int = 50,
     gram: int = 16,
     group_bytes: int = 4 << 20,
+    most: int = 20_000,
 ) -> DataFrame:
     """(id, n_bytes, removed, kept) for every document, texts taken as UTF-8 bytes.
 
@@ -284,7 +328,9 @@ def cut_repeated_passages(
     A null text counts as empty.  Other columns are left out.
 
     Texts and grams are dealt to groups of about ``group_bytes`` of text, which
-    bounds what a task holds and how many packed rows travel between groups.
+    bounds what a task holds and how many packed rows travel between groups.  The
+    strings around a gram that more than ``most`` documents have are compared by
+    64-bit hashes in many groups, all others by their text in the gram's group.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = _prime(size // group_bytes + 2)
@@ -296,10 +342,10 @@ def cut_repeated_passages(
     packs = lambda *names: ", ".join(["to int", *(f"{n} binary" for n in names)])
     shared = (
         rows.select("row_id", "text").mapInArrow(_share_grams(length, gram, groups), packs("ids", "grams"))
-        .groupBy("to").applyInArrow(_shared_grams(groups), packs("grams"))
+        .groupBy("to").applyInArrow(_shared_grams(groups, most), packs("grams", "hot"))
     )
     texts = at_home.cogroup(shared.groupBy("to")).applyInArrow(
-        _suspect_texts(length, gram, groups), packs("ids", "grams", "home", "place", "begin", "size", "text"))
+        _suspect_texts(length, gram, groups), packs("ids", "grams", "home", "place", "begin", "size", "text", "hashes"))
     spans = texts.groupBy("to").applyInArrow(_find_repeats(length), packs("place", "begin", "size"))
     return at_home.cogroup(spans.groupBy("to")).applyInArrow(
         _cut, "id long, n_bytes long, removed array<struct<begin:long,end:long>>, kept binary",

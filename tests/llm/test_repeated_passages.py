@@ -82,7 +82,7 @@ def test_copies_in_a_group_send_their_text_once():
     text = " ".join(f"word{k}" for k in range(200))
     raw = np.frombuffer(text.encode(), np.uint8)
     grams, _, _ = segments(raw, np.array([0, len(raw)]), 50, 16)
-    replies = pa.table({"to": pa.array([0], pa.int32()), "grams": [_pack(grams.view(np.int64), 6)]})
+    replies = pa.table({"to": pa.array([0], pa.int32()), "grams": [_pack(grams.view(np.int64), 6)], "hot": [bytes(len(grams))]})
 
     def sent(copies):
         ids = list(range(copies))
@@ -98,6 +98,26 @@ def test_copies_and_shared_passages_over_many_groups(spark):
     rows += [(100 + k, rows[20 + k % 3][1]) for k in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     want = brute_force(rows, 50)
-    for size in (2000, 1 << 20):
-        for r in cut_repeated_passages(docs, group_bytes=size).collect():
+    for size, most in ((2000, 20_000), (1 << 20, 20_000), (2000, 5), (1 << 20, 0)):
+        for r in cut_repeated_passages(docs, group_bytes=size, most=most).collect():
             assert (sum(s.end - s.begin for s in r.removed), len(r.removed), bytes(r.kept)) == want[r.id], r.id
+
+
+def test_a_passage_in_many_surroundings_is_spread_over_groups():
+    """Made-up documents that share a passage and nothing else: no group gets a large part of their strings."""
+    rng = random.Random(6)
+    passage = " ".join(f"shared{k}" for k in range(20))
+    other = lambda: "".join(rng.choices("abcdefghij ", k=60))
+    texts = [other() + passage + other() for _ in range(2000)]
+    raw = np.frombuffer(passage.encode(), np.uint8)
+    grams, _, _ = segments(raw, np.array([0, len(raw)]), 50, 16)
+    grams = np.unique(grams)
+    replies = lambda hot: pa.table({"to": pa.array([0], pa.int32()), "grams": [_pack(grams.view(np.int64), 6)], "hot": [bytes([hot]) * len(grams)]})
+    docs = pa.table({"row_id": range(2000), "row_hash": range(2000), "text": texts})
+
+    def largest(hot):
+        table = _suspect_texts(50, 16, 101)((pa.scalar(0),), docs, replies(hot))
+        sizes = [len(i or b"") // 8 for i in table["ids"].to_pylist()]
+        return max(sizes) / sum(sizes)
+
+    assert largest(0) > 0.2 and largest(1) < 0.02
