@@ -13,7 +13,7 @@ from .filter_audit import audit_filters, copies_earlier, text_measures
 from .frames import ascii_lower, numbered, stored
 from .licenses import PHRASES, scan_licenses
 from .line_dedup import drop_common_lines
-from .mixing import mix_sources, training_order
+from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .quality import rate_documents, train
 from .repeated_passages import cut_repeated_passages
