@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmap.functions import geometry as G
-from fieldmap.functions.classes import class_name, fill_unclassified
+from fieldmap.functions.classes import fill_unclassified, name_classes
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
@@ -118,7 +118,7 @@ def attach_classes(parcels: DataFrame, predictions: DataFrame) -> DataFrame:
     """
     preds = predictions.select("field_id", "class").where(F.col("field_id").isNotNull())
     joined = parcels.join(preds, "field_id", "left")
-    return fill_unclassified(joined).withColumn("class_name", class_name("class"))
+    return name_classes(fill_unclassified(joined))
 
 
 def style_by_category(layer: DataFrame, column: str = "class_name", n_colours: int = 20) -> DataFrame:

@@ -115,19 +115,6 @@ def resolve_profile(profile: str, columns: Sequence[str], model_features: Sequen
     return resolved
 
 
-def select_by_prefix(df: DataFrame, prefixes: Sequence[str] = SPECTRAL_PREFIXES) -> DataFrame:
-    return df.select(*matching_columns(df.columns, prefixes))
-
-
-def select_monthly(df: DataFrame, stats: Sequence[str] = CLIMATE_STATS, months: Iterable[int] = MONTHS) -> DataFrame:
-    return df.select(*monthly_columns(stats, months))
-
-
-def select_profile(df: DataFrame, profile: Sequence[str], key: str = "field_id") -> DataFrame:
-    """Project the key and the profile's columns in profile order."""
-    return df.select(key, *profile)
-
-
 def is_present(col: Column) -> Column:
     """True when a predictor holds a value: not null and not NaN (infinity counts)."""
     return col.isNotNull() & ~F.isnan(col)

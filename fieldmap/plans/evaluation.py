@@ -3,10 +3,9 @@
 The current crop of a field comes from its latest extraction: if that row is
 complete in the model's features it is scored, otherwise the field has no
 current crop (even when an older row was complete).  ``classify_incremental``
-keeps that table up to date run by run: each run reads only rows extracted
-since the last committed run (a pushed-down filter on ``extracted_at``),
-reduces them to the latest row per field, scores those and merges them into
-a prediction table by ``field_id``.
+keeps that table up to date run by run: each run compares the extraction times
+in the feature table with those of its predictions, and scores only the fields
+that are new or were extracted again.
 
 Evaluation jobs compare current crops with cleaned reference labels.  A
 field whose latest extraction time is shared by differing rows that lead to
@@ -15,12 +14,14 @@ different outcomes has no determined crop; evaluations leave it out.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldmap.functions.classes import class_name
-from fieldmap.operators import profiles as P
 from fieldmap.operators import scoring
 from fieldmap.operators.dedupe import latest_by
 from fieldmap.plans import labels as LB
@@ -76,9 +77,16 @@ def determined_predictions_of(spark: SparkSession, data_dir: str, model_ids: lis
     Every model scores every row in one Python pass over one scan (null
     for incomplete rows).  One aggregate per ``(model_id, field_id)`` finds
     the largest and smallest outcome at the latest extraction time; equal
-    outcomes mean the crop (or its absence) is determined.
+    outcomes mean the crop (or its absence) is determined.  Models that are too
+    large together are scored in several passes.
     """
     models = [M.read_model(spark, data_dir, mid) for mid in model_ids]
+    size = np.cumsum([m.nbytes() for m in models]) // M.MAX_MODEL_BYTES
+    passes = [[m for m, at in zip(models, size) if at == k] for k in sorted(set(size.tolist()))]
+    return reduce(DataFrame.unionByName, [_determined(spark, data_dir, some) for some in passes])
+
+
+def _determined(spark: SparkSession, data_dir: str, models: list[M.TreeEnsemble]) -> DataFrame:
     needed = list(dict.fromkeys(f for m in models for f in m.features))
     features = tables.read_features(spark, data_dir).select("field_id", "extracted_at", *needed)
     features = features.where(F.col("field_id").isNotNull())
@@ -242,6 +250,6 @@ def sample_fields_for_review(
     latest = latest_by(features.where(F.col("field_id").isNotNull()), ["field_id"], ["extracted_at"])
     # Incomplete rows have no class: drop them before scoring rather than
     # filtering the score, which would run the scoring UDF twice.
-    population = scoring.predict(P.drop_incomplete(latest, model.features), model).select("class", "field_id")
+    population = scoring.predict_complete(latest, model).select("class", "field_id")
     order = Window.partitionBy("class").orderBy(F.xxhash64(F.col("field_id"), F.lit(seed)), F.col("field_id"))
     return population.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= k).select("class", "field_id")

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmap.functions.classes import class_name
+from fieldmap.functions.classes import name_classes
 from fieldmap.operators import boosting as B
 from fieldmap.operators import profiles as P
 from fieldmap.operators import scoring
@@ -54,6 +54,6 @@ def classify_from_observations(
     inputs = tables.read_features(spark, path)
     labels = LB.reference_labels(spark, data_dir).select("field_id", F.col("crop_class").alias("true_class"))
     model, _ = training.fit_classifier(inputs.join(labels, "field_id"), list(P.SMALL_PROFILE), OBSERVED_MODEL, path, params)
-    crops = scoring.predict(inputs, model).withColumn("class_name", class_name("class")).select(*inputs.columns, "class", "class_name")
+    crops = name_classes(scoring.predict(inputs, model)).select(*inputs.columns, "class", "class_name")
     writers.write_predictions(crops, f"{path}/crops")
     return crops
