@@ -219,9 +219,12 @@ def write_raster_tiles_from_spans(
 
 
 def write_raster_tiles(
-    visible: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256
+    visible: DataFrame, grid, path: str, palette, compression: str = "zstd", tile_size: int = 256, only: DataFrame | None = None
 ) -> DataFrame:
-    """Like :func:`write_raster_tiles_from_spans`, from spans without overlaps."""
+    """Like :func:`write_raster_tiles_from_spans`, from spans without overlaps.
+
+    With ``only`` (``tile_row, tile_col``), just these tiles are written.
+    """
     from fieldmap.operators.raster import all_tiles
     from fieldmap.sources.geotiff import epsg_code
 
@@ -234,9 +237,12 @@ def write_raster_tiles(
 
     base = path.rstrip("/")
     cols = visible.select("tile_row", "tile_col", "row", "c0", "c1", F.col("class").cast("int").alias("class"))
-    # An empty span for every tile of the grid, so that each tile has a group.
+    tiles = all_tiles(visible.sparkSession, grid, tile_size)
+    if only is not None:
+        cols, tiles = (t.join(only.select("tile_row", "tile_col"), ["tile_row", "tile_col"], "left_semi") for t in (cols, tiles))
+    # An empty span for every tile, so that each has a group.
     west = F.col("tile_col").cast("long") * tile_size
-    every = all_tiles(visible.sparkSession, grid, tile_size).select(
+    every = tiles.select(
         "tile_row", "tile_col", (F.col("tile_row").cast("long") * tile_size).alias("row"),
         west.alias("c0"), (west - 1).alias("c1"), F.lit(0).alias("class"))
     paint = _tile_painter(grid, base, palette, compression, tile_size, fill)
