@@ -28,7 +28,7 @@ from fieldmap.operators import layers as L
 from fieldmap.operators import raster as R
 from fieldmap.operators import scoring
 from fieldmap.plans.tabular import TUNED_MODEL
-from fieldmap.session import job_dir, materialize, work_partitions
+from fieldmap.session import job_dir, materialize
 from fieldmap.sources import models as M
 from fieldmap.sources import tables, writers
 from fieldmap.sources.geotiff import decode_tile
@@ -363,8 +363,13 @@ def raster_tile_files(spark: SparkSession, data_dir: str, output_dir: str | None
                 ))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in TILE_FILE.split(", ")])
 
-    files = written.select("tile_row", "tile_col", "path")
-    return files.repartition(work_partitions(spark), "path").mapInPandas(describe, TILE_FILE)
+    return by_tile(written.select("tile_row", "tile_col", "path"), grid).mapInPandas(describe, TILE_FILE)
+
+
+def by_tile(files: DataFrame, grid: R.Grid, each: int = 500) -> DataFrame:
+    """Deal out rows that name tile files: they are small, so the number of tiles decides on the number of tasks."""
+    rows, cols = grid.tiles()
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, rows * cols // each), "path")
 
 
 def raster_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

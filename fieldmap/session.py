@@ -79,16 +79,6 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/fieldmap/{job}/{uuid.uuid4().hex}"
 
 
-def work_partitions(spark: SparkSession) -> int:
-    """Partitions for a stage whose work grows after its shuffle (explodes, fits).
-
-    Adaptive execution sizes partitions by shuffled bytes; when the rows
-    multiply after the shuffle that folds the work into a few tasks.  An
-    explicit count of at least twice the cluster's cores is kept as given.
-    """
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and return it read back.
 

@@ -138,15 +138,26 @@ def tile_day_counts(partials: DataFrame) -> DataFrame:
     )
 
 
-def newly_closed_days(partials: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Counts of the days whose lateness limit the latest arrival has passed, but none of ``earlier`` had."""
+def days_to_emit(partials: DataFrame, earlier: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Counts of the days that the latest arrival closes, and of closed days to which ``batch`` adds rows.
+
+    A day is closed when its lateness limit has passed by the latest arrival seen.
+    Only the days in question are counted again.
+    """
     latest = partials.agg(F.max("latest_arrival")).first()[0]
     before = earlier.agg(F.max("latest_arrival")).first()[0] if earlier is not None else None
     closes = F.date_add("day", LATE_LIMIT_DAYS + 1).cast("timestamp_ntz")
     closed = partials.where(closes <= F.lit(latest).cast("timestamp_ntz"))
-    if before is not None:
-        closed = closed.where(closes > F.lit(before).cast("timestamp_ntz"))
-    return tile_day_counts(closed)
+    if before is None:
+        return tile_day_counts(closed)
+    is_new = closes > F.lit(before).cast("timestamp_ntz")
+    grown = closed.where(~is_new).join(batch.where("n > 0").select("tile_id", "day").distinct(), ["tile_id", "day"], "left_semi")
+    return tile_day_counts(closed.where(is_new).unionByName(grown))
+
+
+def emitted_days(emitted: DataFrame) -> DataFrame:
+    """The current version of every emitted tile day: counts only grow, so it is the largest."""
+    return emitted.groupBy("tile_id", "day").agg(F.max("n_rows").alias("n_rows"), F.max("n_fields").alias("n_fields"))
 
 
 def stream_tile_daily_counts(
@@ -162,7 +173,8 @@ def stream_tile_daily_counts(
     own timestamps, so the counts do not depend on arrival order.  Each batch
     stores one row per ``(tile_id, day, field_id)`` with its row count, which
     makes the distinct-field count exact.  Days whose limit has passed by the
-    latest ``ingested_at`` seen are added to the emitted table, each day once.
+    latest ``ingested_at`` seen are added to the emitted table, each once; if files come
+    out of order and add rows to such a day, it is emitted again (see ``emitted_days``).
     Once the input is exhausted every day is final and the whole table is
     returned.
     """
@@ -174,7 +186,8 @@ def stream_tile_daily_counts(
         partial = batch.groupBy("tile_id", F.to_date("acquired_at").alias("day"), "field_id").agg(
             F.count(F.when(in_time, 1)).alias("n"), F.max("ingested_at").alias("latest_arrival"))
         stored.write(partial, batch_id)
-        emitted.write(newly_closed_days(stored.read(batch_id + 1), stored.read(batch_id)), batch_id)
+        added = spark.read.parquet(stored.parts()[str(batch_id)])
+        emitted.write(days_to_emit(stored.read(batch_id + 1), stored.read(batch_id), added), batch_id)
 
     run_batch_stream(stream_parquet(spark, tables.table_path(data_dir, tables.SCENE_OBSERVATIONS)), count, ck)
     return tile_day_counts(stored.read())

@@ -116,6 +116,21 @@ def test_each_tile_day_is_emitted_once(spark, small_dir, tmp_path):
     assert emitted.exceptAll(out).count() == 0
 
 
+def test_days_that_grow_after_they_were_emitted_are_emitted_again(spark, small_dir, tmp_path):
+    observations = spark.read.parquet(os.path.join(small_dir, "scene_observations.parquet"))
+    data, target, ck = tmp_path / "data", str(tmp_path / "target"), str(tmp_path / "ck")
+    path = str(data / "scene_observations.parquet")
+    for part in (2, 0, 1):  # dealt at random, so that every file has early and late rows
+        observations.where(F.abs(F.xxhash64("field_id", "scene_id", "ingested_at")) % 3 == part).write.mode("append").parquet(path)
+        out = S.stream_tile_daily_counts(spark, str(data), target, ck)
+    emitted = BatchTable(spark, f"{target}_emitted").read()
+    current = S.emitted_days(emitted)
+    assert emitted.count() > current.count() > 0
+    latest = observations.agg(F.max("ingested_at")).first()[0]
+    closed = out.where(F.date_add("day", 31) <= F.lit(latest).cast("timestamp"))
+    assert current.exceptAll(closed).isEmpty() and closed.exceptAll(current).isEmpty()
+
+
 def test_parcels_added_later_enter_the_map(spark, small_dir, tmp_path):
     parcels = spark.read.parquet(os.path.join(small_dir, "field_parcels.parquet"))
     data, target, ck = tmp_path / "data", str(tmp_path / "target"), str(tmp_path / "ck")
