@@ -197,7 +197,7 @@ def crop_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cover_setup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, R.Grid]:
+def located_parcels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, R.Grid]:
     """Parcel rows with at least one vertex, decoded once and written with their boxes, and the grid."""
     parcels = tables.read_parcels(spark, data_dir)
     return _located(parcels.select("field_seq", "field_id", "geometry"), L.layer_crs(parcels))
@@ -222,13 +222,13 @@ def _located(layer: DataFrame, crs: str | None) -> tuple[DataFrame, R.Grid]:
 
 def field_pixel_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid pixel each parcel row touches with positive area."""
-    present, grid = _cover_setup(spark, data_dir)
+    present, grid = located_parcels(spark, data_dir)
     return R.cover_cells(present, grid).select("field_seq", "field_id", "row", "col")
 
 
 def field_visible_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covered pixels per parcel row, and those still visible under later rows."""
-    present, grid = _cover_setup(spark, data_dir)
+    present, grid = located_parcels(spark, data_dir)
     spans = R.row_spans(present, grid, ["field_seq", "field_id"])
     pixels = F.sum(F.col("c1") - F.col("c0") + 1)
     covered = spans.groupBy("field_seq").agg(pixels.alias("n_covered"))
@@ -258,7 +258,7 @@ def overlapping_field_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     The join is a sort-merge join: the exploded spans grow with the layer
     and are never broadcast.
     """
-    present, grid = _cover_setup(spark, data_dir)
+    present, grid = located_parcels(spark, data_dir)
     spans = R.row_spans(present, grid)
     pieces = R.block_spans(spans, ["field_seq", "field_id"])
     a = pieces.select(
@@ -298,10 +298,10 @@ def _raster_spans(spark: SparkSession, data_dir: str, path: str, layer: str | No
     boxes = [c for c in L.BOX if c in parcels.columns]
     located, grid = _located(parcels.select("field_seq", "field_id", "geometry", *boxes), L.layer_crs(parcels))
     classified = L.attach_classes(located, tuned_predictions(spark, data_dir))
-    return _write_visible(decoded_tile_spans(classified, grid), f"{path}/spans"), grid
+    return write_visible(decoded_tile_spans(classified, grid), f"{path}/spans"), grid
 
 
-def _write_visible(tspans: DataFrame, path: str) -> DataFrame:
+def write_visible(tspans: DataFrame, path: str) -> DataFrame:
     """The visible spans of tile-cut spans, written and read back."""
     writers.write_table(R.visible_tile_spans(tspans), path)
     spans = tspans.sparkSession.read.parquet(path)
@@ -403,7 +403,7 @@ def geospatial_crop_maps(spark: SparkSession, data_dir: str, output_dir: str | N
     writers.write_vector_layer(map_rows.select("field_id", "class_name", "geometry"), f"{path}/vector", crs)
     # Every parcel row is a map row, so the map rows give the layer's extent.
     located, grid = _located(map_rows.select("field_seq", "class", "geometry"), crs)
-    spans = _write_visible(decoded_tile_spans(located, grid), f"{path}/spans")
+    spans = write_visible(decoded_tile_spans(located, grid), f"{path}/spans")
     tiles = writers.write_raster_tiles(spans, grid, f"{path}/raster", palette_rgb())
     n_scored = predictions.count()
     map_counts = map_rows.agg(

@@ -29,7 +29,7 @@ def refresh_raster_tiles(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     path = output_dir or job_dir(spark, "refresh_raster_tiles")
     work = job_dir(spark, "raster_refresh")
-    parcels, grid = maps._cover_setup(spark, data_dir)
+    parcels, grid = maps.located_parcels(spark, data_dir)
     spans = R.tile_spans(R.row_spans(parcels, grid, ["field_seq", "field_id"]), ["field_seq", "field_id"])
     shown = R.visible_tile_spans(spans, value="field_id")
     old = current_classes(spark, data_dir, before=since).withColumnRenamed("class", "old")

@@ -142,7 +142,7 @@ def train_crop_classifier(
 
 
 def fit_classifier(
-    examples: DataFrame, features: list[str], model_id: str, path: str, params: B.BoostParams,
+    examples: DataFrame, features: list[str], model_id: str, path: str, params: B.BoostParams, profile: str = "small",
 ) -> tuple[M.TreeEnsemble, DataFrame]:
     """Train on ``field_id, true_class`` and features, save model and report under ``path``, and score held-out fields."""
     spark, train = examples.sparkSession, examples.where(~held_out())
@@ -152,7 +152,7 @@ def fit_classifier(
         raise ValueError("no labelled training fields")
     priors = np.asarray([r["count"] for r in counts], dtype=np.float64)
     start = B.initial_model(model_id, features, labels, priors / priors.sum())
-    start.profile = "small"
+    start.profile = profile
     model, report = fit_trees(_with_positions(train, labels), start, params)
     save_model(spark, model, path)
     predicted = scoring.predict(examples.where(held_out()), model).select(
