@@ -9,30 +9,33 @@ Distribution follows the histogram method:
 
 * borders: each feature's candidate split values are approximate quantiles
   computed by Spark over all examples;
-* one pass per tree level: a ``mapInPandas`` task scores its examples with
-  the current ensemble (broadcast, small), takes softmax gradients and
-  Hessians, and emits partial sums per ``(leaf, feature, bin, class)``; a
-  ``groupBy`` adds the partials across tasks, with map-side combining;
+* the examples are binned by these borders once and cached as blocks of rows,
+  with their scores from the starting model;
+* one pass per tree level: each task adds the new trees' scores, takes softmax
+  gradients and Hessians, and sums them per ``(leaf, feature, bin, class)``;
+  the tasks' sums are added up in a tree of tasks;
 * the driver receives only the summed histogram, whose size is bounded by
   ``2**depth * features * (borders + 1) * classes`` whatever the data size,
   and picks the split with the best second-order gain;
-* a last pass sums gradients per leaf for the Newton leaf values.
+* the last level's histogram also gives the sums of the tree's leaves, from
+  which the Newton leaf values follow.
 
-No pass changes the examples, so each iteration reads the same cached
-input; the state carried between iterations is the model alone.  A slice
-of the training examples can be held for validation, and the ensemble is
-cut back to the number of new trees with the best validation accuracy
-(zero, for fine-tuning, keeps the base model).
+The state carried between passes is the new trees alone.  Ensembles over
+several subsets of the examples grow side by side in the same passes, so a
+model on all examples costs no passes beyond those of the model that tells how
+many trees are worth having.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,16 +53,8 @@ class BoostParams:
     quantile_error: float = 0.01
 
 
-HIST_SCHEMA = T.StructType(
-    [
-        T.StructField("leaf", T.IntegerType()),
-        T.StructField("feature", T.IntegerType()),
-        T.StructField("bin", T.IntegerType()),
-        T.StructField("k", T.IntegerType()),
-        T.StructField("g", T.DoubleType()),
-        T.StructField("h", T.DoubleType()),
-    ]
-)
+#: Feature values that a task should have at least before the examples are spread over more tasks.
+VALUES_PER_TASK = 250_000
 
 PREFIX_SCHEMA = T.StructType(
     [T.StructField("n_trees", T.IntegerType()), T.StructField("n_correct", T.LongType())]
@@ -93,14 +88,6 @@ def _ensemble_payload(model: TreeEnsemble) -> dict:
     }
 
 
-def _passes(values: np.ndarray, border: float, missing_passes: bool) -> np.ndarray:
-    with np.errstate(invalid="ignore"):
-        out = values > np.float32(border)
-    if missing_passes:
-        out |= np.isnan(values)
-    return out
-
-
 def _bins(values: np.ndarray, borders: np.ndarray, missing_passes: bool) -> np.ndarray:
     """Bin ``b`` such that ``value > borders[j]`` exactly when ``j < b``; missing per the rule."""
     b = np.searchsorted(borders, values, side="left")
@@ -109,74 +96,87 @@ def _bins(values: np.ndarray, borders: np.ndarray, missing_passes: bool) -> np.n
     return b
 
 
-def _level_histograms(examples: DataFrame, features: list[str], payload: dict) -> DataFrame:
-    """Summed gradient histograms of the current level (one Spark job)."""
-    bc = examples.sparkSession.sparkContext.broadcast(payload)
-    n_features = len(payload["borders"])
-
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        p = bc.value
-        model = p["model"]
-        k_count = len(model["bias"])
-        borders = p["borders"]
-        n_bins = max(len(b) for b in borders) + 1
-        n_leaves = 2 ** len(p["splits"])
-        hist_features = range(len(borders))
-        g_sum = np.zeros((n_leaves, n_features, n_bins, k_count))
-        h_sum = np.zeros_like(g_sum)
+def _matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
+    return np.column_stack([pdf[c].to_numpy(dtype=np.float32, na_value=np.nan) for c in features]).astype(
+        np.float32, copy=False
+    )
+
+
+def _binned_blocks(examples: DataFrame, start: TreeEnsemble, borders: list[list[np.ndarray]]) -> RDD:
+    """Blocks of examples: true positions, starting scores, and per subset the rows' bins by that subset's borders.
+
+    ``examples`` has the features, ``label_pos`` and a flag ``in_<i>`` for each subset.
+    """
+    features = start.features
+    bc = examples.sparkSession.sparkContext.broadcast((_ensemble_payload(start), borders))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, by_subset = bc.value
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.column_stack(
-                [pdf[c].to_numpy(dtype=np.float32, na_value=np.nan) for c in features]
-            ).astype(np.float32, copy=False)
-            y = pdf["label_pos"].to_numpy(dtype=np.int64)
-            prob = _softmax(raw_scores(x, model))
-            grad = prob.copy()
-            grad[np.arange(len(y)), y] -= 1.0
-            hess = np.maximum(prob * (1.0 - prob), 1e-6)
-            leaf = np.zeros(len(y), dtype=np.int64)
-            for d, (f, border) in enumerate(p["splits"]):
-                leaf |= _passes(x[:, f], border, model["missing_passes"]).astype(np.int64) << d
-            for f in hist_features:
-                b = _bins(x[:, f], borders[f], model["missing_passes"])
-                cell = leaf * n_bins + b
-                for k in range(k_count):
-                    g_sum[:, f, :, k] += np.bincount(cell, grad[:, k], n_leaves * n_bins).reshape(n_leaves, n_bins)
-                    h_sum[:, f, :, k] += np.bincount(cell, hess[:, k], n_leaves * n_bins).reshape(n_leaves, n_bins)
-        nz = np.nonzero(h_sum)
-        if len(nz[0]):
-            yield pd.DataFrame(
-                {
-                    "leaf": nz[0].astype(np.int32),
-                    "feature": nz[1].astype(np.int32),
-                    "bin": nz[2].astype(np.int32),
-                    "k": nz[3].astype(np.int32),
-                    "g": g_sum[nz],
-                    "h": h_sum[nz],
-                }
-            )
-
-    hist = examples.mapInPandas(partials, HIST_SCHEMA)
-    return hist.groupBy("leaf", "feature", "bin", "k").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
-
-
-def _dense(hist: pd.DataFrame, shape: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    g = np.zeros(shape)
-    h = np.zeros(shape)
-    idx = (
-        hist["leaf"].to_numpy(),
-        hist["feature"].to_numpy(),
-        hist["bin"].to_numpy(),
-        hist["k"].to_numpy(),
-    )
-    g[idx] = hist["g"].to_numpy()
-    h[idx] = hist["h"].to_numpy()
-    return g, h
+            x = _matrix(pdf, features)
+            y, scores = pdf["label_pos"].to_numpy(dtype=np.int64), raw_scores(x, model)
+            subsets = []
+            for i, subset in enumerate(by_subset):
+                rows = np.flatnonzero(pdf[f"in_{i}"].to_numpy(dtype=bool))
+                kind = np.min_scalar_type(max(map(len, subset), default=0))
+                bins = [_bins(x[rows, f], b, model["missing_passes"]).astype(kind) for f, b in enumerate(subset)]
+                subsets.append((rows, np.stack(bins)))
+            yield pd.DataFrame({"block": [pickle.dumps((y, scores, subsets))]})
+
+    return examples.mapInPandas(pack, "block binary").rdd.map(lambda r: pickle.loads(r.block))
+
+
+def _leaves(bins: np.ndarray, splits: list[tuple[int, int]]) -> np.ndarray:
+    """Leaf of each row after ``(feature, border position)`` tests; ``bins`` is features by rows."""
+    leaf = np.zeros(bins.shape[1], dtype=np.int64)
+    for level, (f, j) in enumerate(splits):
+        leaf |= (bins[f] > j).astype(np.int64) << level
+    return leaf
+
+
+def _level_histograms(blocks: RDD, growing: dict[int, tuple[list, list]], n_bins: int) -> dict[int, np.ndarray]:
+    """Gradient and Hessian sums ``(2, leaf, feature, bin, class)`` of each growing ensemble's level (one Spark job).
+
+    ``growing`` has, by subset, the trees so far as ``(splits, leaf scores)`` and the splits of the current tree.
+    """
+    bc = blocks.context.broadcast(growing)
+
+    def partial(part: Iterator[tuple]) -> Iterator[dict[int, np.ndarray]]:
+        sums: dict[int, np.ndarray] = {}
+        for y, start_scores, subsets in part:
+            for i, (trees, splits) in bc.value.items():
+                rows, bins = subsets[i]
+                scores, n_leaves = start_scores[rows], 2 ** len(splits)
+                for tree, leaf_scores in trees:
+                    scores += leaf_scores[_leaves(bins, tree)]
+                prob = _softmax(scores)
+                hess = np.maximum(prob * (1.0 - prob), 1e-6)
+                prob[np.arange(len(rows)), y[rows]] -= 1.0
+                weights = np.stack([prob.T, hess.T])
+                if i not in sums:
+                    sums[i] = np.zeros((2, n_leaves, len(bins), n_bins, scores.shape[1]))
+                first_cell = _leaves(bins, splits) * n_bins
+                for f, b in enumerate(bins):
+                    cell = first_cell + b
+                    for which in range(2):
+                        for k, w in enumerate(weights[which]):
+                            sums[i][which, :, f, :, k] += np.bincount(cell, w, n_leaves * n_bins).reshape(n_leaves, n_bins)
+        if sums:
+            yield sums
+
+    def add(a: dict[int, np.ndarray], b: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        return {i: a[i] + b[i] for i in a}
+
+    try:
+        return blocks.mapPartitions(partial).treeReduce(add)
+    finally:
+        bc.unpersist()
 
 
-def _best_split(g: np.ndarray, h: np.ndarray, borders: list[np.ndarray], l2: float) -> tuple[int, float] | None:
-    """The ``(feature, border)`` with the largest second-order gain over all leaves."""
+def _best_split(g: np.ndarray, h: np.ndarray, borders: list[np.ndarray], l2: float) -> tuple[int, int] | None:
+    """The ``(feature, border position)`` with the largest second-order gain over all leaves."""
     best, best_gain = None, -np.inf
     for f, fb in enumerate(borders):
         if len(fb) == 0:
@@ -189,11 +189,11 @@ def _best_split(g: np.ndarray, h: np.ndarray, borders: list[np.ndarray], l2: flo
         gain = (g_left**2 / (h_left + l2) + g_right**2 / (h_right + l2)).sum(axis=(0, 2))
         j = int(np.argmax(gain))
         if gain[j] > best_gain:
-            best, best_gain = (f, float(fb[j])), float(gain[j])
+            best, best_gain = (f, j), float(gain[j])
     return best
 
 
-def _append_tree(model: TreeEnsemble, splits: list[tuple[int, float]], leaf_scores: np.ndarray) -> TreeEnsemble:
+def _append_tree(model: TreeEnsemble, splits: list[tuple[int, np.float32]], leaf_scores: np.ndarray) -> TreeEnsemble:
     sf = np.asarray([[f for f, _ in splits]], dtype=np.int64)
     bd = np.asarray([[b for _, b in splits]], dtype=np.float32)
     lv = (leaf_scores / model.scale)[None, :, :]
@@ -260,9 +260,7 @@ def accuracy_by_tree_count(examples: DataFrame, model: TreeEnsemble, first: int)
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.column_stack(
-                [pdf[c].to_numpy(dtype=np.float32, na_value=np.nan) for c in features]
-            ).astype(np.float32, copy=False)
+            x = _matrix(pdf, features)
             y = pdf["label_pos"].to_numpy(dtype=np.int64)
             idx = leaf_indexes(x, p["split_feature"], p["borders"], p["missing_passes"]) if n_trees else None
             total = np.zeros((len(y), len(p["bias"])))
@@ -279,60 +277,43 @@ def accuracy_by_tree_count(examples: DataFrame, model: TreeEnsemble, first: int)
 
 
 def boost(
-    train: DataFrame,
-    start: TreeEnsemble,
-    params: BoostParams = BoostParams(),
-    validation: DataFrame | None = None,
-) -> tuple[TreeEnsemble, dict]:
-    """Append up to ``params.n_trees`` trees to ``start`` fitted on ``train``.
-
-    ``train`` (and ``validation``) hold the model's feature columns and
-    ``label_pos``, the position of the true class in ``start.labels``.
-    Returns the model and a report: trees added and validation accuracy per
-    kept tree count.
+    examples: DataFrame, start: TreeEnsemble, params: BoostParams = BoostParams(), subsets: list[Column] | None = None,
+) -> list[TreeEnsemble]:
+    """Append up to ``params.n_trees`` trees to ``start``, once for each subset of ``examples``.
+
+    ``examples`` holds the model's feature columns and ``label_pos``, the
+    position of the true class in ``start.labels``.  ``subsets`` are conditions
+    on its rows; without them there is one model, fitted on all rows.  The first
+    ``n`` new trees are those that a run for ``n`` trees would give.
     """
     features = start.features
-    base_trees = start.n_trees
-    if start.n_trees and start.depth != params.depth:
-        params = BoostParams(**{**params.__dict__, "depth": start.depth})
-    cols = [*features, "label_pos"]
-    data = train.select(*cols).persist()
+    depth = start.depth if start.n_trees else params.depth
+    flags = [s.alias(f"in_{i}") for i, s in enumerate(subsets or [F.lit(True)])]
+    data = examples.select(*features, "label_pos", *flags).persist()
+    blocks = None
     try:
-        borders = feature_borders(data, features, params)
-        model = start
-        n_leaves = 2**params.depth
-        k_count = len(start.labels)
-        n_bins = max((len(b) for b in borders), default=0) + 1
-        for _ in range(params.n_trees):
-            splits: list[tuple[int, float]] = []
-            for _level in range(params.depth):
-                payload = {"model": _ensemble_payload(model), "borders": borders, "splits": splits}
-                hist = _level_histograms(data, features, payload).toPandas()
-                g, h = _dense(hist, (2 ** len(splits), len(features), n_bins, k_count))
-                split = _best_split(g, h, borders, params.l2)
-                if split is None:
-                    break
-                splits.append(split)
-            if len(splits) < params.depth:
-                break
-            # One feature with no borders: a single bin, so the sums are per leaf.
-            payload = {"model": _ensemble_payload(model), "borders": [np.zeros(0, np.float32)], "splits": splits}
-            leaf_hist = _level_histograms(data, features, payload).groupBy("leaf", "k").agg(
-                F.sum("g").alias("g"), F.sum("h").alias("h")
-            ).toPandas()
-            gl = np.zeros((n_leaves, k_count))
-            hl = np.zeros((n_leaves, k_count))
-            gl[leaf_hist["leaf"].to_numpy(), leaf_hist["k"].to_numpy()] = leaf_hist["g"].to_numpy()
-            hl[leaf_hist["leaf"].to_numpy(), leaf_hist["k"].to_numpy()] = leaf_hist["h"].to_numpy()
-            leaf_scores = -params.learning_rate * gl / (hl + params.l2)
-            model = _append_tree(model, splits, leaf_scores)
+        borders = [feature_borders(data.where(f"in_{i}"), features, params) for i in range(len(flags))]
+        n_bins = max(len(b) for subset in borders for b in subset) + 1
+        context = data.sparkSession.sparkContext
+        n_tasks = min(data.count() * len(features) // VALUES_PER_TASK + 1, context.defaultParallelism)
+        blocks = _binned_blocks(data.repartition(n_tasks), start, borders).persist(StorageLevel.MEMORY_AND_DISK)
+        models = [start] * len(flags)
+        trees: dict[int, list] = {i: [] for i, subset in enumerate(borders) if any(map(len, subset))}
+        for _ in range(params.n_trees if trees else 0):
+            splits: dict[int, list[tuple[int, int]]] = {i: [] for i in trees}
+            for _level in range(depth):
+                sums = _level_histograms(blocks, {i: (trees[i], splits[i]) for i in trees}, n_bins)
+                for i, (g, h) in sums.items():
+                    splits[i].append(_best_split(g, h, borders[i], params.l2))
+            for i, (g, h) in sums.items():
+                # The last test parts each leaf's sums in two; rows that pass it are the upper half of the leaves.
+                f, j = splits[i][-1]
+                gl, hl = (np.concatenate([s[:, f, : j + 1].sum(axis=1), s[:, f, j + 1 :].sum(axis=1)]) for s in (g, h))
+                leaf_scores = -params.learning_rate * gl / (hl + params.l2)
+                trees[i].append((splits[i], leaf_scores))
+                models[i] = _append_tree(models[i], [(f, borders[i][f][j]) for f, j in splits[i]], leaf_scores)
+        return models
     finally:
         data.unpersist()
-    report: dict = {"trees_fitted": model.n_trees - base_trees}
-    if validation is not None and model.n_trees > base_trees:
-        acc = accuracy_by_tree_count(validation.select(*cols), model, base_trees)
-        best = int(acc.loc[acc["n_correct"].idxmax(), "n_trees"])
-        report["validation_correct"] = {int(a): int(b) for a, b in zip(acc["n_trees"], acc["n_correct"])}
-        model = truncate(model, best)
-    report["trees_added"] = model.n_trees - base_trees
-    return model, report
+        if blocks is not None:
+            blocks.unpersist()

@@ -12,7 +12,6 @@ them.
 from __future__ import annotations
 
 import json
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +45,8 @@ def labelled_examples(spark: SparkSession, data_dir: str, features: list[str]) -
     rows = tables.read_features(spark, data_dir).select(
         "field_id", "extracted_at", *[F.col(c).cast("double").alias(c) for c in features]
     )
-    latest = latest_features(rows)
     labels = LB.reference_labels(spark, data_dir).select("field_id", F.col("crop_class").alias("true_class"))
+    latest = latest_features(rows)
     return latest.join(labels, "field_id").select("field_id", "true_class", *features)
 
 
@@ -121,11 +120,15 @@ def _held_out_accuracy(predicted: DataFrame, *columns: str) -> list[dict]:
 
 
 def fit_trees(train: DataFrame, start: M.TreeEnsemble, params: B.BoostParams) -> tuple[M.TreeEnsemble, dict]:
-    """Choose the number of trees on the validation slice, then fit that many on all of ``train``."""
-    _, report = B.boost(train.where(~validation_slice()), start, params, validation=train.where(validation_slice()))
-    model = start
-    if report["trees_added"]:
-        model, _ = B.boost(train, start, replace(params, n_trees=report["trees_added"]))
+    """Fit trees on all of ``train``, as many as do best on the validation slice when that is left out."""
+    trial, model = B.boost(train, start, params, [~validation_slice(), F.lit(True)])
+    report: dict = {"trees_fitted": trial.n_trees - start.n_trees}
+    best = start.n_trees
+    if report["trees_fitted"]:
+        right = B.accuracy_by_tree_count(train.where(validation_slice()), trial, start.n_trees)
+        report["validation_correct"] = {int(a): int(b) for a, b in zip(right["n_trees"], right["n_correct"])}
+        best = int(right.loc[right["n_correct"].idxmax(), "n_trees"])
+    model = B.truncate(model, best)
     return model, report | {"trees_added": model.n_trees - start.n_trees}
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -73,3 +75,33 @@ def test_a_saved_model_is_never_replaced(spark, tmp_path):
     training.save_model(spark, model, str(tmp_path))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         training.save_model(spark, model, str(tmp_path))
+
+
+def test_models_on_subsets_grow_in_shared_passes(spark):
+    rng = np.random.default_rng(3)
+    values = rng.normal(0, 1, (300, 2)).astype(np.float32)
+    values[::17, 1] = np.nan
+    rows = [(i, float(a), float(b), int(a > 0.2) + int(b > 0)) for i, (a, b) in enumerate(values)]
+    examples = spark.createDataFrame(rows, "id long, a double, b double, label_pos int").coalesce(1).cache()
+    start = B.initial_model("m", ["a", "b"], [3, 5, 9], [0.4, 0.3, 0.3])
+    params = B.BoostParams(n_trees=5, depth=2, n_borders=7)
+    spark.sparkContext.setJobGroup("shared passes", "")
+    part, whole = B.boost(examples, start, params, [F.col("id") % 3 > 0, F.lit(True)])
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("shared passes"))
+    spark.sparkContext.setJobGroup("others", "")
+    assert jobs <= params.n_trees * params.depth + 8
+    for model, alone in ((part, examples.where("id % 3 > 0")), (whole, examples)):
+        (expected,) = B.boost(alone, start, params)
+        assert (model.split_feature == expected.split_feature).all() and (model.borders == expected.borders).all()
+        assert np.allclose(model.leaves, expected.leaves)
+        (fewer,) = B.boost(alone, start, replace(params, n_trees=2))
+        assert np.allclose(fewer.leaves, model.leaves[:2])
+    (known,) = scoring.predict(examples, whole).selectExpr("avg(int(class = array(3, 5, 9)[label_pos]))").first()
+    assert known > 0.8
+
+
+def test_nothing_to_split_leaves_the_model_as_it_was(spark):
+    start = B.initial_model("m", ["a"], [3, 5], [0.5, 0.5])
+    rows = spark.createDataFrame([(None, 0), (None, 1)], "a double, label_pos int")
+    for examples in (rows, rows.limit(0)):
+        assert [m.n_trees for m in B.boost(examples, start)] == [0]
