@@ -24,7 +24,7 @@ from fieldmap.operators import scoring
 from fieldmap.operators.dedupe import latest_features
 from fieldmap.plans import labels as LB
 from fieldmap.plans.tabular import DEFAULT_MODEL
-from fieldmap.session import job_dir
+from fieldmap.session import job_dir, materialize
 from fieldmap.sources import models as M
 from fieldmap.sources import tables, writers
 
@@ -178,7 +178,7 @@ def finetune_crop_classifier(
 ) -> DataFrame:
     """Add trees to the base model's scores; return held-out fields with both predictions."""
     base = M.read_model(spark, data_dir, base_id)
-    examples = labelled_examples(spark, data_dir, list(base.features))
+    examples = materialize(labelled_examples(spark, data_dir, list(base.features)))
     fields = examples.where(~held_out())
     train = _with_positions(fields, [int(c) for c in base.labels])
     start = B.truncate(base, base.n_trees)
