@@ -46,7 +46,7 @@ def labelled_examples(spark: SparkSession, data_dir: str, features: list[str]) -
         "field_id", "extracted_at", *[F.col(c).cast("double").alias(c) for c in features]
     )
     labels = LB.reference_labels(spark, data_dir).select("field_id", F.col("crop_class").alias("true_class"))
-    latest = latest_features(rows)
+    latest = latest_features(rows.join(labels, "field_id", "left_semi"))
     return latest.join(labels, "field_id").select("field_id", "true_class", *features)
 
 
@@ -140,7 +140,7 @@ def train_crop_classifier(
 ) -> DataFrame:
     """Train a small-profile classifier; return held-out fields with their predictions."""
     features = list(P.SMALL_PROFILE)
-    examples = labelled_examples(spark, data_dir, features)
+    examples = materialize(labelled_examples(spark, data_dir, features))
     return fit_classifier(examples, features, TRAINED_MODEL, output_dir or job_dir(spark, "train_crop_classifier"), params)[1]
 
 
