@@ -21,6 +21,7 @@ most one point per day of the season however many observations a field has.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ MIN_POINTS = 6
 LN9 = float(np.log(9.0))
 #: Days from green-up to senescence at least.
 LEAST_SEASON = 20.0
+#: Share of the squared error that one more step must promise for a series to go on.
+LEAST_GAIN = 1e-14
 
 FIT_SCHEMA = T.StructType(
     [
@@ -56,6 +59,7 @@ def double_logistic(t: np.ndarray, base, amp, s, ms, a, ma) -> np.ndarray:
     return base + amp * (1.0 / (1.0 + np.exp(-ms * (t - s))) - 1.0 / (1.0 + np.exp(-ma * (t - a))))
 
 
+@cache
 def _shapes() -> tuple[np.ndarray, np.ndarray]:
     """(S, mS, A, mA) of the starting grid, and their curves over the days of a year without base and amplitude."""
     grid = np.array(np.meshgrid(np.arange(80, 251, 10.0), [0.04, 0.12], np.arange(120, 321, 10.0), [0.04, 0.12])).reshape(4, -1).T
@@ -67,12 +71,16 @@ def _shapes() -> tuple[np.ndarray, np.ndarray]:
 def starting_values(t: np.ndarray, y: np.ndarray, real: np.ndarray) -> np.ndarray:
     """For each series (base, amp, S, mS, A, mA) of the grid's best curve; ``real`` tells points from padding."""
     grid, curve = _shapes()
-    # Days by series: sums over a series' points become products with the curves.
-    row, day = np.nonzero(real)[0], t[real].astype(int) - 1
-    there, value = np.zeros((len(t), 366)), np.zeros((len(t), 366))
-    there[row, day], value[row, day] = 1.0, y[real]
+    # Days by series: sums over a series' points become products with the curves.  Days that no series has stay out.
+    row, (days, day) = np.nonzero(real)[0], np.unique(t[real].astype(int) - 1, return_inverse=True)
+    curve = curve[:, days]
+    there, value = np.zeros((len(t), len(days)), bool), np.zeros((len(t), len(days)))
+    there[row, day], value[row, day] = True, y[real]
     n, sy, syy = there.sum(1)[:, None], value.sum(1)[:, None], (value**2).sum(1)[:, None]
-    sx, sxx, sxy = there @ curve.T, there @ (curve**2).T, value @ curve.T
+    # The bands of a field mostly have the same days.
+    _, first, same = np.unique(np.packbits(there, axis=1), axis=0, return_index=True, return_inverse=True)
+    there = there[first].astype(float)
+    sx, sxx, sxy = (there @ curve.T)[same], (there @ (curve**2).T)[same], value @ curve.T
     spread = n * sxx - sx**2
     amp = np.where(spread > 1e-9, (n * sxy - sx * sy) / np.where(spread > 1e-9, spread, 1), 0.0)
     base = (sy - amp * sx) / n
@@ -92,7 +100,7 @@ def fit_series(t: np.ndarray, y: np.ndarray, real: np.ndarray, steps: int = 40)
     p[:, [3, 5]] = np.log(p[:, [3, 5]])
     swing = np.where(real, y, -np.inf).max(1) - np.where(real, y, np.inf).min(1)
 
-    def bounded(p: np.ndarray) -> np.ndarray:
+    def bounded(p: np.ndarray, swing: np.ndarray) -> np.ndarray:
         p = p.copy()
         p[:, 1] = np.clip(p[:, 1], -3 * swing, 3 * swing)
         p[:, 2] = np.clip(p[:, 2], 60, 280)
@@ -100,31 +108,45 @@ def fit_series(t: np.ndarray, y: np.ndarray, real: np.ndarray, steps: int = 40)
         p[:, [3, 5]] = np.clip(p[:, [3, 5]], np.log(0.02), np.log(0.5))
         return p
 
-    def residuals(p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def residuals(p: np.ndarray, t: np.ndarray, y: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Errors (series by points) and their slopes (series by parameters by points)."""
         base, amp, s, ms, a, ma = p.T[:, :, None]
         ms, ma = np.exp(ms), np.exp(ma)
-        up, down = 1 / (1 + np.exp(-ms * (t - s))), 1 / (1 + np.exp(-ma * (t - a)))
+        from_s, from_a = t - s, t - a
+        up, down = 1 / (1 + np.exp(-ms * from_s)), 1 / (1 + np.exp(-ma * from_a))
+        slopes = np.empty((len(t), 6, t.shape[1]))
+        slopes[:, 0], slopes[:, 1] = 1, up - down
         slope_up, slope_down = amp * ms * up * (1 - up), amp * ma * down * (1 - down)
-        slopes = [np.ones_like(t), up - down, -slope_up, slope_up * (t - s), slope_down, -slope_down * (t - a)]
-        return np.where(real, base + amp * (up - down) - y, 0), np.where(real[..., None], np.stack(slopes, 2), 0)
+        slopes[:, 2], slopes[:, 3], slopes[:, 4], slopes[:, 5] = -slope_up, slope_up * from_s, slope_down, -slope_down * from_a
+        slopes *= real[:, None]
+        return (base + amp * slopes[:, 1] - y) * real, slopes
 
-    p = bounded(p)
-    error, slopes = residuals(p)
+    p, n = bounded(p, swing), real.sum(1)
+    error, slopes = residuals(p, t, y, real)
     total, damping = (error**2).sum(1), np.full(len(t), 1e-2)
+    found, found_total, left = p.copy(), total.copy(), np.arange(len(t))
     for _ in range(steps):
-        square = np.einsum("npi,npj->nij", slopes, slopes)
+        square = slopes @ slopes.transpose(0, 2, 1)
+        downhill = (slopes @ error[..., None])[..., 0]
         scale = np.einsum("nii->ni", square) * damping[:, None] + 1e-12
-        step = np.linalg.solve(square + scale[:, :, None] * np.eye(6), np.einsum("npi,np->ni", slopes, error)[..., None])[..., 0]
-        new = bounded(p - step)
-        new_error, new_slopes = residuals(new)
+        step = np.linalg.solve(square + scale[:, :, None] * np.eye(6), downhill[..., None])[..., 0]
+        new = bounded(p - step, swing)
+        new_error, new_slopes = residuals(new, t, y, real)
         new_total = (new_error**2).sum(1)
         better = new_total < total
-        if not (better & (total - new_total > 1e-9 * total)).any() and damping.min() > 1:
-            break
         p[better], error[better], slopes[better], total[better] = new[better], new_error[better], new_slopes[better], new_total[better]
         damping = np.clip(np.where(better, damping / 4, damping * 4), 1e-9, 1e6)
-    p[:, [3, 5]] = np.exp(p[:, [3, 5]])
-    return p, np.sqrt(total / real.sum(1))
+        # A series is done when even the linear model promises no gain.
+        going = (step * downhill).sum(1) > LEAST_GAIN * total
+        if going.mean() < 0.8:
+            found[left], found_total[left] = p, total
+            left, p, error, slopes, total, damping, t, y, real, swing = (
+                v[going] for v in (left, p, error, slopes, total, damping, t, y, real, swing))
+            if not len(left):
+                break
+    found[left], found_total[left] = p, total
+    found[:, [3, 5]] = np.exp(found[:, [3, 5]])
+    return found, np.sqrt(found_total / n)
 
 
 def _month_days(year: int = 2024) -> dict[int, np.ndarray]:
@@ -160,7 +182,7 @@ def _fit(series: pd.DataFrame) -> pd.DataFrame:
 
 
 def daily_points(long: DataFrame) -> DataFrame:
-    """Median value per ``field_id, band`` and day of year (partial aggregation before the shuffle)."""
+    """Median value per ``field_id, band`` and day of year."""
     return (
         long.where(F.col("value").isNotNull() & ~F.isnan("value"))
         .groupBy("field_id", "band", F.dayofyear("acquired_at").alias("doy"))
@@ -174,7 +196,7 @@ def fit_curves(points: DataFrame) -> DataFrame:
     Spark gathers each series into one row (at most one point per day, so
     at most 366), and every Arrow batch of series is fitted together.
     """
-    series = points.groupBy("field_id", "band").agg(F.array_sort(F.collect_list(F.struct("doy", "value"))).alias("pts"))
+    series = points.groupBy("field_id", "band").agg(F.sort_array(F.collect_list(F.struct("doy", "value"))).alias("pts"))
     return series.select(
         "field_id", "band", F.col("pts.doy").alias("doys"), F.col("pts.value").alias("values")
     ).mapInPandas(fit_batches, FIT_SCHEMA)

@@ -229,14 +229,21 @@ def season_curves(spark: SparkSession, data_dir: str, bands: Sequence[str]) -> D
     wanted = [b for b in bands if b in optical]
     if wanted:
         needed = sorted({c for b in wanted for c in (("nir", "red") if b == "ndvi" else (b,))})
-        current = current_observations(spark, data_dir, "acquired_at", *needed)
-        sources.append(current.select("field_id", "acquired_at", *[optical[b].alias(b) for b in wanted]))
+        rows = tables.read_observations(spark, data_dir)
+        sources.append((rows, needed, [optical[b].alias(b) for b in wanted]))
     if "ndre" in bands:
         rows = tables.read_table(spark, data_dir, tables.RED_EDGE_OBSERVATIONS)
-        current = latest_observations(rows.select("field_id", "scene_id", "ingested_at", "acquired_at", "nir", "red_edge"))
-        sources.append(current.select("field_id", "acquired_at", _difference("nir", "red_edge").alias("ndre")))
-    long = [s.unpivot(["field_id", "acquired_at"], s.columns[2:], "band", "value") for s in sources]
-    return PH.fit_curves(PH.daily_points(reduce(DataFrame.unionByName, long)))
+        sources.append((rows, ["nir", "red_edge"], [_difference("nir", "red_edge").alias("ndre")]))
+    curves = []
+    for rows, needed, values in sources:
+        # Dealt by field once, as wide rows: versions, days and series are then grouped where they are.
+        by_field = rows.select("field_id", "scene_id", "ingested_at", "acquired_at", *needed).repartition("field_id")
+        current = latest_observations(by_field).select("field_id", "acquired_at", *values)
+        # A generator keeps the rows' partitioning, which unpivot doesn't.
+        pairs = F.array(*[F.struct(F.lit(b).alias("band"), F.col(b).alias("value")) for b in current.columns[2:]])
+        long = current.select("field_id", "acquired_at", F.inline(pairs))
+        curves.append(PH.fit_curves(PH.daily_points(long)))
+    return reduce(DataFrame.unionByName, curves)
 
 
 def phenology_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import numpy as np
 
 from fieldmap.operators import phenology as PH
+from fieldmap.plans import observations
 
 
 def test_fit_recovers_parameters(spark):
@@ -45,3 +48,24 @@ def test_exact_series_give_back_their_parameters():
     found, rmse = PH.fit_series(t, np.where(keep, y, 0), keep)
     assert np.quantile(rmse, 0.95) < 1e-4
     assert np.quantile(np.abs(found[:, [2, 4]] - truth[:, [2, 4]]), 0.95) < 1
+
+
+def test_observations_are_dealt_out_once(spark, tmp_path):
+    """Series are grouped where their field's observations are, and the bands of a field may have different days."""
+    day = datetime(2024, 4, 1)
+    truth = (0.1, 0.5, 130.0, 0.08, 240.0, 0.06)
+    rows = []
+    for field in (1, 2):
+        for k in range(0, 200, 8):
+            at = day + timedelta(days=k)
+            value = float(PH.double_logistic(at.timetuple().tm_yday, *truth))
+            rows.append((field, f"s{k}", at, at, value, None if field == 2 and k % 16 else value))
+    frame = spark.createDataFrame(rows, "field_id long, scene_id string, ingested_at timestamp, acquired_at timestamp, nir double, red double")
+    frame.write.parquet(str(tmp_path / "scene_observations.parquet"))
+    curves = observations.season_curves(spark, str(tmp_path), ["nir", "red"])
+    plan = curves._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    found = {(r.field_id, r.band): r for r in curves.collect()}
+    assert {k: r.n_points for k, r in found.items()} == {(1, "nir"): 25, (1, "red"): 25, (2, "nir"): 25, (2, "red"): 13}
+    for r in found.values():
+        assert abs(r.S - 130) < 1 and abs(r.A - 240) < 1 and r.rmse < 1e-3
