@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from fieldmap.functions import geometry as G
 from fieldmap.functions import pixels
@@ -87,3 +89,16 @@ def test_a_tile_task_that_runs_twice_leaves_one_file_in_the_manifest(spark, tmp_
     files = spark.read.json(f"{other}/manifest").collect()
     assert len(files) == 1 and len(list((tmp_path / "raster/tiles").iterdir())) == 2
     assert decode_tile(writers.read_bytes_file(files[0].path))["pixels"].sum() == 3 * 4
+
+
+def test_memory_for_many_parcels_is_bounded():
+    turn = np.linspace(0, 2 * np.pi, 9)
+    x, y = 200 * np.cos(turn), 200 * np.sin(turn)
+    rings = pa.array([[{"part": 0, "xs": x + i % 100 * 500, "ys": y + i // 100 * 500}] for i in range(10_000)])
+    tracemalloc.start()
+    try:
+        n = sum(len(found[0]) for found in pixels.covered_spans(rings, (0.0, 0.0), 10.0, None, None))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 400_000 and peak < 80e6
