@@ -154,15 +154,21 @@ def _level_histograms(blocks: RDD, growing: dict[int, tuple[list, list]], n_bins
                 prob = _softmax(scores)
                 hess = np.maximum(prob * (1.0 - prob), 1e-6)
                 prob[np.arange(len(rows)), y[rows]] -= 1.0
-                weights = np.stack([prob.T, hess.T])
+                # Gradients are the real and Hessians the imaginary parts, so that one pass adds up both.
+                # Each class has its rows next to each other: strided ones take several times as long.
+                weights = np.empty(prob.shape[::-1], dtype=np.complex128)
+                weights.real, weights.imag = prob.T, hess.T
                 if i not in sums:
                     sums[i] = np.zeros((2, n_leaves, len(bins), n_bins, scores.shape[1]))
                 first_cell = _leaves(bins, splits) * n_bins
                 for f, b in enumerate(bins):
                     cell = first_cell + b
-                    for which in range(2):
-                        for k, w in enumerate(weights[which]):
-                            sums[i][which, :, f, :, k] += np.bincount(cell, w, n_leaves * n_bins).reshape(n_leaves, n_bins)
+                    found = np.zeros((len(weights), n_leaves * n_bins), dtype=np.complex128)
+                    for k, w in enumerate(weights):
+                        np.add.at(found[k], cell, w)
+                    found = found.reshape(-1, n_leaves, n_bins).transpose(1, 2, 0)
+                    sums[i][0, :, f] += found.real
+                    sums[i][1, :, f] += found.imag
         if sums:
             yield sums
 
@@ -278,21 +284,27 @@ def accuracy_by_tree_count(examples: DataFrame, model: TreeEnsemble, first: int)
 
 def boost(
     examples: DataFrame, start: TreeEnsemble, params: BoostParams = BoostParams(), subsets: list[Column] | None = None,
+    borders: list[dict[str, np.ndarray]] | None = None,
 ) -> list[TreeEnsemble]:
     """Append up to ``params.n_trees`` trees to ``start``, once for each subset of ``examples``.
 
     ``examples`` holds the model's feature columns and ``label_pos``, the
     position of the true class in ``start.labels``.  ``subsets`` are conditions
     on its rows; without them there is one model, fitted on all rows.  The first
-    ``n`` new trees are those that a run for ``n`` trees would give.
+    ``n`` new trees are those that a run for ``n`` trees would give.  ``borders``
+    has each subset's split candidates by feature, if they are known already.
     """
     features = start.features
     depth = start.depth if start.n_trees else params.depth
     flags = [s.alias(f"in_{i}") for i, s in enumerate(subsets or [F.lit(True)])]
-    data = examples.select(*features, "label_pos", *flags).persist()
+    data = examples.select(*features, "label_pos", *flags)
     blocks = None
     try:
-        borders = [feature_borders(data.where(f"in_{i}"), features, params) for i in range(len(flags))]
+        if borders:
+            borders = [[subset[f] for f in features] for subset in borders]
+        else:
+            data.persist()
+            borders = [feature_borders(data.where(f"in_{i}"), features, params) for i in range(len(flags))]
         n_bins = max(len(b) for subset in borders for b in subset) + 1
         context = data.sparkSession.sparkContext
         n_tasks = min(data.count() * len(features) // VALUES_PER_TASK + 1, context.defaultParallelism)

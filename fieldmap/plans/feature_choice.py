@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmap.operators import boosting as B
@@ -28,12 +28,12 @@ def separation(examples: DataFrame, features: list[str]) -> DataFrame:
     classes = long.groupBy("feature", "true_class").agg(
         F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("spread"),
         F.min("value").alias("low"), F.max("value").alias("high"))
-    mean = F.sum(F.col("n") * F.col("mean")) / F.sum("n")
-    totals = classes.groupBy("feature").agg(
-        mean.alias("all_mean"), F.min("low").alias("all_low"), F.max("high").alias("all_high"))
+    # A window over the few rows of a feature, because a join would count all values a second time.
+    feature = Window.partitionBy("feature")
+    mean = F.sum(F.col("n") * F.col("mean")).over(feature) / F.sum("n").over(feature)
     between = F.sum(F.col("n") * (F.col("mean") - F.col("all_mean")) ** 2)
-    share = classes.join(totals, "feature").groupBy("feature").agg(
-        F.when(F.max("all_high") > F.min("all_low"), F.try_divide(between, between + F.sum(F.col("n") * F.col("spread")))).alias("share"))
+    share = classes.withColumn("all_mean", mean).groupBy("feature").agg(
+        F.when(F.max("high") > F.min("low"), F.try_divide(between, between + F.sum(F.col("n") * F.col("spread")))).alias("share"))
     names = examples.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return names.join(share, "feature", "left").select("feature", F.coalesce("share", F.lit(-1.0)).alias("separation"))
 
@@ -52,15 +52,17 @@ def reduce_feature_profile(
     examples = training.labelled_examples(spark, data_dir, everything)
     writers.write_table(examples, f"{path}/examples")
     examples = spark.read.parquet(f"{path}/examples")
-    writers.write_table(separation(examples.where(~training.held_out()), everything), f"{path}/separation")
+    train = examples.where(~training.held_out())
+    writers.write_table(separation(train, everything), f"{path}/separation")
     ranked = [r.feature for r in spark.read.parquet(f"{path}/separation").orderBy(F.desc("separation"), "feature").collect()]
+    borders = training.split_candidates(train, everything, params)
     rows = []
     for size, profile in SIZES.items():
         chosen = set(ranked[:size])
         features = [f for f in everything if f in chosen]
         model_id = f"crop-best-{size}"
         training.fit_classifier(
-            examples.select("field_id", "true_class", *features), features, model_id, f"{path}/{model_id}", params, profile)
+            examples.select("field_id", "true_class", *features), features, model_id, f"{path}/{model_id}", params, profile, borders)
         report = json.loads(writers.read_text(spark, f"{path}/{model_id}/report.json"))
         new, usual = report["held_out"], report["held_out_baseline"]
         rows.append((len(features), features, model_id, new["n_fields"], new["n_correct"], new["accuracy"], usual["n_correct"]))

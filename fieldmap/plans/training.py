@@ -119,9 +119,21 @@ def _held_out_accuracy(predicted: DataFrame, *columns: str) -> list[dict]:
     return [{"n_fields": n, "n_correct": ok, "accuracy": ok / n if n else None} for ok in row[1:]]
 
 
-def fit_trees(train: DataFrame, start: M.TreeEnsemble, params: B.BoostParams) -> tuple[M.TreeEnsemble, dict]:
+def _subsets() -> list[F.Column]:
+    """Training fields of the model that tells how many trees are worth having, and of the one that is kept."""
+    return [~validation_slice(), F.lit(True)]
+
+
+def split_candidates(train: DataFrame, features: list[str], params: B.BoostParams) -> list[dict[str, np.ndarray]]:
+    """Each feature's split candidates on training fields, for several models on some of the features."""
+    return [dict(zip(features, B.feature_borders(train.where(s), features, params))) for s in _subsets()]
+
+
+def fit_trees(
+    train: DataFrame, start: M.TreeEnsemble, params: B.BoostParams, borders: list[dict[str, np.ndarray]] | None = None,
+) -> tuple[M.TreeEnsemble, dict]:
     """Fit trees on all of ``train``, as many as do best on the validation slice when that is left out."""
-    trial, model = B.boost(train, start, params, [~validation_slice(), F.lit(True)])
+    trial, model = B.boost(train, start, params, _subsets(), borders)
     report: dict = {"trees_fitted": trial.n_trees - start.n_trees}
     best = start.n_trees
     if report["trees_fitted"]:
@@ -146,8 +158,12 @@ def train_crop_classifier(
 
 def fit_classifier(
     examples: DataFrame, features: list[str], model_id: str, path: str, params: B.BoostParams, profile: str = "small",
+    borders: list[dict[str, np.ndarray]] | None = None,
 ) -> tuple[M.TreeEnsemble, DataFrame]:
-    """Train on ``field_id, true_class`` and features, save model and report under ``path``, and score held-out fields."""
+    """Train on ``field_id, true_class`` and features, save model and report under ``path``, and score held-out fields.
+
+    ``borders`` are the :func:`split_candidates` of the training fields, if they are known already.
+    """
     spark, train = examples.sparkSession, examples.where(~held_out())
     counts = train.groupBy("true_class").count().orderBy("true_class").collect()
     labels = [int(r["true_class"]) for r in counts]
@@ -156,7 +172,7 @@ def fit_classifier(
     priors = np.asarray([r["count"] for r in counts], dtype=np.float64)
     start = B.initial_model(model_id, features, labels, priors / priors.sum())
     start.profile = profile
-    model, report = fit_trees(_with_positions(train, labels), start, params)
+    model, report = fit_trees(_with_positions(train, labels), start, params, borders)
     save_model(spark, model, path)
     predicted = scoring.predict(examples.where(held_out()), model).select(
         "field_id", "true_class", F.col("class").alias("predicted_class")

@@ -35,3 +35,11 @@ def test_models_on_fewer_features(spark, medium_dir, tmp_path):
         assert list(models.read_model(spark, str(tmp_path / r.model_id), r.model_id).features) == r.features
     held_out = training.labelled_examples(spark, medium_dir, ["area_ha"]).where(training.held_out())
     assert found[24].n_held_out == held_out.count()
+
+
+def test_split_candidates_are_found_once_for_all_models(spark, medium_dir, tmp_path, monkeypatch):
+    asked = []
+    found = B.feature_borders
+    monkeypatch.setattr(B, "feature_borders", lambda examples, features, params: asked.append(len(features)) or found(examples, features, params))
+    feature_choice.reduce_feature_profile(spark, medium_dir, str(tmp_path), B.BoostParams(n_trees=1, depth=1, n_borders=4))
+    assert asked == [134, 134]
