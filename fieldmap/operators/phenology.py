@@ -21,6 +21,7 @@ most one point per day of the season however many observations a field has.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ MIN_POINTS = 6
 LN9 = float(np.log(9.0))
 #: Days from green-up to senescence at least.
 LEAST_SEASON = 20.0
+#: Series that are worked on together, few enough for a processor's cache.
+AT_ONCE = 256
 
 FIT_SCHEMA = T.StructType(
     [
@@ -56,6 +59,7 @@ def double_logistic(t: np.ndarray, base, amp, s, ms, a, ma) -> np.ndarray:
     return base + amp * (1.0 / (1.0 + np.exp(-ms * (t - s))) - 1.0 / (1.0 + np.exp(-ma * (t - a))))
 
 
+@cache
 def _shapes() -> tuple[np.ndarray, np.ndarray]:
     """(S, mS, A, mA) of the starting grid, and their curves over the days of a year without base and amplitude."""
     grid = np.array(np.meshgrid(np.arange(80, 251, 10.0), [0.04, 0.12], np.arange(120, 321, 10.0), [0.04, 0.12])).reshape(4, -1).T
@@ -72,14 +76,21 @@ def starting_values(t: np.ndarray, y: np.ndarray, real: np.ndarray) -> np.ndarra
     there, value = np.zeros((len(t), 366)), np.zeros((len(t), 366))
     there[row, day], value[row, day] = 1.0, y[real]
     n, sy, syy = there.sum(1)[:, None], value.sum(1)[:, None], (value**2).sum(1)[:, None]
-    sx, sxx, sxy = there @ curve.T, there @ (curve**2).T, value @ curve.T
-    spread = n * sxx - sx**2
-    amp = np.where(spread > 1e-9, (n * sxy - sx * sy) / np.where(spread > 1e-9, spread, 1), 0.0)
-    base = (sy - amp * sx) / n
-    left = syy - base * sy - amp * sxy
-    best = left.argmin(1)
-    at = np.arange(len(t)), best
-    return np.column_stack([base[at], amp[at], grid[best]])
+    # The bands of a field mostly have the same days.
+    _, first, same = np.unique(np.packbits(there > 0, axis=1), axis=0, return_index=True, return_inverse=True)
+    all_sx, all_sxx, all_sxy = there[first] @ curve.T, there[first] @ (curve**2).T, value @ curve.T
+    start = np.empty((len(t), 6))
+    for at in range(0, len(t), AT_ONCE):
+        part = slice(at, at + AT_ONCE)
+        sx, sxx, sxy = all_sx[same[part]], all_sxx[same[part]], all_sxy[part]
+        spread = n[part] * sxx - sx**2
+        wide = spread > 1e-9
+        amp = np.where(wide, (n[part] * sxy - sx * sy[part]) / np.where(wide, spread, 1), 0.0)
+        base = (sy[part] - amp * sx) / n[part]
+        best = (syy[part] - base * sy[part] - amp * sxy).argmin(1)
+        best_at = np.arange(len(best)), best
+        start[part] = np.column_stack([base[best_at], amp[best_at], grid[best]])
+    return start
 
 
 def fit_series(t: np.ndarray, y: np.ndarray, real: np.ndarray, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +101,22 @@ def fit_series(t: np.ndarray, y: np.ndarray, real: np.ndarray, steps: int = 40)
     """
     p = starting_values(t, y, real)
     p[:, [3, 5]] = np.log(p[:, [3, 5]])
+    total = np.empty(len(t))
+    for at in range(0, len(t), AT_ONCE):
+        part = slice(at, at + AT_ONCE)
+        p[part], total[part] = _descend(p[part], t[part], y[part], real[part], steps)
+    p[:, [3, 5]] = np.exp(p[:, [3, 5]])
+    return p, np.sqrt(total / real.sum(1))
+
+
+def _descend(p: np.ndarray, t: np.ndarray, y: np.ndarray, real: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Parameters after Levenberg-Marquardt steps from ``p``, and the squared errors that they leave.
+
+    Each series takes all steps, whatever the others do.
+    """
     swing = np.where(real, y, -np.inf).max(1) - np.where(real, y, np.inf).min(1)
+    # Points by series, so that the series lie next to each other in all sums over points.
+    t, y, real = (np.ascontiguousarray(v.T, dtype=float) for v in (t, y, real))
 
     def bounded(p: np.ndarray) -> np.ndarray:
         p = p.copy()
@@ -100,31 +126,35 @@ def fit_series(t: np.ndarray, y: np.ndarray, real: np.ndarray, steps: int = 40)
         p[:, [3, 5]] = np.clip(p[:, [3, 5]], np.log(0.02), np.log(0.5))
         return p
 
-    def residuals(p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        base, amp, s, ms, a, ma = p.T[:, :, None]
+    def residuals(p: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Errors (points by series), their slopes (parameters by points by series) and the sums of squared errors."""
+        base, amp, s, ms, a, ma = np.ascontiguousarray(p.T)
         ms, ma = np.exp(ms), np.exp(ma)
-        up, down = 1 / (1 + np.exp(-ms * (t - s))), 1 / (1 + np.exp(-ma * (t - a)))
+        from_s, from_a = t - s, t - a
+        up, down = 1 / (1 + np.exp(-ms * from_s)), 1 / (1 + np.exp(-ma * from_a))
         slope_up, slope_down = amp * ms * up * (1 - up), amp * ma * down * (1 - down)
-        slopes = [np.ones_like(t), up - down, -slope_up, slope_up * (t - s), slope_down, -slope_down * (t - a)]
-        return np.where(real, base + amp * (up - down) - y, 0), np.where(real[..., None], np.stack(slopes, 2), 0)
+        slopes = np.empty((6, *t.shape))
+        slopes[0], slopes[1], slopes[2], slopes[4] = 1, up - down, -slope_up, slope_down
+        slopes[3], slopes[5] = slope_up * from_s, -slope_down * from_a
+        error = (base + amp * slopes[1] - y) * real
+        slopes *= real
+        return error, slopes, np.ascontiguousarray((error**2).T).sum(1)
 
     p = bounded(p)
-    error, slopes = residuals(p)
-    total, damping = (error**2).sum(1), np.full(len(t), 1e-2)
+    error, slopes, total = residuals(p)
+    damping = np.full(len(p), 1e-2)
     for _ in range(steps):
-        square = np.einsum("npi,npj->nij", slopes, slopes)
+        square = np.einsum("ipn,jpn->nij", slopes, slopes)
         scale = np.einsum("nii->ni", square) * damping[:, None] + 1e-12
-        step = np.linalg.solve(square + scale[:, :, None] * np.eye(6), np.einsum("npi,np->ni", slopes, error)[..., None])[..., 0]
+        step = np.linalg.solve(square + scale[:, :, None] * np.eye(6), np.einsum("ipn,pn->ni", slopes, error)[..., None])[..., 0]
         new = bounded(p - step)
-        new_error, new_slopes = residuals(new)
-        new_total = (new_error**2).sum(1)
+        new_error, new_slopes, new_total = residuals(new)
         better = new_total < total
-        if not (better & (total - new_total > 1e-9 * total)).any() and damping.min() > 1:
-            break
-        p[better], error[better], slopes[better], total[better] = new[better], new_error[better], new_slopes[better], new_total[better]
+        p[better], total[better] = new[better], new_total[better]
+        np.copyto(error, new_error, where=better)
+        np.copyto(slopes, new_slopes, where=better)
         damping = np.clip(np.where(better, damping / 4, damping * 4), 1e-9, 1e6)
-    p[:, [3, 5]] = np.exp(p[:, [3, 5]])
-    return p, np.sqrt(total / real.sum(1))
+    return p, total
 
 
 def _month_days(year: int = 2024) -> dict[int, np.ndarray]:

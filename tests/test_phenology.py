@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -69,3 +70,16 @@ def test_observations_are_dealt_out_once(spark, tmp_path):
     assert {k: r.n_points for k, r in found.items()} == {(1, "nir"): 25, (1, "red"): 25, (2, "nir"): 25, (2, "red"): 13}
     for r in found.values():
         assert abs(r.S - 130) < 1 and abs(r.A - 240) < 1 and r.rmse < 1e-3
+
+
+def test_memory_for_a_batch_of_series_is_bounded():
+    rng = np.random.default_rng(4)
+    t = np.sort(rng.permuted(np.tile(np.arange(70, 311), (2000, 1)), axis=1)[:, :25], axis=1).astype(float)
+    y = PH.double_logistic(t, 0.1, 0.5, 130.0, 0.08, 240.0, 0.06)
+    tracemalloc.start()
+    try:
+        PH.fit_series(t, y, np.ones(t.shape, bool), steps=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6
