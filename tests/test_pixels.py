@@ -101,4 +101,4 @@ def test_memory_for_many_parcels_is_bounded():
         peak = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
-    assert n == 400_000 and peak < 80e6
+    assert n == 400_000 and peak < 30e6
